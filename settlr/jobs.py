@@ -12,9 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlr.plans import billing, close, performance, report, trusted
+from pyspark.sql import functions as F
+
+from settlr.plans import billing, close, controls, performance, profiling, report, trusted
 from settlr.sinks.tables import full_refresh
-from settlr.sources.raw import read_raw, read_table, work_dir
+from settlr.sources.raw import RAW_TABLES, read_raw, read_table, work_dir
 
 AS_OF = dt.date(2025, 11, 30)
 PROCESSED_AT = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
@@ -23,11 +25,25 @@ PROCESSED_AT = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
 class Inputs:
     """Lazily built trusted and derived tables over one raw folder."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.date = AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.date = AS_OF, raw: dict | None = None):
         self.spark, self.root, self.as_of = spark, root, as_of
-        self.raw = read_raw(spark, root)
+        self.raw = raw if raw is not None else read_raw(spark, root)
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def first_load(cls, spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> "Inputs":
+        """Inputs restricted to each raw table's earliest load.
+
+        The earliest load time is one scalar per table; it becomes a literal
+        filter that Parquet can push down.
+        """
+        raw = read_raw(spark, root)
+        first = {}
+        for name in RAW_TABLES:
+            t0 = raw[name].agg(F.min("_ingested_at")).first()[0]
+            first[name] = raw[name].filter(F.col("_ingested_at") == F.lit(t0))
+        return cls(spark, root, as_of, first)
+
     def _get(self, name, make):
         if name not in self._cache:
             self._cache[name] = make()
@@ -191,4 +207,305 @@ def monthly_close_run(spark: SparkSession, root: str) -> DataFrame:
     return close.run_monthly_close(spark, read_raw(spark, root), work_dir(spark, "close"), AS_OF, PROCESSED_AT)
 
 
+# Controls -------------------------------------------------------------------
+
+def aging_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Client-billings per payment-delay bucket."""
+    return controls.aging_summary(Inputs(spark, root).client_billing)
+
+
+def accrual_cash_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Accrual month against cash month, in grace and late."""
+    return controls.accrual_cash_matrix(Inputs(spark, root).client_billing)
+
+
+def check_flag_coherence(spark: SparkSession, root: str) -> DataFrame:
+    """Client-billings whose grace flags contradict the paid flag."""
+    return controls.check_flag_coherence(Inputs(spark, root).client_billing)
+
+
+def check_settled_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """Client-billings whose settled amount is not in-grace plus late."""
+    return controls.check_decomposition(Inputs(spark, root).client_billing)
+
+
+def check_ledger_vs_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger against the re-aggregated detail, both directions."""
+    inp = Inputs(spark, root)
+    cb = inp.client_billing.checkpoint(eager=True)
+    return controls.check_ledger_vs_detail(cb, billing.settlement_ledger(cb))
+
+
+def check_unique_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Raw client-month keys stored more than once."""
+    return controls.check_unique_grain(read_table(spark, root, "energy_clients"), ["numero_instalacao", "mes_referencia"])
+
+
+def check_maturity(spark: SparkSession, root: str) -> DataFrame:
+    """Published rows breaking the maturity rule."""
+    return controls.check_maturity(monthly_report(spark, root), AS_OF)
+
+
+def check_payout_formulas(spark: SparkSession, root: str) -> DataFrame:
+    """Published rows whose payouts do not recompute."""
+    return controls.check_payout_formulas(monthly_report(spark, root))
+
+
+def check_deduction_month(spark: SparkSession, root: str) -> DataFrame:
+    """Published fees against the fee summed by deduction month."""
+    inp = Inputs(spark, root)
+    rows = build_report_rows(inp)
+    published = report.publish_monthly_report(spark, rows, f"{work_dir(spark, 'monthly_report')}/monthly_report")
+    return controls.check_deduction_month(published, inp.plant_month)
+
+
+def explain_zero_payout(spark: SparkSession, root: str) -> DataFrame:
+    """Why each zero platform payout is zero."""
+    return controls.explain_zero_payout(monthly_report(spark, root))
+
+
+def report_population_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, keys and fee coverage of the published report."""
+    return controls.population_summary(monthly_report(spark, root))
+
+
+def _before_after(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    before = build_report_rows(Inputs.first_load(spark, root))
+    after = build_report_rows(Inputs(spark, root))
+    return before, after
+
+
+def report_load_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Report from the first load beside the report from all loads, per plant key."""
+    before, after = _before_after(spark, root)
+    return controls.keyed_diff(before, after, performance.PLANT_KEY, controls.DIFF_METRICS)
+
+
+def report_symmetric_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows found only in the first-load or only in the all-loads report."""
+    before, after = _before_after(spark, root)
+    cols = controls.SYMMETRIC_COLUMNS
+    return controls.symmetric_diff(before.select(*cols), after.select(*cols))
+
+
+# Profiling ----------------------------------------------------------------
+
+def _raw(spark, root, name):
+    return read_table(spark, root, name)
+
+
+def key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate keys of raw charges."""
+    return profiling.key_profile(_raw(spark, root, "finance_charges"))
+
+
+def approx_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based distinct counts of graph endpoints and edges."""
+    return profiling.approx_key_profile(_raw(spark, root, "finance_relations"))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs of every raw client-month column."""
+    return profiling.null_profile(_raw(spark, root, "energy_clients"))
+
+
+def completeness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL, blank and unparseable raw billing dates."""
+    return profiling.completeness_profile(_raw(spark, root, "finance_billings"))
+
+
+def id_derivability(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ids equal to a concatenation of other fields."""
+    r = read_raw(spark, root)
+    return profiling.id_derivability(r["finance_charges"], r["finance_billings"], r["finance_boletos"], r["finance_pixs"])
+
+
+def time_range_profile(spark: SparkSession, root: str) -> DataFrame:
+    """First and last raw billing dates, loads and ingestion before creation."""
+    return profiling.time_range_profile(_raw(spark, root, "finance_billings"))
+
+
+def monthly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Charge volume per accrual month."""
+    return profiling.monthly_volume(Inputs(spark, root).charge)
+
+
+def status_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Billings per status."""
+    return profiling.status_profile(Inputs(spark, root).billing)
+
+
+def category_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Charges per combination of product attributes."""
+    return profiling.category_profile(Inputs(spark, root).charge)
+
+
+def reschedule_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Billings by reschedules against a moved due date."""
+    return profiling.reschedule_profile(Inputs(spark, root).billing)
+
+
+def keyword_families(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword families in client-month exception notes."""
+    inp = Inputs(spark, root)
+    return profiling.keyword_families(inp.client_month, inp.raw["energy_clients"])
+
+
+def balance_continuity(spark: SparkSession, root: str) -> DataFrame:
+    """Opening balances that do not continue the previous closing balance."""
+    return profiling.balance_continuity(Inputs(spark, root).client_month)
+
+
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Client-months whose balances or billed credits do not reconcile."""
+    return profiling.balance_reconciliation(Inputs(spark, root).client_month)
+
+
+def pricing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Client-months whose discount, GMVs or margin do not recompute."""
+    return profiling.pricing_reconciliation(Inputs(spark, root).client_month)
+
+
+def generation_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Actual, injected and contracted generation per plant."""
+    return profiling.generation_comparison(Inputs(spark, root).plant_month)
+
+
+def fee_ratio_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Grid fee per kWh and deducted share per plant."""
+    return profiling.fee_ratio_profile(Inputs(spark, root).plant_month)
+
+
+def fee_month_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Grid fees by accrual month against deduction month."""
+    return profiling.fee_month_profile(Inputs(spark, root).plant_month)
+
+
+def allocation_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Installations and credit shares per plant-month."""
+    inp = Inputs(spark, root)
+    return profiling.allocation_profile(inp.plant_month, inp.client_month)
+
+
+def validity_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Plant-months by number of valid rate schedules."""
+    inp = Inputs(spark, root)
+    return profiling.validity_coverage(inp.plant_month, inp.rate_tier)
+
+
+def tier_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Inversions, gaps, overlaps and bad dates per rate schedule."""
+    return profiling.tier_integrity(Inputs(spark, root).rate_tier)
+
+
+def validity_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Rate schedules valid at the same time for one generator and utility."""
+    return profiling.validity_overlaps(Inputs(spark, root).rate_tier)
+
+
+def tier_monotonicity(spark: SparkSession, root: str) -> DataFrame:
+    """Tiers whose rate falls as performance rises."""
+    return profiling.tier_monotonicity(Inputs(spark, root).rate_tier)
+
+
+def tier_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Rate schedules with owner, validity, tiers and rate range."""
+    return profiling.tier_catalog(Inputs(spark, root).rate_tier)
+
+
+def amount_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Billings breaking an amount identity, with amount statistics."""
+    return profiling.amount_profile(Inputs(spark, root).billing)
+
+
+def payment_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments unpaid, on time or late against their own due date."""
+    return profiling.payment_punctuality(Inputs(spark, root).payment_instrument)
+
+
+def instrument_state_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Billings by paid, waiting and cancelled instrument counts."""
+    inp = Inputs(spark, root)
+    return profiling.instrument_state_profile(inp.billing, inp.payment_instrument)
+
+
+def attribute_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Matching attributes between charges, instruments and billings."""
+    inp = Inputs(spark, root)
+    return profiling.attribute_agreement(inp.charge, inp.billing, inp.payment_instrument)
+
+
+def charge_gmv_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Charge amounts against the official GMV."""
+    inp = Inputs(spark, root)
+    return profiling.charge_gmv_reconciliation(inp.charge, inp.client_month)
+
+
+def payment_date_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Charge payment dates against billing payment dates."""
+    inp = Inputs(spark, root)
+    return profiling.payment_date_agreement(inp.charge, inp.billing)
+
+
+def dependency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Ids mapping to more than one installation or place."""
+    return profiling.dependency_check(Inputs(spark, root).charge)
+
+
+def association_stability(spark: SparkSession, root: str) -> DataFrame:
+    """How often installations change plant, generator or utility."""
+    return profiling.association_stability(Inputs(spark, root).client_month)
+
+
+def join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Partner coverage of the three joins the close depends on."""
+    inp = Inputs(spark, root)
+    return profiling.join_coverage(inp.client_month, inp.plant_month, inp.charge, inp.rate_tier)
+
+
+def child_count_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Plant-months by number of client-months served."""
+    inp = Inputs(spark, root)
+    return profiling.child_count_histogram(inp.plant_month, inp.client_month)
+
+
+def join_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Rows added by joining client-months to charges."""
+    inp = Inputs(spark, root)
+    return profiling.join_fanout(inp.client_month, inp.charge)
+
+
+def edge_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Raw graph edges per pair of endpoint types."""
+    return profiling.edge_type_profile(_raw(spark, root, "finance_relations"))
+
+
+def degree_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Billings by charge, slip and pix out-degree."""
+    return profiling.degree_histogram(Inputs(spark, root).finance_edge)
+
+
+def orphan_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Edges with a malformed source or a missing endpoint."""
+    inp = Inputs(spark, root)
+    return profiling.orphan_edges(inp.finance_edge, inp.billing, inp.charge, inp.bank_slip, inp.pix)
+
+
+def unlinked_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Entities no graph edge touches."""
+    inp = Inputs(spark, root)
+    return profiling.unlinked_nodes(inp.billing, inp.charge, inp.bank_slip, inp.pix, inp.finance_edge)
+
+
+def edge_fk_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Edge billing against the child's own billing id and place."""
+    inp = Inputs(spark, root)
+    return profiling.edge_fk_consistency(inp.finance_edge, inp.charge, inp.bank_slip, inp.pix, inp.billing)
+
+
+def fanout_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the older fan-out join predicted from edge degrees."""
+    return profiling.fanout_estimate(Inputs(spark, root).finance_edge)
+
+
 __all__ = ["Inputs", "read_table"]
