@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from settlr.plans import billing, close, controls, performance, profiling, report, trusted
+from settlr.plans import billing, close, controls, cutoff, performance, profiling, report, trusted
 from settlr.sinks.tables import full_refresh
 from settlr.sources.raw import RAW_TABLES, read_raw, read_table, work_dir
 
@@ -508,4 +508,52 @@ def fanout_estimate(spark: SparkSession, root: str) -> DataFrame:
     return profiling.fanout_estimate(Inputs(spark, root).finance_edge)
 
 
+# The older cut-off report family --------------------------------------------
+
+def best_instrument(spark: SparkSession, root: str) -> DataFrame:
+    """One payment instrument per billing, with attempt and payment counts."""
+    inp = Inputs(spark, root)
+    return cutoff.best_instrument(inp.finance_edge, inp.bank_slip, inp.pix)
+
+
+def instrument_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment attempt of every charged billing (the fan-out source)."""
+    inp = Inputs(spark, root)
+    return cutoff.instrument_events(inp.charge, inp.billing, inp.finance_edge, inp.bank_slip, inp.pix)
+
+
+def fanout_multiplicity(spark: SparkSession, root: str) -> DataFrame:
+    """Billings whose reissued instruments multiply legacy rows, worst first."""
+    return cutoff.fanout_multiplicity(Inputs(spark, root).finance_edge)
+
+
+def fanout_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Generator GMV overstated by the fan-out join, per issued charge."""
+    inp = Inputs(spark, root)
+    return cutoff.fanout_impact(inp.charge, inp.billing, inp.finance_edge, inp.client_month)
+
+
+def tier_pick_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One tier per plant-month, latest schedule winning overlaps."""
+    inp = Inputs(spark, root)
+    return cutoff.tier_pick_latest(inp.plant_performance, inp.rate_tier)
+
+
+def reporting_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Cut-off calendar of the older report."""
+    return cutoff.reporting_calendar(Inputs(spark, root).charge)
+
+
+def tier_month_expand(spark: SparkSession, root: str) -> DataFrame:
+    """Rate tiers repeated for each plant month inside their validity."""
+    inp = Inputs(spark, root)
+    return cutoff.tier_month_expand(inp.rate_tier, inp.plant_month)
+
+
+def event_date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Charges with their installation-month's due-date and payment bounds."""
+    inp = Inputs(spark, root)
+    return cutoff.event_date_bounds(inp.charge, inp.billing)
+
+
 __all__ = ["Inputs", "read_table"]

@@ -795,3 +795,77 @@ def fanout_estimate(edges: DataFrame) -> DataFrame:
     agg = agg.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in agg.columns])
     return agg.select("*", (F.col("linhas_ramo_boleto") + F.col("linhas_ramo_pix")).alias("linhas_total")).select(
         "*", (F.col("linhas_total") - F.lit(2) * F.col("qtd_pares")).alias("linhas_extras"))
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views under their
+# names) for the raw-table profiles above; tests compare the operators with it.
+
+CLIENT_MONTH_COLUMNS = [
+    "numero_instalacao", "mes_referencia", "usina", "gerador", "disco", "saldo_bop_k_wh", "saldo_eop_k_wh",
+    "churn_k_wh", "creditos_recebidos_no_mes_k_wh", "creditos_recebidos_de_meses_anteriores_k_wh",
+    "creditos_faturados_k_wh", "creditos_compensados_do_mes_k_wh", "creditos_compensados_de_meses_anteriores_k_wh",
+    "desconto_cliente_percentage", "desconto_gerador_percentage", "gmv_real_oficial_brl", "gmv_gerador_brl",
+    "take_rate_plataforma_brl", "tarifa_de_saida_brl_per_k_wh", "pis_per_cofins_nao_compensado_plataforma_brl_k_wh",
+    "icms_nao_compensado_plataforma_brl_per_k_wh", "ajuste_custo_disp_gerador_brl", "desconto_gerador_brl_per_k_wh",
+    "etapa", "status", "excecoes", "_ingested_at",
+]
+
+CLIENT_MONTH_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS BIGINT) AS position, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS qtd_nulos, "
+    f"CAST((20000 * count(*) FILTER (WHERE {c} IS NULL) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS perc_nulos "
+    f"FROM energy_clients"
+    for i, c in enumerate(CLIENT_MONTH_COLUMNS)
+)
+
+
+def _charge_key_sql(item: str) -> str:
+    cols = item.split("+")
+    nulls = " OR ".join(f"{c} IS NULL" for c in cols)
+    return (
+        f"SELECT '{item}' AS item, count(*) AS qtd_linhas, count(*) FILTER (WHERE {nulls}) AS qtd_nulos, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM finance_charges "
+        f"WHERE NOT ({nulls}))) AS qtd_distintos FROM finance_charges"
+    )
+
+
+CHARGE_KEY_PROFILE_SQL = (
+    "SELECT item, qtd_linhas, qtd_nulos, qtd_distintos, qtd_distintos = qtd_linhas AS unico FROM ("
+    + "\nUNION ALL\n".join(_charge_key_sql(i) for i in CHARGE_KEY_ITEMS)
+    + ")"
+)
+
+EDGE_TYPE_PAIRS_SQL = """
+SELECT split_part(source, '#', 1) AS tipo_origem, split_part(target, '#', 1) AS tipo_destino,
+       count(*) AS qtd_arestas, count(DISTINCT source) AS qtd_origens, count(DISTINCT target) AS qtd_destinos
+FROM finance_relations
+GROUP BY 1, 2
+"""
+
+ID_DERIVABILITY_SQL = """
+SELECT 'charge_source' AS regra, count(*) AS qtd_linhas,
+       count(*) FILTER (WHERE source IS NULL OR charge_id IS NULL) AS qtd_nulos,
+       count(*) FILTER (WHERE source = 'charge#' || charge_id) AS qtd_iguais,
+       count(*) FILTER (WHERE source <> 'charge#' || charge_id) AS qtd_diferentes
+FROM finance_charges
+UNION ALL
+SELECT 'charge_billing_id', count(*),
+       count(*) FILTER (WHERE billing_id IS NULL OR billing_plan_id IS NULL OR reference_month IS NULL),
+       count(*) FILTER (WHERE billing_id = billing_plan_id || '#' || reference_month),
+       count(*) FILTER (WHERE billing_id <> billing_plan_id || '#' || reference_month)
+FROM finance_charges
+UNION ALL
+SELECT 'billing_source', count(*), count(*) FILTER (WHERE source IS NULL OR billing_id IS NULL),
+       count(*) FILTER (WHERE source = 'billing#' || billing_id),
+       count(*) FILTER (WHERE source <> 'billing#' || billing_id)
+FROM finance_billings
+UNION ALL
+SELECT 'boleto_source', count(*), count(*) FILTER (WHERE source IS NULL OR bank_slip_id IS NULL),
+       count(*) FILTER (WHERE source = 'boleto#' || CAST(bank_slip_id AS VARCHAR)),
+       count(*) FILTER (WHERE source <> 'boleto#' || CAST(bank_slip_id AS VARCHAR))
+FROM finance_boletos
+UNION ALL
+SELECT 'pix_tx_id', count(*), count(*) FILTER (WHERE tx_id IS NULL OR pix_id IS NULL),
+       count(*) FILTER (WHERE tx_id = pix_id), count(*) FILTER (WHERE tx_id <> pix_id)
+FROM finance_pixs
+"""
