@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from settlr.operators.contract import TableSpec, enforce_contract
 
@@ -31,6 +32,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
+    """A stored table, with the spec's schema and column order when one is given."""
+    if spec is None:
+        return spark.read.parquet(path)
+    schema = StructType([StructField(n, t, True) for n, t in spec.columns])
+    return spark.read.schema(schema).parquet(path).select(*spec.names)
+
+
 def _write(df: DataFrame, path: str, spec: TableSpec | None, mode: str) -> None:
     out = df
     writer_cols: Sequence[str] = ()
@@ -66,7 +75,7 @@ def full_refresh(spark: SparkSession, df: DataFrame, path: str, spec: TableSpec
         raise OSError(f"could not publish {path}")
     if previous is not None:
         fs.delete(previous, True)
-    return spark.read.parquet(path).select(*(spec.names if spec is not None else ["*"]))
+    return read_table(spark, path, spec)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, path: str, spec: TableSpec | None = None) -> None:
@@ -77,10 +86,7 @@ def append_rows(spark: SparkSession, df: DataFrame, path: str, spec: TableSpec |
 def read_or_empty(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """The table at ``path``, or an empty frame with the spec's schema."""
     if exists(spark, path):
-        df = spark.read.parquet(path)
-        return df.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns])
-    from pyspark.sql.types import StructField, StructType
-
+        return read_table(spark, path, spec)
     schema = StructType([StructField(n, t, True) for n, t in spec.columns])
     return spark.createDataFrame([], schema)
 
@@ -107,14 +113,14 @@ def append_once(
     additions = new.join(kept.select(*spec.keys), on=_null_safe_keys(new, kept, spec.keys), how="left_anti")
     staged_path = f"{path.rstrip('/')}.__additions_{uuid.uuid4().hex[:12]}"
     _write(additions, staged_path, spec, "errorifexists")
-    staged = spark.read.parquet(staged_path)
+    staged = read_table(spark, staged_path, spec)
     if has_unpublished:
         full_refresh(spark, kept.unionByName(staged.select(*spec.names)), path, spec)
     else:
         append_rows(spark, staged.select(*spec.names), path, spec)
     fs, hstaged, _ = _fs(spark, staged_path)
     fs.delete(hstaged, True)
-    return spark.read.parquet(path).select(*spec.names)
+    return read_table(spark, path, spec)
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
