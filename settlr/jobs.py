@@ -556,4 +556,78 @@ def event_date_bounds(spark: SparkSession, root: str) -> DataFrame:
     return cutoff.event_date_bounds(inp.charge, inp.billing)
 
 
+# Landed snapshots and raw loading -----------------------------------------
+
+LOAD_TIME = dt.datetime(2026, 1, 20, 3, 10, tzinfo=dt.timezone.utc)
+
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "landed_snapshots")
+
+
+def land_source_files(spark: SparkSession, root: str) -> DataFrame:
+    """Validate landed files and register each valid content once under its hash."""
+    from settlr.sources import snapshots
+
+    base = work_dir(spark, "landing")
+    return snapshots.land_source_files(spark, _landed(spark, root), f"{base}/objects", f"{base}/manifest")
+
+
+def snapshot_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """User tables and declared columns of every landed snapshot."""
+    from settlr.sources import snapshots
+
+    return snapshots.snapshot_catalog(_landed(spark, root))
+
+
+def catalog_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Raw type per declared column and names the raw tables cannot hold."""
+    from settlr.sources import snapshots
+
+    cat = snapshots.snapshot_catalog(_landed(spark, root))
+    return snapshots.catalog_audit(cat)
+
+
+def raw_type_coercion(spark: SparkSession, root: str) -> DataFrame:
+    """Stored snapshot values that cannot be coerced to their raw type."""
+    from settlr.sources import snapshots
+
+    files = _landed(spark, root)
+    return snapshots.raw_type_coercion(files, snapshots.catalog_audit(snapshots.snapshot_catalog(files)))
+
+
+def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load every valid snapshot's tables into typed raw tables, verifying counts."""
+    from settlr.sources import snapshots
+
+    return snapshots.load_raw_tables(spark, _landed(spark, root), work_dir(spark, "raw"), LOAD_TIME)
+
+
+def ndjson_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Raw billings exported as JSON lines and read back with their schema."""
+    from settlr.sources import ndjson
+
+    return ndjson.ndjson_roundtrip(spark, read_table(spark, root, "finance_billings"),
+                                   f"{work_dir(spark, 'ndjson')}/finance_billings")
+
+
+def table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, types, nullability and row counts of the raw tables."""
+    return profiling.table_inventory(read_raw(spark, root))
+
+
+def stream_landing_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Register landed files as a stream (run until caught up); return the manifest."""
+    from settlr.streaming import landing
+
+    base = work_dir(spark, "landing-stream")
+    schema = _landed(spark, root).schema
+    arriving = (spark.readStream.schema(schema).option("pathGlobFilter", "landed_snapshots.parquet")
+                .option("maxFilesPerTrigger", 1).parquet(root))
+    query = landing.start_landing_stream(spark, arriving, f"{base}/objects", f"{base}/log", f"{base}/checkpoint",
+                                         available_now=True)
+    query.awaitTermination()
+    return landing.manifest(spark, f"{base}/log")
+
+
 __all__ = ["Inputs", "read_table"]

@@ -869,3 +869,24 @@ SELECT 'pix_tx_id', count(*), count(*) FILTER (WHERE tx_id IS NULL OR pix_id IS
        count(*) FILTER (WHERE tx_id = pix_id), count(*) FILTER (WHERE tx_id <> pix_id)
 FROM finance_pixs
 """
+
+
+def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every column of every table (position, type, nullability as read) and its row count.
+
+    Column facts come from the schemas; row counts are one aggregate per table,
+    stacked and joined on the table name.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    columns = [
+        (name, i + 1, f.name, f.dataType.simpleString(), f.nullable)
+        for name, df in tables.items()
+        for i, f in enumerate(df.schema.fields)
+    ]
+    meta = spark.createDataFrame(
+        columns, "table_name string, position bigint, column_name string, data_type string, nullable boolean")
+    counts = None
+    for name, df in tables.items():
+        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = c if counts is None else counts.unionByName(c)
+    return meta.join(counts, "table_name")
