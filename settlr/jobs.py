@@ -556,6 +556,35 @@ def event_date_bounds(spark: SparkSession, root: str) -> DataFrame:
     return cutoff.event_date_bounds(inp.charge, inp.billing)
 
 
+def _trusted(inp: Inputs) -> dict:
+    return {n: getattr(inp, n) for n in ("charge", "billing", "finance_edge", "bank_slip", "pix", "client_month",
+                                         "plant_month", "rate_tier")}
+
+
+CANDIDATE_MONTH = dt.date(2025, 1, 1)
+
+
+def legacy_report(spark: SparkSession, root: str) -> DataFrame:
+    """The older cut-off report with its defects kept, over every calendar report month."""
+    inp = Inputs(spark, root)
+    months = cutoff.calendar_report_months(inp.charge)
+    return cutoff.cutoff_report(_trusted(inp), cutoff.LEGACY, months, None)
+
+
+def candidate_report(spark: SparkSession, root: str) -> DataFrame:
+    """The older report for one report month with its defects fixed."""
+    inp = Inputs(spark, root)
+    months = spark.createDataFrame([(CANDIDATE_MONTH,)], "mes_relatorio date")
+    return cutoff.cutoff_report(_trusted(inp), cutoff.CANDIDATE, months, CANDIDATE_MONTH)
+
+
+def corrected_report(spark: SparkSession, root: str) -> DataFrame:
+    """The older report over every calendar month with the money fixes applied."""
+    inp = Inputs(spark, root)
+    months = cutoff.calendar_report_months(inp.charge)
+    return cutoff.cutoff_report(_trusted(inp), cutoff.CORRECTED, months, None)
+
+
 # Landed snapshots and raw loading -----------------------------------------
 
 LOAD_TIME = dt.datetime(2026, 1, 20, 3, 10, tzinfo=dt.timezone.utc)
