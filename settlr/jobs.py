@@ -49,51 +49,37 @@ class Inputs:
             self._cache[name] = make()
         return self._cache[name]
 
-    @property
-    def client_month(self):
-        return self._get("client_month", lambda: trusted.trusted_client_month(self.raw["energy_clients"]))
-
-    @property
-    def plant_month(self):
-        return self._get("plant_month", lambda: trusted.trusted_plant_month(self.raw["energy_farms"]))
-
-    @property
-    def rate_tier(self):
-        return self._get("rate_tier", lambda: trusted.trusted_rate_tier(self.raw["energy_generator_take_rates"]))
-
-    @property
-    def charge(self):
-        return self._get("charge", lambda: trusted.trusted_charge(self.raw["finance_charges"]))
-
-    @property
-    def billing(self):
-        return self._get("billing", lambda: trusted.trusted_billing(self.raw["finance_billings"]))
-
-    @property
-    def bank_slip(self):
-        return self._get("bank_slip", lambda: trusted.trusted_bank_slip(self.raw["finance_boletos"]))
-
-    @property
-    def pix(self):
-        return self._get("pix", lambda: trusted.trusted_pix(self.raw["finance_pixs"]))
-
-    @property
-    def finance_edge(self):
-        return self._get("finance_edge", lambda: trusted.trusted_finance_edge(self.raw["finance_relations"]))
-
-    @property
-    def payment_instrument(self):
-        return self._get(
-            "payment_instrument",
-            lambda: trusted.payment_instruments(self.bank_slip, self.pix, self.finance_edge),
-        )
+    def get(self, name: str, columns=None) -> DataFrame:
+        """A trusted table built from the raw one; with ``columns``, only those are built."""
+        key = (name, None if columns is None else tuple(sorted(columns)))
+        if name == "payment_instrument":
+            def part(table):
+                return None if columns is None else [*trusted.CLOSE_COLUMNS[table], *columns]
+
+            return self._get(key, lambda: trusted.payment_instruments(
+                self.get("bank_slip", part("bank_slip")), self.get("pix", part("pix")),
+                self.get("finance_edge", part("finance_edge")), columns))
+        build, source = trusted.BUILDERS[name]
+        return self._get(key, lambda: build(self.raw[source], columns))
+
+    def lean(self, name: str) -> DataFrame:
+        """The trusted table narrowed to what the close reads."""
+        return self.get(name, trusted.CLOSE_COLUMNS.get(name))
+
+    client_month = property(lambda self: self.get("client_month"))
+    plant_month = property(lambda self: self.get("plant_month"))
+    rate_tier = property(lambda self: self.get("rate_tier"))
+    charge = property(lambda self: self.get("charge"))
+    billing = property(lambda self: self.get("billing"))
+    bank_slip = property(lambda self: self.get("bank_slip"))
+    pix = property(lambda self: self.get("pix"))
+    finance_edge = property(lambda self: self.get("finance_edge"))
+    payment_instrument = property(lambda self: self.get("payment_instrument"))
 
     @property
     def client_billing(self):
-        return self._get(
-            "client_billing",
-            lambda: billing.client_billing(self.client_month, self.charge, self.billing, self.payment_instrument),
-        )
+        return self._get("client_billing", lambda: billing.client_billing(
+            self.lean("client_month"), self.lean("charge"), self.lean("billing"), self.lean("payment_instrument")))
 
     @property
     def settlement_ledger(self):
@@ -101,11 +87,8 @@ class Inputs:
 
     @property
     def plant_performance(self):
-        return self._get(
-            "plant_performance",
-            lambda: performance.plant_performance(self.plant_month, self.client_month, self.client_billing,
-                                                  self.as_of),
-        )
+        return self._get("plant_performance", lambda: performance.plant_performance(
+            self.plant_month, self.lean("client_month"), self.client_billing, self.as_of))
 
     def materialised_performance(self) -> DataFrame:
         """Performance cut from its lineage (reliable checkpoint), for plans that read it twice."""
@@ -327,33 +310,37 @@ def time_range_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Charge volume per accrual month."""
-    return profiling.monthly_volume(Inputs(spark, root).charge)
+    return profiling.monthly_volume(Inputs(spark, root).get("charge", ["id_instalacao", "status_cobranca", "vlr_cobranca_brl"]))
 
 
 def status_profile(spark: SparkSession, root: str) -> DataFrame:
     """Billings per status."""
-    return profiling.status_profile(Inputs(spark, root).billing)
+    return profiling.status_profile(Inputs(spark, root).get("billing", [
+        "status_faturamento", "ts_pagamento", "vlr_total_pago_brl", "vlr_faturamento_brl", "dt_vencimento",
+        "dt_vencimento_original"]))
 
 
 def category_profile(spark: SparkSession, root: str) -> DataFrame:
     """Charges per combination of product attributes."""
-    return profiling.category_profile(Inputs(spark, root).charge)
+    return profiling.category_profile(Inputs(spark, root).get("charge", [
+        "produto", "tipo_provedor_cobranca", "tipo_cobranca", "tipo_assinante", "vlr_cobranca_brl"]))
 
 
 def reschedule_profile(spark: SparkSession, root: str) -> DataFrame:
     """Billings by reschedules against a moved due date."""
-    return profiling.reschedule_profile(Inputs(spark, root).billing)
+    return profiling.reschedule_profile(Inputs(spark, root).get("billing", [
+        "qtd_reagendamentos", "dt_vencimento", "dt_vencimento_original", "vlr_faturamento_brl"]))
 
 
 def keyword_families(spark: SparkSession, root: str) -> DataFrame:
     """Keyword families in client-month exception notes."""
     inp = Inputs(spark, root)
-    return profiling.keyword_families(inp.client_month, inp.raw["energy_clients"])
+    return profiling.keyword_families(inp.get("client_month", ["txt_excecoes"]), inp.raw["energy_clients"])
 
 
 def balance_continuity(spark: SparkSession, root: str) -> DataFrame:
     """Opening balances that do not continue the previous closing balance."""
-    return profiling.balance_continuity(Inputs(spark, root).client_month)
+    return profiling.balance_continuity(Inputs(spark, root).get("client_month", ["saldo_bop_kwh", "saldo_eop_kwh"]))
 
 
 def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -420,7 +407,7 @@ def amount_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_punctuality(spark: SparkSession, root: str) -> DataFrame:
     """Instruments unpaid, on time or late against their own due date."""
-    return profiling.payment_punctuality(Inputs(spark, root).payment_instrument)
+    return profiling.payment_punctuality(Inputs(spark, root).get("payment_instrument", ["dt_pagamento", "dt_vencimento"]))
 
 
 def instrument_state_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -449,12 +436,12 @@ def payment_date_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def dependency_check(spark: SparkSession, root: str) -> DataFrame:
     """Ids mapping to more than one installation or place."""
-    return profiling.dependency_check(Inputs(spark, root).charge)
+    return profiling.dependency_check(Inputs(spark, root).get("charge", ["id_local", "id_instalacao", "id_faturamento"]))
 
 
 def association_stability(spark: SparkSession, root: str) -> DataFrame:
     """How often installations change plant, generator or utility."""
-    return profiling.association_stability(Inputs(spark, root).client_month)
+    return profiling.association_stability(Inputs(spark, root).get("client_month", ["usina", "gerador", "cod_distribuidora"]))
 
 
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -482,7 +469,7 @@ def edge_type_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def degree_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Billings by charge, slip and pix out-degree."""
-    return profiling.degree_histogram(Inputs(spark, root).finance_edge)
+    return profiling.degree_histogram(Inputs(spark, root).get("finance_edge", []))
 
 
 def orphan_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -505,7 +492,7 @@ def edge_fk_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def fanout_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the older fan-out join predicted from edge degrees."""
-    return profiling.fanout_estimate(Inputs(spark, root).finance_edge)
+    return profiling.fanout_estimate(Inputs(spark, root).get("finance_edge", []))
 
 
 # The older cut-off report family --------------------------------------------
@@ -524,7 +511,7 @@ def instrument_events(spark: SparkSession, root: str) -> DataFrame:
 
 def fanout_multiplicity(spark: SparkSession, root: str) -> DataFrame:
     """Billings whose reissued instruments multiply legacy rows, worst first."""
-    return cutoff.fanout_multiplicity(Inputs(spark, root).finance_edge)
+    return cutoff.fanout_multiplicity(Inputs(spark, root).get("finance_edge", []))
 
 
 def fanout_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -44,8 +44,18 @@ def _ingested(df: DataFrame):
     return F.col("_ingested_at").cast(TS)
 
 
-def _build(df: DataFrame, mapping, spec: TableSpec) -> DataFrame:
-    typed = df.select(*[expr.cast(t).alias(name) for (name, t), expr in zip(spec.columns, mapping, strict=True)])
+def _build(df: DataFrame, mapping, spec: TableSpec, columns=None) -> DataFrame:
+    """Type, deduplicate and guard one table.
+
+    With ``columns``, only those output columns (plus the key, the required
+    columns and the load time) are built, so Parquet reads only the raw columns
+    they come from: the deduplication compares whole rows, which would
+    otherwise keep every raw column alive.  Among rows of one key and load that
+    differ, the survivor is chosen on the kept columns.
+    """
+    keep = None if columns is None else {*columns, *spec.not_null, "ingerido_em"}
+    pairs = [(name, t, expr) for (name, t), expr in zip(spec.columns, mapping, strict=True) if keep is None or name in keep]
+    typed = df.select(*[expr.cast(t).alias(name) for name, t, expr in pairs])
     deduped = dedup_latest(typed, spec.keys, ["ingerido_em"])
     return require(deduped, spec.not_null, spec.name)
 
@@ -71,7 +81,7 @@ CLIENT_MONTH = TableSpec(
 )
 
 
-def trusted_client_month(raw: DataFrame) -> DataFrame:
+def trusted_client_month(raw: DataFrame, columns=None) -> DataFrame:
     """One row per installation and period from ``energy_clients``."""
     numbers = [
         "saldo_bop_k_wh", "saldo_eop_k_wh", "churn_k_wh", "creditos_recebidos_no_mes_k_wh",
@@ -87,7 +97,7 @@ def trusted_client_month(raw: DataFrame) -> DataFrame:
         *[to_decimal(c) for c in numbers],
         _text("etapa"), _text("status"), clean_text("excecoes", null_tokens=("-",)), _ingested(raw),
     ]
-    return _build(raw, mapping, CLIENT_MONTH)
+    return _build(raw, mapping, CLIENT_MONTH, columns)
 
 
 PLANT_MONTH = TableSpec(
@@ -105,7 +115,7 @@ PLANT_MONTH = TableSpec(
 )
 
 
-def trusted_plant_month(raw: DataFrame) -> DataFrame:
+def trusted_plant_month(raw: DataFrame, columns=None) -> DataFrame:
     """One row per plant and period from ``energy_farms``."""
     mapping = [
         _text("usina"), parse_date("mes_referencia"), _text("gerador"), _upper("disco"),
@@ -115,7 +125,7 @@ def trusted_plant_month(raw: DataFrame) -> DataFrame:
         to_decimal("aluguel_equipamento_brl"), parse_decimal_text("operations_and_maintenance_cost_brl"),
         to_decimal("tusd_descontada_gerador"), _ingested(raw),
     ]
-    return _build(raw, mapping, PLANT_MONTH)
+    return _build(raw, mapping, PLANT_MONTH, columns)
 
 
 RATE_TIER = TableSpec(
@@ -132,7 +142,7 @@ RATE_TIER = TableSpec(
 )
 
 
-def trusted_rate_tier(raw: DataFrame) -> DataFrame:
+def trusted_rate_tier(raw: DataFrame, columns=None) -> DataFrame:
     """One row per schedule and tier minimum from ``energy_generator_take_rates``."""
     mapping = [
         _text("id_tr"), to_decimal("desempenho_min"), to_decimal("desempenho_max"), to_decimal("tr_percentual"),
@@ -140,7 +150,7 @@ def trusted_rate_tier(raw: DataFrame) -> DataFrame:
         parse_date("data_inicio"), parse_date("data_final"), _text("spreadsheet_id"),
         parse_timestamp("update_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, RATE_TIER)
+    return _build(raw, mapping, RATE_TIER, columns)
 
 
 CHARGE = TableSpec(
@@ -160,7 +170,7 @@ CHARGE = TableSpec(
 )
 
 
-def trusted_charge(raw: DataFrame) -> DataFrame:
+def trusted_charge(raw: DataFrame, columns=None) -> DataFrame:
     """One row per charge id from ``finance_charges``."""
     mapping = [
         _text("charge_id"), _text("source"), _text("billing_id"), _text("billing_plan_id"), _text("place_id"),
@@ -172,7 +182,7 @@ def trusted_charge(raw: DataFrame) -> DataFrame:
         parse_timestamp("cancelled_at"), _text("cancellation_reason"), _text("cancellation_type"),
         _text("cancelled_by"), _text("cancellation_description"), parse_timestamp("ingestion_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, CHARGE)
+    return _build(raw, mapping, CHARGE, columns)
 
 
 BILLING = TableSpec(
@@ -195,7 +205,7 @@ BILLING = TableSpec(
 )
 
 
-def trusted_billing(raw: DataFrame) -> DataFrame:
+def trusted_billing(raw: DataFrame, columns=None) -> DataFrame:
     """One row per billing id from ``finance_billings``, payment kept as a timestamp."""
     mapping = [
         _text("billing_id"), _text("source"), _text("place_id"), _text("billing_energy_farm_id"), _text("status"),
@@ -210,7 +220,7 @@ def trusted_billing(raw: DataFrame) -> DataFrame:
         _text("billing_receiver_id"), _text("billing_receiver_type"), parse_timestamp("ingestion_time"),
         _ingested(raw),
     ]
-    return _build(raw, mapping, BILLING)
+    return _build(raw, mapping, BILLING, columns)
 
 
 BANK_SLIP = TableSpec(
@@ -227,7 +237,7 @@ BANK_SLIP = TableSpec(
 )
 
 
-def trusted_bank_slip(raw: DataFrame) -> DataFrame:
+def trusted_bank_slip(raw: DataFrame, columns=None) -> DataFrame:
     """One row per slip id from ``finance_boletos``; slips carry no billing id."""
     mapping = [
         F.col("bank_slip_id"), _text("source"), _text("place_id"), _text("status"), parse_timestamp("create_at"),
@@ -238,7 +248,7 @@ def trusted_bank_slip(raw: DataFrame) -> DataFrame:
         cents_to_money("bank_slip_paid_interest"), cents_to_money("bank_slip_paid_fine"),
         parse_timestamp("ingestion_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, BANK_SLIP)
+    return _build(raw, mapping, BANK_SLIP, columns)
 
 
 PIX = TableSpec(
@@ -255,7 +265,7 @@ PIX = TableSpec(
 )
 
 
-def trusted_pix(raw: DataFrame) -> DataFrame:
+def trusted_pix(raw: DataFrame, columns=None) -> DataFrame:
     """One row per pix id from ``finance_pixs``, with its billing id."""
     mapping = [
         _text("pix_id"), _text("source"), _text("billing_id"), _text("tx_id"), _text("place_id"), _text("status"),
@@ -265,7 +275,7 @@ def trusted_pix(raw: DataFrame) -> DataFrame:
         cents_to_money("pix_paid_total"), cents_to_money("pix_paid_interest"), cents_to_money("pix_paid_fine"),
         _text("pix_code"), parse_timestamp("ingestion_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, PIX)
+    return _build(raw, mapping, PIX, columns)
 
 
 FINANCE_EDGE = TableSpec(
@@ -280,14 +290,14 @@ FINANCE_EDGE = TableSpec(
 )
 
 
-def trusted_finance_edge(raw: DataFrame) -> DataFrame:
+def trusted_finance_edge(raw: DataFrame, columns=None) -> DataFrame:
     """One row per (source node, target node) of ``finance_relations``."""
     src, dst = _text("source"), _text("target")
     mapping = [
         src, node_type(src), node_id(src), dst, node_type(dst), node_id(dst),
         parse_timestamp("create_at"), parse_timestamp("ingestion_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, FINANCE_EDGE)
+    return _build(raw, mapping, FINANCE_EDGE, columns)
 
 
 PAYMENT_INSTRUMENT = TableSpec(
@@ -317,13 +327,14 @@ def slip_billing(edges: DataFrame) -> DataFrame:
     return claims.groupBy("id_grafo_destino").agg(F.max("id_origem").alias("id_faturamento"))
 
 
-def payment_instruments(slips: DataFrame, pix: DataFrame, edges: DataFrame) -> DataFrame:
+def payment_instruments(slips: DataFrame, pix: DataFrame, edges: DataFrame, columns=None) -> DataFrame:
     """Slips and pix stacked in one shape; a slip's billing comes from the graph.
 
     Slip and pix ids are unique in their trusted tables and the two parts differ
     in ``tipo_instrumento``, so the stacked rows are already one per
     (type, id) and need no further deduplication shuffle.
     """
+    copy = [c for c in _INSTRUMENT_COPY if columns is None or c in columns or c == "ingerido_em"]
     owner = slip_billing(edges)
     s = slips.join(owner, slips["id_grafo_boleto"] == owner["id_grafo_destino"], "left").select(
         F.lit("boleto").alias("tipo_instrumento"),
@@ -332,7 +343,7 @@ def payment_instruments(slips: DataFrame, pix: DataFrame, edges: DataFrame) -> D
         owner["id_faturamento"],
         F.col("status_boleto").alias("status_instrumento"),
         F.col("vlr_boleto_brl").alias("vlr_instrumento_brl"),
-        *_INSTRUMENT_COPY,
+        *copy,
     )
     p = pix.select(
         F.lit("pix").alias("tipo_instrumento"),
@@ -341,9 +352,11 @@ def payment_instruments(slips: DataFrame, pix: DataFrame, edges: DataFrame) -> D
         "id_faturamento",
         F.col("status_pix").alias("status_instrumento"),
         F.col("vlr_pix_brl").alias("vlr_instrumento_brl"),
-        *_INSTRUMENT_COPY,
+        *copy,
     )
-    stacked = s.unionByName(p).select(*PAYMENT_INSTRUMENT.names)
+    names = [n for n in PAYMENT_INSTRUMENT.names if columns is None or n in columns or n in PAYMENT_INSTRUMENT.not_null
+             or n in ("vlr_instrumento_brl", "status_instrumento", "ingerido_em")]
+    stacked = s.unionByName(p).select(*names)
     return require(stacked, PAYMENT_INSTRUMENT.not_null, PAYMENT_INSTRUMENT.name)
 
 
@@ -374,3 +387,30 @@ SPECS = {
     "finance_edge": FINANCE_EDGE,
     "payment_instrument": PAYMENT_INSTRUMENT,
 }
+
+
+# Columns the close reads from each trusted table (keys, required columns and
+# the load time are always kept).  Building only these lets Parquet skip the rest.
+CLOSE_COLUMNS = {
+    "client_month": ["gerador", "usina", "cod_distribuidora", "vlr_gmv_real_oficial_brl", "vlr_gmv_gerador_brl",
+                     "qtd_creditos_faturados_kwh", "qtd_creditos_recebidos_mes_kwh"],
+    "charge": ["id_instalacao", "dt_mes_referencia", "id_faturamento", "id_local", "status_cobranca", "ts_criado_em",
+               "vlr_cobranca_brl"],
+    "billing": ["status_faturamento", "ts_criado_em", "dt_vencimento", "dt_vencimento_original", "ts_pagamento",
+                "vlr_faturamento_brl", "vlr_total_pago_brl", "vlr_juros_pago_brl", "vlr_multa_paga_brl"],
+    "bank_slip": ["status_boleto", "vlr_boleto_brl"],
+    "pix": ["status_pix", "vlr_pix_brl"],
+    "finance_edge": [],
+    "payment_instrument": ["status_instrumento"],
+}
+
+BUILDERS = {
+    "client_month": (trusted_client_month, "energy_clients"),
+    "plant_month": (trusted_plant_month, "energy_farms"),
+    "rate_tier": (trusted_rate_tier, "energy_generator_take_rates"),
+    "charge": (trusted_charge, "finance_charges"),
+    "billing": (trusted_billing, "finance_billings"),
+    "bank_slip": (trusted_bank_slip, "finance_boletos"),
+    "pix": (trusted_pix, "finance_pixs"),
+    "finance_edge": (trusted_finance_edge, "finance_relations"),
+}
