@@ -12,8 +12,9 @@ from pyspark.sql.types import DecimalType
 
 from settlr.functions.types import MONEY, OUT
 
-# Leading or trailing whitespace of any kind (tabs, newlines, Unicode spaces).
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# Every whitespace character (Python's definition, which includes tabs,
+# newlines and the Unicode space separators); trimmed from both ends of text.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?( UTC)?$"
 # A plain decimal number written with a point, such as 980.00 or -12.5.
@@ -25,8 +26,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace of any kind."""
-    return F.regexp_replace(_col(c).cast("string"), _EDGE_WS, "")
+    """Remove leading and trailing whitespace of any kind (a character-set trim, no regex)."""
+    return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE))
 
 
 def clean_text(c: Column | str, upper: bool = False, null_tokens: tuple[str, ...] = ()) -> Column:
@@ -50,7 +51,7 @@ def parse_timestamp(c: Column | str) -> Column:
     session time zone.
     """
     t = trim_ws(c)
-    bare = F.regexp_replace(t, " UTC$", "")
+    bare = F.when(t.endswith(" UTC"), t.substr(F.lit(1), F.length(t) - F.lit(4))).otherwise(t)
     return F.when(t.rlike(TIMESTAMP_TEXT), F.concat(bare, F.lit("Z")).try_cast("timestamp"))
 
 
@@ -91,7 +92,8 @@ def node_type(c: Column | str) -> Column:
 def node_id(c: Column | str) -> Column:
     """All text after the first ``#`` (the whole text when there is none)."""
     c = _col(c)
-    return F.when(c.contains("#"), F.regexp_replace(c, r"^[^#]*#", "")).otherwise(c)
+    at = F.instr(c, "#")
+    return F.when(at > 0, c.substr(at + F.lit(1), F.length(c))).otherwise(c)
 
 
 def trailing_number(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlr.plans import billing, close, controls, cutoff, performance, profiling, report, trusted
-from settlr.sinks.tables import full_refresh
+from settlr.sinks.tables import full_refresh, materialize
 from settlr.sources.raw import RAW_TABLES, read_raw, read_table, work_dir
 
 AS_OF = dt.date(2025, 11, 30)
@@ -91,8 +91,8 @@ class Inputs:
             self.plant_month, self.lean("client_month"), self.client_billing, self.as_of))
 
     def materialised_performance(self) -> DataFrame:
-        """Performance cut from its lineage (reliable checkpoint), for plans that read it twice."""
-        return self._get("performance_checkpoint", lambda: self.plant_performance.checkpoint(eager=True))
+        """Performance written once and read back, for plans that read it twice."""
+        return self._get("performance_checkpoint", lambda: materialize(self.plant_performance, "plant-performance"))
 
 
 def _store(spark: SparkSession, name: str, df: DataFrame, spec) -> DataFrame:
@@ -215,7 +215,7 @@ def check_settled_decomposition(spark: SparkSession, root: str) -> DataFrame:
 def check_ledger_vs_detail(spark: SparkSession, root: str) -> DataFrame:
     """Ledger against the re-aggregated detail, both directions."""
     inp = Inputs(spark, root)
-    cb = inp.client_billing.checkpoint(eager=True)
+    cb = materialize(inp.client_billing, "client-billing")
     return controls.check_ledger_vs_detail(cb, billing.settlement_ledger(cb))
 
 

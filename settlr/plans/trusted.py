@@ -292,7 +292,8 @@ FINANCE_EDGE = TableSpec(
 
 def trusted_finance_edge(raw: DataFrame, columns=None) -> DataFrame:
     """One row per (source node, target node) of ``finance_relations``."""
-    src, dst = _text("source"), _text("target")
+    raw = raw.select("*", _text("source").alias("__src"), _text("target").alias("__dst"))
+    src, dst = F.col("__src"), F.col("__dst")
     mapping = [
         src, node_type(src), node_id(src), dst, node_type(dst), node_id(dst),
         parse_timestamp("create_at"), parse_timestamp("ingestion_time"), _ingested(raw),

@@ -40,6 +40,21 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None) ->
     return spark.read.schema(schema).parquet(path).select(*spec.names)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the session's shared work folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but in a single job: a
+    reliable ``checkpoint`` computes the plan once to count it and again to
+    write it.  The folder belongs to the run that made it.
+    """
+    from settlr.sources.raw import work_dir
+
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _write(df: DataFrame, path: str, spec: TableSpec | None, mode: str) -> None:
     out = df
     writer_cols: Sequence[str] = ()
@@ -106,6 +121,9 @@ def append_once(
     rows exist the table is rewritten through :func:`full_refresh`; otherwise
     the new rows are appended.  Returns the table read back.
     """
+    if not exists(spark, path):
+        _write(new, path, spec, "errorifexists")
+        return read_table(spark, path, spec)
     existing = read_or_empty(spark, path, spec)
     kept = existing.filter(F.col(status_column).isNotNull())
     has_unpublished = existing.filter(F.col(status_column).isNull()).limit(1).count() > 0
