@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from settlr.functions.cleanse import DATE_TEXT, TIMESTAMP_TEXT, parse_date, parse_timestamp, trim_ws, utc_date
+from settlr.functions.cleanse import parse_date, parse_timestamp, trim_ws, utc_date
 from settlr.functions.types import MONEY, OUT, RATIO, div, money, nz
 from settlr.operators.joins import bounded_broadcast
 from settlr.plans.performance import PLANT_KEY

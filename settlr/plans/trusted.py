@@ -24,6 +24,7 @@ from settlr.functions.cleanse import (
     parse_decimal_text,
     parse_timestamp,
     to_decimal,
+    utc_date,
 )
 from settlr.functions.types import OUT
 from settlr.operators.contract import TableSpec, require
@@ -201,7 +202,7 @@ BILLING = TableSpec(
     keys=("id_faturamento",),
     required=("id_grafo_faturamento", "id_local"),
     partition_by=("mes_criacao",),
-    partition_exprs={"mes_criacao": lambda: F.trunc(F.col("ts_criado_em").cast("date"), "month")},
+    partition_exprs={"mes_criacao": lambda: F.trunc(utc_date("ts_criado_em"), "month")},
 )
 
 
