@@ -166,11 +166,18 @@ def plant_performance(spark: SparkSession, root: str) -> DataFrame:
 def tier_coverage_check(spark: SparkSession, root: str) -> DataFrame:
     """Matching rate tiers per closed plant-month (the publication guard)."""
     inp = Inputs(spark, root)
-    return report.tier_coverage(report.closed_rows(inp.plant_performance), inp.rate_tier)
+    return report.tier_coverage(report.closed_rows(inp.plant_performance), inp.get("rate_tier", TIER_COLUMNS))
+
+
+TIER_COLUMNS = ["id_take_rate", "gerador", "cod_distribuidora", "dt_inicio_vigencia", "dt_fim_vigencia",
+                "perc_desempenho_min", "perc_desempenho_max", "perc_take_rate"]
+FEE_COLUMNS = ["gerador", "usina", "cod_distribuidora", "dt_mes_desconto_tusd_gerador", "vlr_tusd_descontada_gerador_brl"]
 
 
 def build_report_rows(inp: Inputs, processed_at: dt.datetime = PROCESSED_AT) -> DataFrame:
-    return report.report_rows(inp.materialised_performance(), inp.rate_tier, inp.plant_month, processed_at)
+    """Report rows of every closed plant-month, after the tier guard (not yet published)."""
+    return report.report_rows(inp.materialised_performance(), inp.get("rate_tier", TIER_COLUMNS),
+                              inp.get("plant_month", FEE_COLUMNS), processed_at)
 
 
 def monthly_report(spark: SparkSession, root: str) -> DataFrame:
