@@ -890,3 +890,76 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
         c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return meta.join(counts, "table_name")
+
+
+# Reference SQL for profiles of the trusted tables, each built on the trusted
+# tables' own reference SQL (see ``settlr.plans.trusted``).
+
+def _with_trusted(*names: str) -> str:
+    from settlr.plans import trusted
+
+    parts = [f"{n} AS (\n{getattr(trusted, f'TRUSTED_{n.upper()}_SQL')}\n)" for n in names]
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+CHARGE_MONTHLY_VOLUME_SQL = _with_trusted("charge") + """
+SELECT dt_mes_referencia, count(*) AS qtd_cobrancas, count(DISTINCT id_instalacao) AS qtd_instalacoes,
+       count(*) FILTER (WHERE status_cobranca = 'paid') AS qtd_pagas,
+       count(*) FILTER (WHERE status_cobranca = 'waitingPayment') AS qtd_aguardando,
+       CAST(sum(coalesce(vlr_cobranca_brl, 0)) AS DECIMAL(38,9)) AS vlr_cobranca_brl
+FROM charge GROUP BY dt_mes_referencia
+"""
+
+BILLING_STATUS_PROFILE_SQL = _with_trusted("billing") + """
+SELECT status_faturamento, count(*) AS qtd,
+       count(*) FILTER (WHERE ts_pagamento IS NULL) AS qtd_sem_pagamento,
+       count(*) FILTER (WHERE vlr_total_pago_brl IS NULL) AS qtd_sem_total_pago,
+       count(*) FILTER (WHERE vlr_faturamento_brl = 0) AS qtd_valor_zero,
+       count(*) FILTER (WHERE dt_vencimento IS NOT NULL AND dt_vencimento_original IS NOT NULL
+                        AND dt_vencimento <> dt_vencimento_original) AS qtd_vencimento_alterado,
+       CAST(sum(coalesce(vlr_faturamento_brl, 0)) AS DECIMAL(38,9)) AS vlr_faturamento_brl
+FROM billing GROUP BY status_faturamento
+"""
+
+CHARGE_CATEGORY_PROFILE_SQL = _with_trusted("charge") + """
+SELECT produto, tipo_provedor_cobranca, tipo_cobranca, tipo_assinante, count(*) AS qtd,
+       CAST(sum(coalesce(vlr_cobranca_brl, 0)) AS DECIMAL(38,9)) AS vlr_cobranca_brl
+FROM charge GROUP BY ALL
+"""
+
+BILLING_RESCHEDULE_PROFILE_SQL = _with_trusted("billing") + """
+SELECT qtd_reagendamentos,
+       CASE WHEN dt_vencimento IS NOT NULL AND dt_vencimento_original IS NOT NULL
+            THEN dt_vencimento = dt_vencimento_original END AS vencimento_igual,
+       count(*) AS qtd, CAST(sum(coalesce(vlr_faturamento_brl, 0)) AS DECIMAL(38,9)) AS vlr_faturamento_brl
+FROM billing GROUP BY ALL
+"""
+
+RATE_SCHEDULE_CATALOG_SQL = _with_trusted("rate_tier") + """
+SELECT id_take_rate, min(gerador) AS gerador, min(cod_distribuidora) AS cod_distribuidora,
+       min(status_take_rate) AS status_take_rate, min(dt_inicio_vigencia) AS inicio, max(dt_fim_vigencia) AS fim,
+       count(*) AS qtd_faixas, min(perc_take_rate) AS taxa_min, max(perc_take_rate) AS taxa_max
+FROM rate_tier GROUP BY id_take_rate
+"""
+
+BILLING_DEGREE_HISTOGRAM_SQL = _with_trusted("finance_edge") + """
+SELECT qtd_cobrancas, qtd_boletos, qtd_pixs, count(*) AS qtd_faturamentos FROM (
+  SELECT id_grafo_origem,
+         count(*) FILTER (WHERE tipo_entidade_destino = 'charge') AS qtd_cobrancas,
+         count(*) FILTER (WHERE tipo_entidade_destino = 'boleto') AS qtd_boletos,
+         count(*) FILTER (WHERE tipo_entidade_destino = 'pix') AS qtd_pixs
+  FROM finance_edge WHERE tipo_entidade_origem = 'billing' GROUP BY id_grafo_origem
+) GROUP BY ALL
+"""
+
+INSTALLATION_ASSOCIATION_SQL = _with_trusted("client_month") + """
+SELECT count(*) AS qtd_instalacoes, avg(CAST(meses AS DOUBLE)) AS media_meses,
+       count(*) FILTER (WHERE u > 1) AS qtd_mudou_usina, count(*) FILTER (WHERE g > 1) AS qtd_mudou_gerador,
+       count(*) FILTER (WHERE d > 1) AS qtd_mudou_distribuidora,
+       count(*) FILTER (WHERE u <= 1 AND g <= 1 AND d <= 1) AS qtd_estaveis
+FROM (
+  SELECT id_instalacao, count(*) AS meses, count(DISTINCT usina) AS u, count(DISTINCT gerador) AS g,
+         count(DISTINCT cod_distribuidora) AS d
+  FROM client_month GROUP BY id_instalacao
+)
+"""

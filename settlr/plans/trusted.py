@@ -416,3 +416,138 @@ BUILDERS = {
     "pix": (trusted_pix, "finance_pixs"),
     "finance_edge": (trusted_finance_edge, "finance_relations"),
 }
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views under their
+# names) for each trusted table: the same cleaning, typing and latest-load rule,
+# written independently of the DataFrame code; tests compare the two.
+
+def _sql_text(c: str) -> str:
+    return f"NULLIF(regexp_replace(CAST({c} AS VARCHAR), '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _sql_upper(c: str) -> str:
+    return f"UPPER({_sql_text(c)})"
+
+
+def _sql_date(c: str) -> str:
+    t = _sql_text(c)
+    return f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST({t} AS DATE) END"
+
+
+def _sql_timestamp(c: str) -> str:
+    t = _sql_text(c)
+    pattern = "\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d+)?( UTC)?"
+    return (f"CASE WHEN regexp_full_match({t}, '{pattern}') "
+            f"THEN TRY_CAST(regexp_replace({t}, ' UTC$', '') AS TIMESTAMP) END")
+
+
+def _sql_decimal(c: str) -> str:
+    return f"CAST({c} AS DECIMAL(38,9))"
+
+
+def _sql_cents(c: str) -> str:
+    return f"CAST(CAST({c} AS DECIMAL(20,0)) * 0.01 AS DECIMAL(38,9))"
+
+
+def _sql_decimal_text(c: str) -> str:
+    t = _sql_text(c)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)') "
+            f"THEN CAST(ROUND(CAST({t} AS DECIMAL(38,12)), 9) AS DECIMAL(38,9)) END")
+
+
+_SQL_INGESTED = "timezone('UTC', _ingested_at)"
+
+
+def _trusted_sql(source: str, spec: TableSpec, exprs: list[str]) -> str:
+    cols = ",\n    ".join(f"{e} AS {n}" for (n, _), e in zip(spec.columns, exprs, strict=True))
+    keys = ", ".join(spec.keys)
+    return (f"SELECT * FROM (\n  SELECT\n    {cols}\n  FROM {source}\n) AS t\n"
+            f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY ingerido_em DESC) = 1")
+
+
+_CLIENT_NUMBERS = [
+    "saldo_bop_k_wh", "saldo_eop_k_wh", "churn_k_wh", "creditos_recebidos_no_mes_k_wh",
+    "creditos_recebidos_de_meses_anteriores_k_wh", "creditos_faturados_k_wh", "creditos_compensados_do_mes_k_wh",
+    "creditos_compensados_de_meses_anteriores_k_wh", "desconto_cliente_percentage", "desconto_gerador_percentage",
+    "gmv_real_oficial_brl", "gmv_gerador_brl", "take_rate_plataforma_brl", "tarifa_de_saida_brl_per_k_wh",
+    "pis_per_cofins_nao_compensado_plataforma_brl_k_wh", "icms_nao_compensado_plataforma_brl_per_k_wh",
+    "ajuste_custo_disp_gerador_brl", "desconto_gerador_brl_per_k_wh",
+]
+
+TRUSTED_CLIENT_MONTH_SQL = _trusted_sql("energy_clients", CLIENT_MONTH, [
+    _sql_text("numero_instalacao"), _sql_date("mes_referencia"), _sql_text("usina"), _sql_text("gerador"),
+    _sql_upper("disco"), *[_sql_decimal(c) for c in _CLIENT_NUMBERS], _sql_text("etapa"), _sql_text("status"),
+    f"NULLIF({_sql_text('excecoes')}, '-')", _SQL_INGESTED,
+])
+
+TRUSTED_PLANT_MONTH_SQL = _trusted_sql("energy_farms", PLANT_MONTH, [
+    _sql_text("usina"), _sql_date("mes_referencia"), _sql_text("gerador"), _sql_upper("disco"),
+    _sql_decimal("creditos_injetados_k_wh"), _sql_decimal("geracao_prevista_no_contrato_k_wh"),
+    _sql_decimal("geracao_realizada_gerador_k_wh"), _sql_decimal("tusd_brl"), _sql_date("mes_de_desconto_tusd_gerador"),
+    _sql_decimal("aluguel_imoveis_brl"), _sql_decimal("aluguel_equipamento_brl"),
+    _sql_decimal_text("operations_and_maintenance_cost_brl"), _sql_decimal("tusd_descontada_gerador"), _SQL_INGESTED,
+])
+
+TRUSTED_RATE_TIER_SQL = _trusted_sql("energy_generator_take_rates", RATE_TIER, [
+    _sql_text("id_tr"), _sql_decimal("desempenho_min"), _sql_decimal("desempenho_max"), _sql_decimal("tr_percentual"),
+    _sql_text("id_gerador"), _sql_text("gerador"), _sql_upper("disco"), _sql_text("status"), _sql_date("data_inicio"),
+    _sql_date("data_final"), _sql_text("spreadsheet_id"), _sql_timestamp("update_time"), _SQL_INGESTED,
+])
+
+TRUSTED_CHARGE_SQL = _trusted_sql("finance_charges", CHARGE, [
+    _sql_text("charge_id"), _sql_text("source"), _sql_text("billing_id"), _sql_text("billing_plan_id"),
+    _sql_text("place_id"), _sql_text("disco_consumer_unit_id"), _sql_upper("distribution_company"),
+    _sql_date("reference_month"), "pipedrive_id", _sql_text("product"), _sql_text("charge_provider_type"),
+    _sql_text("status"), _sql_text("subscriber_id"), _sql_text("subscriber_type"), _sql_text("type"),
+    _sql_text("subscription_id"), _sql_timestamp("create_at"), _sql_date("payment_date"), _sql_cents("amount"),
+    _sql_cents("amount_without_discounts"), _sql_cents("temporary_discount_amount"), _sql_timestamp("cancelled_at"),
+    _sql_text("cancellation_reason"), _sql_text("cancellation_type"), _sql_text("cancelled_by"),
+    _sql_text("cancellation_description"), _sql_timestamp("ingestion_time"), _SQL_INGESTED,
+])
+
+TRUSTED_BILLING_SQL = _trusted_sql("finance_billings", BILLING, [
+    _sql_text("billing_id"), _sql_text("source"), _sql_text("place_id"), _sql_text("billing_energy_farm_id"),
+    _sql_text("status"), _sql_cents("amount"), _sql_cents("amount_without_discounts"),
+    _sql_cents("temporary_discount_amount"), _sql_timestamp("create_at"), _sql_date("due_date"),
+    _sql_date("original_due_date"), _sql_timestamp("billing_payment_date"), "billing_rescheduled_times",
+    _sql_timestamp("cancelled_at"), _sql_text("cancellation_reason"), _sql_text("cancellation_type"),
+    _sql_text("cancelled_by"), _sql_text("cancellation_description"), _sql_cents("billing_expected_total"),
+    _sql_cents("billing_expected_interest"), _sql_cents("billing_expected_fine"), _sql_cents("billing_paid_total"),
+    _sql_cents("billing_paid_interest"), _sql_cents("billing_paid_fine"), _sql_text("billing_receiver_id"),
+    _sql_text("billing_receiver_type"), _sql_timestamp("ingestion_time"), _SQL_INGESTED,
+])
+
+TRUSTED_BANK_SLIP_SQL = _trusted_sql("finance_boletos", BANK_SLIP, [
+    "bank_slip_id", _sql_text("source"), _sql_text("place_id"), _sql_text("status"), _sql_timestamp("create_at"),
+    _sql_date("due_date"), _sql_date("payment_date"), _sql_cents("amount"), "our_number", _sql_text("receiver_name"),
+    _sql_text("receiver_id"), _sql_text("receiver_type"), _sql_cents("bank_slip_expected_total"),
+    _sql_cents("bank_slip_expected_interest"), _sql_cents("bank_slip_expected_fine"), _sql_cents("bank_slip_paid_total"),
+    _sql_cents("bank_slip_paid_interest"), _sql_cents("bank_slip_paid_fine"), _sql_timestamp("ingestion_time"),
+    _SQL_INGESTED,
+])
+
+TRUSTED_PIX_SQL = _trusted_sql("finance_pixs", PIX, [
+    _sql_text("pix_id"), _sql_text("source"), _sql_text("billing_id"), _sql_text("tx_id"), _sql_text("place_id"),
+    _sql_text("status"), _sql_timestamp("create_at"), _sql_date("due_date"), _sql_date("payment_date"),
+    _sql_cents("amount"), _sql_text("receiver_id"), _sql_text("receiver_type"), _sql_cents("pix_expected_total"),
+    _sql_cents("pix_expected_interest"), _sql_cents("pix_expected_fine"), _sql_cents("pix_paid_total"),
+    _sql_cents("pix_paid_interest"), _sql_cents("pix_paid_fine"), _sql_text("pix_code"),
+    _sql_timestamp("ingestion_time"), _SQL_INGESTED,
+])
+
+
+def _sql_node_type(c: str) -> str:
+    return f"LOWER(split_part({_sql_text(c)}, '#', 1))"
+
+
+def _sql_node_id(c: str) -> str:
+    t = _sql_text(c)
+    return f"CASE WHEN strpos({t}, '#') > 0 THEN substr({t}, strpos({t}, '#') + 1) ELSE {t} END"
+
+
+TRUSTED_FINANCE_EDGE_SQL = _trusted_sql("finance_relations", FINANCE_EDGE, [
+    _sql_text("source"), _sql_node_type("source"), _sql_node_id("source"), _sql_text("target"),
+    _sql_node_type("target"), _sql_node_id("target"), _sql_timestamp("create_at"), _sql_timestamp("ingestion_time"),
+    _SQL_INGESTED,
+])

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from settlr.plans import controls, profiling
+from settlr.plans import controls, profiling, trusted
 from settlr.sources.raw import RAW_TABLES, read_raw
 
 
@@ -45,6 +45,29 @@ CASES = {
 }
 
 
+def _t(name, columns=None):
+    build, source = trusted.BUILDERS[name]
+    return lambda raw: build(raw[source], columns)
+
+
+CASES.update({
+    "monthly_volume": (lambda raw: profiling.monthly_volume(_t("charge")(raw)), profiling.CHARGE_MONTHLY_VOLUME_SQL),
+    "status_profile": (lambda raw: profiling.status_profile(_t("billing")(raw)), profiling.BILLING_STATUS_PROFILE_SQL),
+    "category_profile": (lambda raw: profiling.category_profile(_t("charge")(raw)), profiling.CHARGE_CATEGORY_PROFILE_SQL),
+    "reschedule_profile": (lambda raw: profiling.reschedule_profile(_t("billing")(raw)),
+                           profiling.BILLING_RESCHEDULE_PROFILE_SQL),
+    "tier_catalog": (lambda raw: profiling.tier_catalog(_t("rate_tier")(raw)), profiling.RATE_SCHEDULE_CATALOG_SQL),
+    "degree_histogram": (lambda raw: profiling.degree_histogram(_t("finance_edge")(raw)),
+                         profiling.BILLING_DEGREE_HISTOGRAM_SQL),
+    "association_stability": (lambda raw: profiling.association_stability(_t("client_month")(raw)),
+                              profiling.INSTALLATION_ASSOCIATION_SQL),
+})
+
+for _name, (_build, _source) in trusted.BUILDERS.items():
+    CASES[f"trusted_{_name}"] = (
+        (lambda b, src: (lambda raw: b(raw[src])))(_build, _source), getattr(trusted, f"TRUSTED_{_name.upper()}_SQL"))
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf_dir, duck, name):
     build, sql = CASES[name]
