@@ -63,6 +63,47 @@ CASES.update({
                               profiling.INSTALLATION_ASSOCIATION_SQL),
 })
 
+def _client_billing(raw):
+    from settlr.plans import billing
+
+    slips, pix, edges = _t("bank_slip")(raw), _t("pix")(raw), _t("finance_edge")(raw)
+    return billing.client_billing(_t("client_month")(raw), _t("charge")(raw), _t("billing")(raw),
+                                  trusted.payment_instruments(slips, pix, edges))
+
+
+def _plant_performance(raw):
+    import datetime as dt
+
+    from settlr.plans import performance
+
+    return performance.plant_performance(_t("plant_month")(raw), _t("client_month")(raw), _client_billing(raw),
+                                         dt.date(2025, 11, 30))
+
+
+def _ledger(raw):
+    from settlr.plans import billing
+
+    return billing.settlement_ledger(_client_billing(raw))
+
+
+_billing_mod = __import__("settlr.plans.billing", fromlist=["x"])
+_perf_mod = __import__("settlr.plans.performance", fromlist=["x"])
+CASES["client_billing"] = (_client_billing, _billing_mod.CLIENT_BILLING_SQL)
+CASES["settlement_ledger"] = (_ledger, _billing_mod.SETTLEMENT_LEDGER_SQL)
+CASES["plant_performance"] = (_plant_performance, _perf_mod.PLANT_PERFORMANCE_SQL)
+
+
+def _report(raw):
+    import datetime as dt
+
+    from settlr.plans import report
+
+    return report.report_rows(_plant_performance(raw), _t("rate_tier")(raw), _t("plant_month")(raw),
+                              dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc))
+
+
+CASES["monthly_report"] = (_report, __import__("settlr.plans.report", fromlist=["x"]).MONTHLY_REPORT_SQL)
+
 for _name, (_build, _source) in trusted.BUILDERS.items():
     CASES[f"trusted_{_name}"] = (
         (lambda b, src: (lambda raw: b(raw[src])))(_build, _source), getattr(trusted, f"TRUSTED_{_name.upper()}_SQL"))
