@@ -103,6 +103,16 @@ def _report(raw):
 
 
 CASES["monthly_report"] = (_report, __import__("settlr.plans.report", fromlist=["x"]).MONTHLY_REPORT_SQL)
+CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
+CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
+                                controls.ACCRUAL_CASH_MONTHS_SQL)
+CASES["check_flag_coherence"] = (lambda raw: controls.check_flag_coherence(_client_billing(raw)),
+                                 controls.INCOHERENT_GRACE_FLAGS_SQL)
+CASES["check_settled_decomposition"] = (lambda raw: controls.check_decomposition(_client_billing(raw)),
+                                        controls.UNBALANCED_SETTLEMENT_SQL)
+CASES["report_population_summary"] = (lambda raw: controls.population_summary(_report(raw)),
+                                      controls.REPORT_POPULATION_SQL)
+CASES["explain_zero_payout"] = (lambda raw: controls.explain_zero_payout(_report(raw)), controls.ZERO_PLATFORM_PAYOUT_SQL)
 
 for _name, (_build, _source) in trusted.BUILDERS.items():
     CASES[f"trusted_{_name}"] = (
