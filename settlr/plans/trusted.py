@@ -551,3 +551,26 @@ TRUSTED_FINANCE_EDGE_SQL = _trusted_sql("finance_relations", FINANCE_EDGE, [
     _sql_node_type("target"), _sql_node_id("target"), _sql_timestamp("create_at"), _sql_timestamp("ingestion_time"),
     _SQL_INGESTED,
 ])
+
+
+PAYMENT_INSTRUMENTS_SQL = f"""
+WITH bank_slip AS ({TRUSTED_BANK_SLIP_SQL}),
+pix AS ({TRUSTED_PIX_SQL}),
+finance_edge AS ({TRUSTED_FINANCE_EDGE_SQL}),
+owner AS (
+  SELECT id_grafo_destino, max(id_origem) AS id_faturamento FROM finance_edge
+  WHERE tipo_entidade_origem = 'billing' AND tipo_entidade_destino = 'boleto' GROUP BY id_grafo_destino
+)
+SELECT 'boleto' AS tipo_instrumento, CAST(s.id_boleto AS VARCHAR) AS id_instrumento,
+       s.id_grafo_boleto AS id_grafo_instrumento, o.id_faturamento, s.id_local, s.status_boleto AS status_instrumento,
+       s.ts_criado_em, s.dt_vencimento, s.dt_pagamento, s.vlr_boleto_brl AS vlr_instrumento_brl,
+       s.vlr_total_esperado_brl, s.vlr_juros_esperado_brl, s.vlr_multa_esperada_brl, s.vlr_total_pago_brl,
+       s.vlr_juros_pago_brl, s.vlr_multa_paga_brl, s.id_recebedor, s.tipo_recebedor, s.ts_ingestao_origem,
+       s.ingerido_em
+FROM bank_slip s LEFT JOIN owner o ON o.id_grafo_destino = s.id_grafo_boleto
+UNION ALL
+SELECT 'pix', id_pix, id_grafo_pix, id_faturamento, id_local, status_pix, ts_criado_em, dt_vencimento, dt_pagamento,
+       vlr_pix_brl, vlr_total_esperado_brl, vlr_juros_esperado_brl, vlr_multa_esperada_brl, vlr_total_pago_brl,
+       vlr_juros_pago_brl, vlr_multa_paga_brl, id_recebedor, tipo_recebedor, ts_ingestao_origem, ingerido_em
+FROM pix
+"""

@@ -8,7 +8,10 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from settlr.plans import billing as billing_module
 from settlr.plans import controls, profiling, trusted
+from settlr.plans import performance as performance_module
+from settlr.plans import report as report_module
 from settlr.sources.raw import RAW_TABLES, read_raw
 
 
@@ -86,8 +89,7 @@ def _ledger(raw):
     return billing.settlement_ledger(_client_billing(raw))
 
 
-_billing_mod = __import__("settlr.plans.billing", fromlist=["x"])
-_perf_mod = __import__("settlr.plans.performance", fromlist=["x"])
+_billing_mod, _perf_mod = billing_module, performance_module
 CASES["client_billing"] = (_client_billing, _billing_mod.CLIENT_BILLING_SQL)
 CASES["settlement_ledger"] = (_ledger, _billing_mod.SETTLEMENT_LEDGER_SQL)
 CASES["plant_performance"] = (_plant_performance, _perf_mod.PLANT_PERFORMANCE_SQL)
@@ -102,7 +104,15 @@ def _report(raw):
                               dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc))
 
 
-CASES["monthly_report"] = (_report, __import__("settlr.plans.report", fromlist=["x"]).MONTHLY_REPORT_SQL)
+CASES["monthly_report"] = (_report, report_module.MONTHLY_REPORT_SQL)
+_rep_mod = report_module
+CASES["payment_instruments"] = (lambda raw: trusted.payment_instruments(_t("bank_slip")(raw), _t("pix")(raw),
+                                                                        _t("finance_edge")(raw)),
+                                trusted.PAYMENT_INSTRUMENTS_SQL)
+CASES["report_presentation"] = (lambda raw: _rep_mod.report_presentation(_report(raw)), _rep_mod.REPORT_PRESENTATION_SQL)
+CASES["tier_coverage_check"] = (lambda raw: _rep_mod.tier_coverage(_rep_mod.closed_rows(_plant_performance(raw)),
+                                                                   _t("rate_tier")(raw)),
+                                _rep_mod.CLOSED_TIER_COVERAGE_SQL)
 CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
 CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
                                 controls.ACCRUAL_CASH_MONTHS_SQL)
