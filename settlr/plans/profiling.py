@@ -963,3 +963,120 @@ FROM (
   FROM client_month GROUP BY id_instalacao
 )
 """
+
+BALANCE_BREAKS_SQL = _with_trusted("client_month") + """
+SELECT id_instalacao, dt_mes_referencia, diferenca_saldo, diferenca_faturamento, compensacao_negativa, churn_diferente
+FROM (
+  SELECT id_instalacao, dt_mes_referencia,
+         CAST(saldo_eop_kwh - (saldo_bop_kwh + qtd_creditos_recebidos_mes_kwh + qtd_creditos_recebidos_meses_anteriores_kwh
+              - qtd_creditos_compensados_mes_kwh - qtd_creditos_compensados_meses_anteriores_kwh) AS DECIMAL(38,9))
+           AS diferenca_saldo,
+         CAST(qtd_creditos_faturados_kwh - (qtd_creditos_compensados_mes_kwh
+              + qtd_creditos_compensados_meses_anteriores_kwh) AS DECIMAL(38,9)) AS diferenca_faturamento,
+         coalesce(qtd_creditos_compensados_mes_kwh < 0, false) AS compensacao_negativa,
+         coalesce(qtd_churn_kwh IS NOT NULL AND qtd_churn_kwh <> 0 AND abs(qtd_churn_kwh - saldo_eop_kwh) > 0.000001,
+                  false) AS churn_diferente
+  FROM client_month
+)
+WHERE coalesce(abs(diferenca_saldo) > 0.02, false) OR coalesce(abs(diferenca_faturamento) > 0.02, false)
+   OR compensacao_negativa OR churn_diferente
+"""
+
+BILLING_AMOUNT_BREAKS_SQL = _with_trusted("billing") + """
+, stats AS (SELECT min(vlr_faturamento_brl) AS mn, avg(vlr_faturamento_brl) AS av, max(vlr_faturamento_brl) AS mx,
+                   sum(vlr_faturamento_brl) AS tot FROM billing)
+SELECT id_faturamento, vlr_faturamento_brl, quebra_desconto, quebra_total, liquido_negativo, pago_diferente,
+       CAST(mn AS DECIMAL(38,9)) AS vlr_min, CAST(round(av, 9) AS DECIMAL(38,9)) AS vlr_medio,
+       CAST(mx AS DECIMAL(38,9)) AS vlr_max, CAST(tot AS DECIMAL(38,9)) AS vlr_total
+FROM (
+  SELECT id_faturamento, vlr_faturamento_brl,
+    coalesce(abs(vlr_faturamento_brl - (vlr_sem_descontos_brl - vlr_desconto_temporario_brl)) > 0.01, false)
+      AS quebra_desconto,
+    coalesce(abs(vlr_total_esperado_brl - (vlr_faturamento_brl + vlr_juros_esperado_brl + vlr_multa_esperada_brl)) > 0.01,
+             false) AS quebra_total,
+    coalesce(vlr_total_pago_brl - vlr_juros_pago_brl - vlr_multa_paga_brl < 0, false) AS liquido_negativo,
+    coalesce(status_faturamento = 'paid' AND abs(vlr_total_pago_brl - vlr_total_esperado_brl) > 0.01, false)
+      AS pago_diferente
+  FROM billing
+), stats
+WHERE quebra_desconto OR quebra_total OR liquido_negativo OR pago_diferente
+"""
+
+def _instruments_sql() -> str:
+    from settlr.plans import trusted
+
+    return trusted.PAYMENT_INSTRUMENTS_SQL
+
+
+def _trusted_sql(name: str) -> str:
+    from settlr.plans import trusted
+
+    return getattr(trusted, f"TRUSTED_{name.upper()}_SQL")
+
+
+INSTRUMENT_PUNCTUALITY_SQL = """
+WITH payment_instrument AS ({instruments})
+SELECT tipo_instrumento,
+       CASE WHEN dt_pagamento IS NULL THEN 'nao_pago' WHEN dt_vencimento IS NULL THEN 'sem_vencimento'
+            WHEN dt_pagamento <= dt_vencimento THEN 'em_dia' ELSE 'atraso' END AS classe,
+       count(*) AS qtd, avg(CAST(dt_pagamento - dt_vencimento AS DOUBLE)) AS media_dias
+FROM payment_instrument GROUP BY ALL
+""".format(instruments=_instruments_sql())
+
+INSTRUMENT_STATE_SQL = """
+WITH payment_instrument AS ({instruments}),
+billing AS ({billing}),
+per AS (
+  SELECT id_faturamento, count(*) FILTER (WHERE lower(status_instrumento) = 'paid') AS p,
+         count(*) FILTER (WHERE lower(status_instrumento) = 'waitingpayment') AS w,
+         count(*) FILTER (WHERE lower(status_instrumento) = 'cancelled') AS c
+  FROM payment_instrument GROUP BY id_faturamento
+)
+SELECT b.status_faturamento, coalesce(p, 0) AS qtd_pagos, coalesce(w, 0) AS qtd_aguardando,
+       coalesce(c, 0) AS qtd_cancelados, count(*) AS qtd_faturamentos
+FROM billing b LEFT JOIN per USING (id_faturamento) GROUP BY ALL
+""".format(instruments=_instruments_sql(), billing=_trusted_sql("billing"))
+
+EDGE_ORPHANS_SQL = _with_trusted("finance_edge", "billing", "charge", "bank_slip", "pix") + """
+, nodes AS (
+  SELECT 'charge' AS tipo, id_grafo_cobranca AS gid FROM charge UNION
+  SELECT 'boleto', id_grafo_boleto FROM bank_slip UNION SELECT 'pix', id_grafo_pix FROM pix
+)
+SELECT e.tipo_entidade_destino, count(*) AS qtd_arestas,
+       count(*) FILTER (WHERE NOT starts_with(e.id_grafo_origem, 'billing#')) AS qtd_origem_invalida,
+       count(*) FILTER (WHERE e.id_origem NOT IN (SELECT id_faturamento FROM billing)) AS qtd_origem_ausente,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM nodes n WHERE n.tipo = e.tipo_entidade_destino
+                                          AND n.gid = e.id_grafo_destino)) AS qtd_destino_ausente
+FROM finance_edge e GROUP BY e.tipo_entidade_destino
+"""
+
+UNLINKED_ENTITIES_SQL = _with_trusted("finance_edge", "billing", "charge", "bank_slip", "pix") + """
+SELECT 'billing' AS tipo, count(*) AS qtd_entidades,
+       count(*) FILTER (WHERE id_grafo_faturamento NOT IN (SELECT id_grafo_origem FROM finance_edge)) AS qtd_sem_aresta
+FROM billing
+UNION ALL SELECT 'charge', count(*), count(*) FILTER (WHERE id_grafo_cobranca NOT IN (SELECT id_grafo_destino FROM finance_edge)) FROM charge
+UNION ALL SELECT 'boleto', count(*), count(*) FILTER (WHERE id_grafo_boleto NOT IN (SELECT id_grafo_destino FROM finance_edge)) FROM bank_slip
+UNION ALL SELECT 'pix', count(*), count(*) FILTER (WHERE id_grafo_pix NOT IN (SELECT id_grafo_destino FROM finance_edge)) FROM pix
+"""
+
+CHARGE_GMV_GAP_SQL = _with_trusted("charge", "client_month") + """
+SELECT count(*) AS qtd_cobrancas, count(*) FILTER (WHERE c.id_instalacao IS NULL) AS qtd_sem_cliente,
+       count(*) FILTER (WHERE c.id_instalacao IS NOT NULL
+                        AND abs(ch.vlr_cobranca_brl - c.vlr_gmv_real_oficial_brl) <= 0.02) AS qtd_conciliadas,
+       count(*) FILTER (WHERE c.id_instalacao IS NOT NULL
+                        AND abs(ch.vlr_cobranca_brl - c.vlr_gmv_real_oficial_brl) > 0.02) AS qtd_divergentes,
+       CAST(max(CASE WHEN c.id_instalacao IS NOT NULL THEN abs(ch.vlr_cobranca_brl - c.vlr_gmv_real_oficial_brl) END)
+            AS DECIMAL(38,9)) AS maior_diferenca
+FROM charge ch LEFT JOIN client_month c USING (id_instalacao, dt_mes_referencia)
+"""
+
+CHARGE_PAYMENT_DATE_SQL = _with_trusted("charge", "billing") + """
+SELECT classe, count(*) AS qtd,
+       CASE WHEN classe = 'dia_diferente' THEN avg(CAST(c - b AS DOUBLE)) END AS media_diferenca_dias
+FROM (
+  SELECT ch.dt_pagamento AS c, CAST(bi.ts_pagamento AS DATE) AS b,
+         CASE WHEN ch.dt_pagamento IS NULL OR bi.ts_pagamento IS NULL THEN 'nao_pago'
+              WHEN ch.dt_pagamento = CAST(bi.ts_pagamento AS DATE) THEN 'mesmo_dia' ELSE 'dia_diferente' END AS classe
+  FROM charge ch JOIN billing bi USING (id_faturamento)
+) GROUP BY classe
+"""

@@ -113,6 +113,28 @@ CASES["report_presentation"] = (lambda raw: _rep_mod.report_presentation(_report
 CASES["tier_coverage_check"] = (lambda raw: _rep_mod.tier_coverage(_rep_mod.closed_rows(_plant_performance(raw)),
                                                                    _t("rate_tier")(raw)),
                                 _rep_mod.CLOSED_TIER_COVERAGE_SQL)
+def _instruments(raw):
+    return trusted.payment_instruments(_t("bank_slip")(raw), _t("pix")(raw), _t("finance_edge")(raw))
+
+
+CASES.update({
+    "balance_reconciliation": (lambda raw: profiling.balance_reconciliation(_t("client_month")(raw)),
+                               profiling.BALANCE_BREAKS_SQL),
+    "amount_profile": (lambda raw: profiling.amount_profile(_t("billing")(raw)), profiling.BILLING_AMOUNT_BREAKS_SQL),
+    "payment_punctuality": (lambda raw: profiling.payment_punctuality(_instruments(raw)),
+                            profiling.INSTRUMENT_PUNCTUALITY_SQL),
+    "instrument_state_profile": (lambda raw: profiling.instrument_state_profile(_t("billing")(raw), _instruments(raw)),
+                                 profiling.INSTRUMENT_STATE_SQL),
+    "orphan_edges": (lambda raw: profiling.orphan_edges(_t("finance_edge")(raw), _t("billing")(raw), _t("charge")(raw),
+                                                        _t("bank_slip")(raw), _t("pix")(raw)), profiling.EDGE_ORPHANS_SQL),
+    "unlinked_nodes": (lambda raw: profiling.unlinked_nodes(_t("billing")(raw), _t("charge")(raw), _t("bank_slip")(raw),
+                                                            _t("pix")(raw), _t("finance_edge")(raw)),
+                       profiling.UNLINKED_ENTITIES_SQL),
+    "charge_gmv_reconciliation": (lambda raw: profiling.charge_gmv_reconciliation(_t("charge")(raw), _t("client_month")(raw)),
+                                  profiling.CHARGE_GMV_GAP_SQL),
+    "payment_date_agreement": (lambda raw: profiling.payment_date_agreement(_t("charge")(raw), _t("billing")(raw)),
+                               profiling.CHARGE_PAYMENT_DATE_SQL),
+})
 CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
 CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
                                 controls.ACCRUAL_CASH_MONTHS_SQL)
