@@ -1080,3 +1080,135 @@ FROM (
   FROM charge ch JOIN billing bi USING (id_faturamento)
 ) GROUP BY classe
 """
+
+
+def _ratio(num: str, den: str) -> str:
+    from settlr.plans.performance import _ratio_sql
+
+    return _ratio_sql(num, den)
+
+
+PLANT_GENERATION_SQL = _with_trusted("plant_month") + f"""
+SELECT gerador, usina, cod_distribuidora, qtd_meses, qtd_acima, qtd_abaixo, qtd_igual,
+       CAST(soma_injetado AS DECIMAL(38,9)) AS soma_injetado, CAST(soma_realizado AS DECIMAL(38,9)) AS soma_realizado,
+       CAST(soma_contratado AS DECIMAL(38,9)) AS soma_contratado,
+       CAST(soma_realizado - soma_injetado AS DECIMAL(38,9)) AS gap_realizado_injetado,
+       {_ratio("soma_injetado", "soma_contratado")} AS perc_injetado_contratado
+FROM (
+  SELECT gerador, usina, cod_distribuidora, count(*) AS qtd_meses,
+         count(*) FILTER (WHERE qtd_geracao_realizada_gerador_kwh > qtd_creditos_injetados_kwh) AS qtd_acima,
+         count(*) FILTER (WHERE qtd_geracao_realizada_gerador_kwh < qtd_creditos_injetados_kwh) AS qtd_abaixo,
+         count(*) FILTER (WHERE qtd_geracao_realizada_gerador_kwh = qtd_creditos_injetados_kwh) AS qtd_igual,
+         sum(coalesce(qtd_creditos_injetados_kwh, 0)) AS soma_injetado,
+         sum(coalesce(qtd_geracao_realizada_gerador_kwh, 0)) AS soma_realizado,
+         sum(coalesce(qtd_geracao_prevista_contrato_kwh, 0)) AS soma_contratado
+  FROM plant_month GROUP BY ALL
+)
+"""
+
+PLANT_FEE_RATIOS_SQL = _with_trusted("plant_month") + f"""
+SELECT gerador, usina, cod_distribuidora, count(*) AS qtd_meses, min(r1) AS tusd_por_kwh_min, max(r1) AS tusd_por_kwh_max,
+       min(r2) AS parcela_descontada_min, max(r2) AS parcela_descontada_max,
+       count(*) FILTER (WHERE abs(vlr_tusd_descontada_gerador_brl - vlr_tusd_brl) <= 0.01) AS qtd_descontada_igual
+FROM (
+  SELECT *, {_ratio("vlr_tusd_brl", "qtd_creditos_injetados_kwh")} AS r1,
+            {_ratio("vlr_tusd_descontada_gerador_brl", "vlr_tusd_brl")} AS r2
+  FROM plant_month
+) GROUP BY ALL
+"""
+
+PLANT_FEE_MONTHS_SQL = _with_trusted("plant_month") + """
+SELECT gerador, dt_mes_referencia, dt_mes_desconto_tusd_gerador,
+       CASE WHEN dt_mes_desconto_tusd_gerador IS NULL THEN 'sem_mes'
+            WHEN dt_mes_desconto_tusd_gerador = dt_mes_referencia THEN 'mesmo_mes' ELSE 'deslocado' END AS relacao,
+       count(*) AS qtd, CAST(sum(coalesce(vlr_tusd_descontada_gerador_brl, 0)) AS DECIMAL(38,9)) AS vlr_tusd_descontada
+FROM plant_month GROUP BY ALL
+"""
+
+PLANT_ALLOCATION_SQL = _with_trusted("plant_month", "client_month") + f"""
+, c AS (
+  SELECT gerador, usina, cod_distribuidora, dt_mes_referencia, count(*) AS n,
+         sum(qtd_creditos_recebidos_mes_kwh) AS rec, sum(qtd_creditos_faturados_kwh) AS fat
+  FROM client_month GROUP BY ALL
+)
+SELECT gerador, usina, cod_distribuidora, dt_mes_referencia, coalesce(n, 0) AS qtd_instalacoes,
+       CAST(coalesce(rec, 0) AS DECIMAL(38,9)) AS recebidos_kwh, CAST(coalesce(fat, 0) AS DECIMAL(38,9)) AS faturados_kwh,
+       {_ratio("coalesce(rec, 0)", "qtd_creditos_injetados_kwh")} AS perc_recebidos_injetados,
+       {_ratio("coalesce(fat, 0)", "coalesce(rec, 0)")} AS perc_faturados_recebidos
+FROM plant_month LEFT JOIN c USING (gerador, usina, cod_distribuidora, dt_mes_referencia)
+"""
+
+PLANT_CHILD_HISTOGRAM_SQL = _with_trusted("plant_month", "client_month") + """
+SELECT CAST(coalesce(n, 0) AS BIGINT) AS qtd_filhos, count(*) AS qtd_pais
+FROM plant_month p LEFT JOIN (
+  SELECT gerador, usina, cod_distribuidora, dt_mes_referencia, count(*) AS n FROM client_month GROUP BY ALL
+) c USING (gerador, usina, cod_distribuidora, dt_mes_referencia)
+GROUP BY 1
+"""
+
+CLIENT_CHARGE_FANOUT_SQL = _with_trusted("client_month", "charge") + """
+SELECT count(*) AS linhas_antes, CAST(sum(greatest(coalesce(n, 0), 1)) AS BIGINT) AS linhas_depois,
+       CAST(sum(greatest(coalesce(n, 0), 1)) AS BIGINT) - count(*) AS linhas_adicionadas,
+       count(*) FILTER (WHERE n > 1) AS chaves_multiplas
+FROM client_month LEFT JOIN (
+  SELECT id_instalacao, dt_mes_referencia, count(*) AS n FROM charge GROUP BY ALL
+) USING (id_instalacao, dt_mes_referencia)
+"""
+
+SCHEDULE_COVERAGE_SQL = _with_trusted("plant_month", "rate_tier") + """
+SELECT qtd_tabelas, count(*) AS qtd_meses_usina FROM (
+  SELECT p.gerador, p.usina, p.cod_distribuidora, p.dt_mes_referencia, count(DISTINCT t.id_take_rate) AS qtd_tabelas
+  FROM plant_month p LEFT JOIN rate_tier t ON t.gerador = p.gerador AND t.cod_distribuidora = p.cod_distribuidora
+   AND p.dt_mes_referencia BETWEEN t.dt_inicio_vigencia AND t.dt_fim_vigencia
+  GROUP BY ALL
+) GROUP BY qtd_tabelas
+"""
+
+TIER_STEPS_SQL = _with_trusted("rate_tier") + """
+SELECT id_take_rate, count(*) AS qtd_faixas, min(perc_desempenho_min) AS desempenho_min,
+       max(perc_desempenho_max) AS desempenho_max,
+       count(*) FILTER (WHERE perc_desempenho_min >= perc_desempenho_max) AS qtd_invertidas,
+       count(*) FILTER (WHERE perc_desempenho_min > prev_max) AS qtd_lacunas,
+       count(*) FILTER (WHERE perc_desempenho_min < prev_max) AS qtd_sobreposicoes,
+       count(*) FILTER (WHERE dt_fim_vigencia < dt_inicio_vigencia) AS qtd_datas_invalidas
+FROM (SELECT *, lag(perc_desempenho_max) OVER (PARTITION BY id_take_rate ORDER BY perc_desempenho_min) AS prev_max
+      FROM rate_tier)
+GROUP BY id_take_rate
+"""
+
+FALLING_RATES_SQL = _with_trusted("rate_tier") + """
+SELECT id_take_rate, perc_desempenho_min, taxa_anterior, perc_take_rate AS taxa_atual
+FROM (SELECT *, lag(perc_take_rate) OVER (PARTITION BY id_take_rate ORDER BY perc_desempenho_min) AS taxa_anterior
+      FROM rate_tier)
+WHERE perc_take_rate < taxa_anterior
+"""
+
+OVERLAPPING_SCHEDULES_SQL = _with_trusted("rate_tier") + """
+, s AS (SELECT id_take_rate, min(gerador) AS gerador, min(cod_distribuidora) AS cod_distribuidora,
+               min(dt_inicio_vigencia) AS inicio, max(dt_fim_vigencia) AS fim FROM rate_tier GROUP BY id_take_rate)
+SELECT a.gerador, a.cod_distribuidora, a.id_take_rate AS id_a, a.inicio AS inicio_a, a.fim AS fim_a,
+       b.id_take_rate AS id_b, b.inicio AS inicio_b, b.fim AS fim_b
+FROM s a JOIN s b ON a.gerador = b.gerador AND a.cod_distribuidora = b.cod_distribuidora
+ AND a.id_take_rate < b.id_take_rate AND a.inicio <= b.fim AND b.inicio <= a.fim
+"""
+
+CHARGE_DEPENDENCIES_SQL = _with_trusted("charge") + "\n UNION ALL\n".join(
+    f"""SELECT '{name}' AS regra, count(*) AS qtd_ids, count(*) FILTER (WHERE k > 1) AS qtd_ids_multiplos,
+       CAST(coalesce(max(k), 0) AS BIGINT) AS max_dependentes
+FROM (SELECT {det}, count(DISTINCT {dep}) AS k FROM charge WHERE {det} IS NOT NULL GROUP BY {det})"""
+    for name, det, dep in CHARGE_DEPENDENCIES)
+
+FANOUT_PREDICTION_SQL = _with_trusted("finance_edge") + """
+, d AS (
+  SELECT id_origem, count(*) FILTER (WHERE tipo_entidade_destino = 'charge') AS c,
+         count(*) FILTER (WHERE tipo_entidade_destino = 'boleto') AS s,
+         count(*) FILTER (WHERE tipo_entidade_destino = 'pix') AS p
+  FROM finance_edge WHERE tipo_entidade_origem = 'billing' GROUP BY id_origem
+)
+SELECT CAST(coalesce(sum(c), 0) AS BIGINT) AS qtd_pares,
+       CAST(coalesce(sum(c * greatest(s, 1)), 0) AS BIGINT) AS linhas_ramo_boleto,
+       CAST(coalesce(sum(c * greatest(p, 1)), 0) AS BIGINT) AS linhas_ramo_pix,
+       CAST(coalesce(sum(c * greatest(s, 1)) + sum(c * greatest(p, 1)), 0) AS BIGINT) AS linhas_total,
+       CAST(coalesce(sum(c * greatest(s, 1)) + sum(c * greatest(p, 1)) - 2 * sum(c), 0) AS BIGINT) AS linhas_extras
+FROM d
+"""

@@ -135,6 +135,25 @@ CASES.update({
     "payment_date_agreement": (lambda raw: profiling.payment_date_agreement(_t("charge")(raw), _t("billing")(raw)),
                                profiling.CHARGE_PAYMENT_DATE_SQL),
 })
+CASES.update({
+    "generation_comparison": (lambda raw: profiling.generation_comparison(_t("plant_month")(raw)),
+                              profiling.PLANT_GENERATION_SQL),
+    "fee_ratio_profile": (lambda raw: profiling.fee_ratio_profile(_t("plant_month")(raw)), profiling.PLANT_FEE_RATIOS_SQL),
+    "fee_month_profile": (lambda raw: profiling.fee_month_profile(_t("plant_month")(raw)), profiling.PLANT_FEE_MONTHS_SQL),
+    "allocation_profile": (lambda raw: profiling.allocation_profile(_t("plant_month")(raw), _t("client_month")(raw)),
+                           profiling.PLANT_ALLOCATION_SQL),
+    "child_count_histogram": (lambda raw: profiling.child_count_histogram(_t("plant_month")(raw), _t("client_month")(raw)),
+                              profiling.PLANT_CHILD_HISTOGRAM_SQL),
+    "join_fanout": (lambda raw: profiling.join_fanout(_t("client_month")(raw), _t("charge")(raw)),
+                    profiling.CLIENT_CHARGE_FANOUT_SQL),
+    "validity_coverage": (lambda raw: profiling.validity_coverage(_t("plant_month")(raw), _t("rate_tier")(raw)),
+                          profiling.SCHEDULE_COVERAGE_SQL),
+    "tier_integrity": (lambda raw: profiling.tier_integrity(_t("rate_tier")(raw)), profiling.TIER_STEPS_SQL),
+    "tier_monotonicity": (lambda raw: profiling.tier_monotonicity(_t("rate_tier")(raw)), profiling.FALLING_RATES_SQL),
+    "validity_overlaps": (lambda raw: profiling.validity_overlaps(_t("rate_tier")(raw)), profiling.OVERLAPPING_SCHEDULES_SQL),
+    "dependency_check": (lambda raw: profiling.dependency_check(_t("charge")(raw)), profiling.CHARGE_DEPENDENCIES_SQL),
+    "fanout_estimate": (lambda raw: profiling.fanout_estimate(_t("finance_edge")(raw)), profiling.FANOUT_PREDICTION_SQL),
+})
 CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
 CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
                                 controls.ACCRUAL_CASH_MONTHS_SQL)
