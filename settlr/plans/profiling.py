@@ -1212,3 +1212,58 @@ SELECT CAST(coalesce(sum(c), 0) AS BIGINT) AS qtd_pares,
        CAST(coalesce(sum(c * greatest(s, 1)) + sum(c * greatest(p, 1)) - 2 * sum(c), 0) AS BIGINT) AS linhas_extras
 FROM d
 """
+
+EXCEPTION_KEYWORDS_SQL = _with_trusted("client_month") + " UNION ALL\n".join(
+    [f"SELECT '{f}' AS familia, count(*) FILTER (WHERE contains(lower(txt_excecoes), '{f}')) AS qtd FROM client_month\n"
+     for f in KEYWORD_FAMILIES]
+    + ["SELECT 'textos_distintos', count(DISTINCT txt_excecoes) FROM client_month\n",
+       "SELECT 'placeholder', count(*) FILTER (WHERE regexp_replace(excecoes, '^\\s+|\\s+$', '', 'g') = '-') "
+       "FROM energy_clients\n"])
+
+BALANCE_CONTINUITY_SQL = _with_trusted("client_month") + """
+SELECT id_instalacao, dt_mes_referencia, saldo_bop_kwh, saldo_eop_anterior,
+       CAST(saldo_bop_kwh - saldo_eop_anterior AS DECIMAL(38,9)) AS diferenca
+FROM (SELECT *, lag(dt_mes_referencia) OVER w AS prev_month, lag(saldo_eop_kwh) OVER w AS saldo_eop_anterior
+      FROM client_month WINDOW w AS (PARTITION BY id_instalacao ORDER BY dt_mes_referencia))
+WHERE prev_month = CAST(dt_mes_referencia - INTERVAL 1 MONTH AS DATE)
+  AND saldo_bop_kwh IS NOT NULL AND saldo_eop_anterior IS NOT NULL
+  AND abs(saldo_bop_kwh - saldo_eop_anterior) > 0.000001
+"""
+
+JOIN_PARTNERS_SQL = _with_trusted("client_month", "plant_month", "charge", "rate_tier") + """
+SELECT 'clientes_usinas' AS relacao, count(*) AS qtd_linhas, count(*) FILTER (WHERE hit) AS qtd_com_par,
+       count(*) FILTER (WHERE NOT hit) AS qtd_sem_par,
+       count(DISTINCT CASE WHEN NOT hit THEN (gerador, usina, cod_distribuidora, dt_mes_referencia) END)
+         AS qtd_chaves_sem_par
+FROM (SELECT c.*, EXISTS (SELECT 1 FROM plant_month p WHERE p.gerador = c.gerador AND p.usina = c.usina
+        AND p.cod_distribuidora = c.cod_distribuidora AND p.dt_mes_referencia = c.dt_mes_referencia) AS hit
+      FROM client_month c)
+UNION ALL
+SELECT 'clientes_cobrancas', count(*), count(*) FILTER (WHERE hit), count(*) FILTER (WHERE NOT hit),
+       count(DISTINCT CASE WHEN NOT hit THEN (id_instalacao, dt_mes_referencia) END)
+FROM (SELECT c.*, EXISTS (SELECT 1 FROM charge ch WHERE ch.id_instalacao = c.id_instalacao
+        AND ch.dt_mes_referencia = c.dt_mes_referencia) AS hit FROM client_month c)
+UNION ALL
+SELECT 'faixas_usinas', count(*), count(*) FILTER (WHERE hit), count(*) FILTER (WHERE NOT hit),
+       count(DISTINCT CASE WHEN NOT hit THEN (gerador, cod_distribuidora) END)
+FROM (SELECT t.*, EXISTS (SELECT 1 FROM plant_month p WHERE p.gerador = t.gerador
+        AND p.cod_distribuidora = t.cod_distribuidora) AS hit FROM rate_tier t)
+"""
+
+EDGE_CHILD_AGREEMENT_SQL = _with_trusted("finance_edge", "charge", "bank_slip", "pix", "billing") + """
+, children AS (
+  SELECT 'charge' AS t, id_grafo_cobranca AS gid, id_faturamento, id_local FROM charge
+  UNION ALL SELECT 'pix', id_grafo_pix, id_faturamento, id_local FROM pix
+  UNION ALL SELECT 'boleto', id_grafo_boleto, NULL, id_local FROM bank_slip
+)
+SELECT e.tipo_entidade_destino, count(*) AS qtd_arestas,
+       count(*) FILTER (WHERE c.id_faturamento = e.id_origem) AS faturamento_igual,
+       count(*) FILTER (WHERE c.id_faturamento <> e.id_origem) AS faturamento_diferente,
+       count(*) FILTER (WHERE c.id_local = b.id_local) AS local_igual,
+       count(*) FILTER (WHERE c.id_local <> b.id_local) AS local_diferente
+FROM finance_edge e
+JOIN children c ON c.t = e.tipo_entidade_destino AND c.gid = e.id_grafo_destino
+LEFT JOIN billing b ON b.id_faturamento = e.id_origem
+WHERE e.tipo_entidade_origem = 'billing'
+GROUP BY e.tipo_entidade_destino
+"""

@@ -95,3 +95,9 @@ def ndjson_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """Write ``df`` as JSON lines under ``path`` and read it back with its own schema."""
     write_json_lines(df, path)
     return read_json_lines(spark, path, df.schema)
+
+
+# Reference SQL (DuckDB dialect) for the round trip of the raw billing table:
+# the rows read back are the rows written, so the answer is the table itself
+# (with its load time as a UTC wall-clock timestamp).
+BILLINGS_ROUNDTRIP_SQL = "SELECT * REPLACE (timezone('UTC', _ingested_at) AS _ingested_at) FROM finance_billings"

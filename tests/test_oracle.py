@@ -10,6 +10,7 @@ import pytest
 
 from settlr.plans import billing as billing_module
 from settlr.plans import controls, profiling, trusted
+from settlr.plans import cutoff as cutoff_module
 from settlr.plans import performance as performance_module
 from settlr.plans import report as report_module
 from settlr.sources.raw import RAW_TABLES, read_raw
@@ -154,6 +155,31 @@ CASES.update({
     "dependency_check": (lambda raw: profiling.dependency_check(_t("charge")(raw)), profiling.CHARGE_DEPENDENCIES_SQL),
     "fanout_estimate": (lambda raw: profiling.fanout_estimate(_t("finance_edge")(raw)), profiling.FANOUT_PREDICTION_SQL),
 })
+
+CASES.update({
+    "keyword_families": (lambda raw: profiling.keyword_families(_t("client_month")(raw), raw["energy_clients"]),
+                         profiling.EXCEPTION_KEYWORDS_SQL),
+    "balance_continuity": (lambda raw: profiling.balance_continuity(_t("client_month")(raw)),
+                           profiling.BALANCE_CONTINUITY_SQL),
+    "join_coverage": (lambda raw: profiling.join_coverage(_t("client_month")(raw), _t("plant_month")(raw),
+                                                          _t("charge")(raw), _t("rate_tier")(raw)),
+                      profiling.JOIN_PARTNERS_SQL),
+    "edge_fk_consistency": (lambda raw: profiling.edge_fk_consistency(_t("finance_edge")(raw), _t("charge")(raw),
+                                                                      _t("bank_slip")(raw), _t("pix")(raw),
+                                                                      _t("billing")(raw)),
+                            profiling.EDGE_CHILD_AGREEMENT_SQL),
+    "fanout_multiplicity": (lambda raw: cutoff_module.fanout_multiplicity(_t("finance_edge")(raw)),
+                            cutoff_module.REISSUE_FANOUT_SQL),
+    "fanout_impact": (lambda raw: cutoff_module.fanout_impact(_t("charge")(raw), _t("billing")(raw),
+                                                              _t("finance_edge")(raw), _t("client_month")(raw)),
+                      cutoff_module.FANOUT_GMV_IMPACT_SQL),
+    "reporting_calendar": (lambda raw: cutoff_module.reporting_calendar(_t("charge")(raw)),
+                           cutoff_module.CUTOFF_CALENDAR_SQL),
+    "tier_month_expand": (lambda raw: cutoff_module.tier_month_expand(_t("rate_tier")(raw), _t("plant_month")(raw)),
+                          cutoff_module.TIERS_BY_MONTH_SQL),
+    "event_date_bounds": (lambda raw: cutoff_module.event_date_bounds(_t("charge")(raw), _t("billing")(raw)),
+                          cutoff_module.CHARGE_DATE_BOUNDS_SQL),
+})
 CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
 CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
                                 controls.ACCRUAL_CASH_MONTHS_SQL)
