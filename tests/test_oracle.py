@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -16,6 +17,9 @@ from settlr.plans import report as report_module
 from settlr.sources.raw import RAW_TABLES, read_raw
 
 
+AS_OF = dt.date(2025, 11, 30)
+
+
 def _norm(rows):
     out = []
     for r in rows:
@@ -180,6 +184,20 @@ CASES.update({
     "event_date_bounds": (lambda raw: cutoff_module.event_date_bounds(_t("charge")(raw), _t("billing")(raw)),
                           cutoff_module.CHARGE_DATE_BOUNDS_SQL),
 })
+CASES.update({
+    "best_instrument": (lambda raw: cutoff_module.best_instrument(_t("finance_edge")(raw), _t("bank_slip")(raw),
+                                                                  _t("pix")(raw)), cutoff_module.BEST_INSTRUMENT_SQL),
+    "instrument_events": (lambda raw: cutoff_module.instrument_events(_t("charge")(raw), _t("billing")(raw),
+                                                                      _t("finance_edge")(raw), _t("bank_slip")(raw),
+                                                                      _t("pix")(raw)), cutoff_module.INSTRUMENT_ATTEMPTS_SQL),
+    "tier_pick_latest": (lambda raw: cutoff_module.tier_pick_latest(_plant_performance(raw), _t("rate_tier")(raw)),
+                         report_module.LATEST_TIER_SQL),
+    "check_maturity": (lambda raw: controls.check_maturity(_report(raw), AS_OF),
+                       controls.IMMATURE_REPORT_ROWS_SQL),
+    "check_payout_formulas": (lambda raw: controls.check_payout_formulas(_report(raw)), controls.PAYOUT_FORMULA_BREAKS_SQL),
+    "check_ledger_vs_detail": (lambda raw: controls.check_ledger_vs_detail(_client_billing(raw), _ledger(raw)),
+                               controls.LEDGER_DETAIL_GAPS_SQL),
+})
 CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
 CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
                                 controls.ACCRUAL_CASH_MONTHS_SQL)
