@@ -1267,3 +1267,59 @@ LEFT JOIN billing b ON b.id_faturamento = e.id_origem
 WHERE e.tipo_entidade_origem = 'billing'
 GROUP BY e.tipo_entidade_destino
 """
+
+
+def _sql_trim(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _sql_valid(c: str, kind: str) -> str:
+    t = _sql_trim(c)
+    if kind == "date":
+        return f"(regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND TRY_CAST({t} AS DATE) IS NOT NULL)"
+    pattern = "\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d+)?( UTC)?"
+    return (f"(regexp_full_match({t}, '{pattern}') "
+            f"AND TRY_CAST(regexp_replace({t}, ' UTC$', '') AS TIMESTAMP) IS NOT NULL)")
+
+
+def _sql_as_timestamp(c: str, kind: str) -> str:
+    t = _sql_trim(c)
+    if kind == "date":
+        return f"CASE WHEN {_sql_valid(c, kind)} THEN CAST(TRY_CAST({t} AS DATE) AS TIMESTAMP) END"
+    return f"CASE WHEN {_sql_valid(c, kind)} THEN TRY_CAST(regexp_replace({t}, ' UTC$', '') AS TIMESTAMP) END"
+
+
+BILLING_DATE_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS qtd_nulos,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND {_sql_trim(c)} = '') AS qtd_vazios,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND {_sql_trim(c)} <> '' AND NOT {_sql_valid(c, kind)}) AS qtd_invalidos,
+       count(*) FILTER (WHERE {_sql_valid(c, kind)}) AS qtd_validos
+FROM finance_billings"""
+    for c, kind in BILLING_DATE_COLUMNS.items())
+
+BILLING_DATE_RANGES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, min({_sql_as_timestamp(c, kind)}) AS primeiro, max({_sql_as_timestamp(c, kind)}) AS ultimo,
+       count({_sql_as_timestamp(c, kind)}) AS qtd_validos, count(DISTINCT _ingested_at) AS qtd_cargas,
+       count(*) FILTER (WHERE {_sql_as_timestamp('ingestion_time', 'timestamp')} < {_sql_as_timestamp('create_at', 'timestamp')})
+         AS qtd_ingestao_antes_criacao
+FROM finance_billings"""
+    for c, kind in BILLING_DATE_COLUMNS.items())
+
+ATTRIBUTE_AGREEMENT_SQL = _with_trusted("charge", "billing") + f"""
+, payment_instrument AS ({_instruments_sql()}),
+cb AS (SELECT c.vlr_cobranca_brl AS a1, b.vlr_faturamento_brl AS b1, c.status_cobranca AS a2, b.status_faturamento AS b2,
+              c.id_local AS a3, b.id_local AS b3 FROM charge c JOIN billing b USING (id_faturamento)),
+ib AS (SELECT i.vlr_total_pago_brl AS a1, b.vlr_total_pago_brl AS b1,
+              CASE WHEN i.vlr_total_pago_brl IS NOT NULL THEN i.vlr_total_pago_brl - coalesce(i.vlr_juros_pago_brl, 0)
+                   - coalesce(i.vlr_multa_paga_brl, 0) END AS a2,
+              CASE WHEN b.vlr_total_pago_brl IS NOT NULL THEN b.vlr_total_pago_brl - coalesce(b.vlr_juros_pago_brl, 0)
+                   - coalesce(b.vlr_multa_paga_brl, 0) END AS b2,
+              i.vlr_instrumento_brl AS a3, b.vlr_faturamento_brl AS b3
+       FROM payment_instrument i JOIN billing b USING (id_faturamento) WHERE lower(i.status_instrumento) = 'paid')
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS comparacao, count(*) AS qtd_pares, count(*) FILTER (WHERE a{k} = b{k}) AS qtd_iguais,
+       count(*) FILTER (WHERE a{k} <> b{k}) AS qtd_diferentes, count(*) FILTER (WHERE a{k} IS NULL OR b{k} IS NULL) AS qtd_nulos
+FROM {src}"""
+    for name, src, k in [("cobranca_valor", "cb", 1), ("cobranca_status", "cb", 2), ("cobranca_local", "cb", 3),
+                         ("instrumento_total", "ib", 1), ("instrumento_liquido", "ib", 2),
+                         ("instrumento_nominal", "ib", 3)])

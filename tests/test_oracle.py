@@ -198,6 +198,17 @@ CASES.update({
     "check_ledger_vs_detail": (lambda raw: controls.check_ledger_vs_detail(_client_billing(raw), _ledger(raw)),
                                controls.LEDGER_DETAIL_GAPS_SQL),
 })
+CASES.update({
+    "completeness_profile": (lambda raw: profiling.completeness_profile(raw["finance_billings"]),
+                             profiling.BILLING_DATE_COMPLETENESS_SQL),
+    "time_range_profile": (lambda raw: profiling.time_range_profile(raw["finance_billings"]),
+                           profiling.BILLING_DATE_RANGES_SQL),
+    "attribute_agreement": (lambda raw: profiling.attribute_agreement(_t("charge")(raw), _t("billing")(raw),
+                                                                      _instruments(raw)),
+                            profiling.ATTRIBUTE_AGREEMENT_SQL),
+    "check_deduction_month": (lambda raw: controls.check_deduction_month(_report(raw), _t("plant_month")(raw)),
+                              controls.DEDUCTION_MONTH_GAPS_SQL),
+})
 CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
 CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
                                 controls.ACCRUAL_CASH_MONTHS_SQL)
