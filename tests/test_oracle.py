@@ -245,3 +245,12 @@ def test_sketch_counts_are_close_to_exact(spark, sf_dir):
             assert got[item] == n
         else:
             assert abs(got[item] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("name", ["report_load_diff", "report_symmetric_diff"])
+def test_load_comparisons_match_reference_sql(spark, sf_dir, duck, name):
+    from settlr import jobs
+
+    got = [tuple(r) for r in getattr(jobs, name)(spark, sf_dir).collect()]
+    sql = {"report_load_diff": controls.REPORT_LOAD_DIFF_SQL, "report_symmetric_diff": controls.REPORT_SYMMETRIC_DIFF_SQL}
+    assert _norm(got) == _norm(duck.execute(sql[name]).fetchall())
