@@ -1323,3 +1323,23 @@ FROM {src}"""
     for name, src, k in [("cobranca_valor", "cb", 1), ("cobranca_status", "cb", 2), ("cobranca_local", "cb", 3),
                          ("instrumento_total", "ib", 1), ("instrumento_liquido", "ib", 2),
                          ("instrumento_nominal", "ib", 3)])
+
+
+def _inventory_sql() -> str:
+    from settlr.sources.raw import RAW_TABLES
+
+    names = ", ".join(f"'{t}'" for t in RAW_TABLES)
+    counts = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES)
+    return f"""
+WITH counts AS ({counts})
+SELECT c.table_name, CAST(c.ordinal_position AS BIGINT) AS position, c.column_name,
+       CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'BLOB' THEN 'binary' WHEN 'DATE' THEN 'date' ELSE lower(c.data_type) END AS data_type,
+       true AS nullable, n.row_count
+FROM information_schema.columns c JOIN counts n ON n.table_name = c.table_name
+WHERE c.table_name IN ({names})
+"""
+
+
+RAW_TABLE_INVENTORY_SQL = _inventory_sql()

@@ -209,6 +209,7 @@ CASES.update({
     "check_deduction_month": (lambda raw: controls.check_deduction_month(_report(raw), _t("plant_month")(raw)),
                               controls.DEDUCTION_MONTH_GAPS_SQL),
 })
+CASES["table_inventory"] = (lambda raw: profiling.table_inventory(raw), profiling.RAW_TABLE_INVENTORY_SQL)
 CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
 CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
                                 controls.ACCRUAL_CASH_MONTHS_SQL)
