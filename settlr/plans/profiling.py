@@ -764,7 +764,12 @@ def unlinked_nodes(billings: DataFrame, charges: DataFrame, slips: DataFrame, pi
 
 
 def edge_fk_consistency(edges: DataFrame, charges: DataFrame, slips: DataFrame, pix: DataFrame, billings: DataFrame) -> DataFrame:
-    """Edge billing against the billing id and place recorded on the child itself."""
+    """Edge billing against the billing id and place recorded on the child itself.
+
+    Edge-child matches are collapsed per (type, billing id, child place) before
+    they meet the billings, so a billing with a long stream of instruments joins
+    as a handful of rows.
+    """
     e = edges.filter(F.col("tipo_entidade_origem") == "billing").select(
         "tipo_entidade_destino", "id_grafo_destino", "id_origem")
     children = (charges.select(F.lit("charge").alias("t"), F.col("id_grafo_cobranca").alias("gid"), "id_faturamento", "id_local")
@@ -772,14 +777,17 @@ def edge_fk_consistency(edges: DataFrame, charges: DataFrame, slips: DataFrame,
                 .unionByName(slips.select(F.lit("boleto").alias("t"), F.col("id_grafo_boleto").alias("gid"),
                                           F.lit(None).cast("string").alias("id_faturamento"), "id_local")))
     j = e.join(children, (e["tipo_entidade_destino"] == children["t"]) & (e["id_grafo_destino"] == children["gid"]), "inner")
-    b = billings.select(F.col("id_faturamento").alias("b_id"), F.col("id_local").alias("b_local"))
-    j = j.join(b, j["id_origem"] == b["b_id"], "left")
     same_bill = F.col("id_faturamento") == F.col("id_origem")
+    collapsed = j.groupBy("tipo_entidade_destino", "id_origem", "id_local").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(same_bill).alias("fi"), F.count_if(~same_bill).alias("fd"))
+    b = billings.select(F.col("id_faturamento").alias("b_id"), F.col("id_local").alias("b_local"))
+    k = collapsed.join(b, collapsed["id_origem"] == b["b_id"], "left")
     same_place = F.col("id_local") == F.col("b_local")
-    return j.groupBy("tipo_entidade_destino").agg(
-        F.count(F.lit(1)).alias("qtd_arestas"),
-        F.count_if(same_bill).alias("faturamento_igual"), F.count_if(~same_bill).alias("faturamento_diferente"),
-        F.count_if(same_place).alias("local_igual"), F.count_if(~same_place).alias("local_diferente"))
+    return k.groupBy("tipo_entidade_destino").agg(
+        F.sum("n").cast("bigint").alias("qtd_arestas"),
+        F.sum("fi").cast("bigint").alias("faturamento_igual"), F.sum("fd").cast("bigint").alias("faturamento_diferente"),
+        F.sum(F.when(same_place, F.col("n")).otherwise(0)).cast("bigint").alias("local_igual"),
+        F.sum(F.when(~same_place, F.col("n")).otherwise(0)).cast("bigint").alias("local_diferente"))
 
 
 def fanout_estimate(edges: DataFrame) -> DataFrame:
