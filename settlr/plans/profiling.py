@@ -304,23 +304,30 @@ def balance_reconciliation(clients: DataFrame, tol: float = 0.02) -> DataFrame:
     )
 
 
-def _r9(x: Column) -> Column:
-    return F.round(x, 9).cast(MONEY)
+RATE_EXACT = DecimalType(12, 9)
 
 
 def pricing_reconciliation(clients: DataFrame, tol_unit: float = 0.000001, tol_money: float = 0.02) -> DataFrame:
-    """Recomputed unit discount, both GMVs and the platform margin; exceptions only."""
-    r = lambda n: F.col(n).cast(RATIO)
-    m = lambda n: money(F.col(n))
+    """Recomputed unit discount, both GMVs and the platform margin; exceptions only.
+
+    Per-kWh rates are narrowed to ``decimal(12,9)`` so their products stay exact
+    (scale 18); each recomputed amount is rounded once, to 9 places.
+    """
+    def r(n):
+        return F.col(n).cast(RATE_EXACT)
+
+    def m(n):
+        return money(F.col(n))
+
     tariff, pis, icms = r("vlr_tarifa_saida_brl_por_kwh"), r("vlr_pis_cofins_nao_compensado_plataforma_brl_por_kwh"), r(
         "vlr_icms_nao_compensado_plataforma_brl_por_kwh")
     billed = m("qtd_creditos_faturados_kwh")
-    d_desc = money(m("vlr_desconto_gerador_brl_por_kwh") - _r9(tariff * r("perc_desconto_gerador")))
-    unit_real = _r9(_r9(tariff * (F.lit(1) - r("perc_desconto_cliente")).cast(RATIO)) - pis - icms)
-    unit_gen = _r9(tariff - r("vlr_desconto_gerador_brl_por_kwh") - pis - icms)
+    d_desc = money(m("vlr_desconto_gerador_brl_por_kwh") - F.round(tariff * r("perc_desconto_gerador"), 9))
+    unit_real = tariff * (F.lit(1) - r("perc_desconto_cliente")) - pis - icms
+    unit_gen = tariff - r("vlr_desconto_gerador_brl_por_kwh") - pis - icms
     has_billed = F.coalesce(billed > 0, F.lit(False))
-    d_real = F.when(has_billed, money(m("vlr_gmv_real_oficial_brl") - _r9(billed * unit_real.cast(RATIO))))
-    d_gen = F.when(has_billed, money(m("vlr_gmv_gerador_brl") - money(_r9(billed * unit_gen.cast(RATIO))
+    d_real = F.when(has_billed, money(m("vlr_gmv_real_oficial_brl") - F.round(billed * unit_real, 9).cast(MONEY)))
+    d_gen = F.when(has_billed, money(m("vlr_gmv_gerador_brl") - money(F.round(billed * unit_gen, 9).cast(MONEY)
                                                                     + m("vlr_ajuste_custo_disponibilidade_gerador_brl"))))
     d_take = F.when(has_billed, money(m("vlr_take_rate_plataforma_brl") - money(m("vlr_gmv_real_oficial_brl")
                                                                               - m("vlr_gmv_gerador_brl"))))
@@ -1351,3 +1358,26 @@ WHERE c.table_name IN ({names})
 
 
 RAW_TABLE_INVENTORY_SQL = _inventory_sql()
+
+
+PRICING_BREAKS_SQL = _with_trusted("client_month") + """
+SELECT id_instalacao, dt_mes_referencia, diff_desconto, diff_gmv_real, diff_gmv_gerador, diff_take_rate
+FROM (
+  SELECT id_instalacao, dt_mes_referencia,
+    CAST(vlr_desconto_gerador_brl_por_kwh - vlr_tarifa_saida_brl_por_kwh * perc_desconto_gerador AS DECIMAL(38,9))
+      AS diff_desconto,
+    CASE WHEN qtd_creditos_faturados_kwh > 0 THEN vlr_gmv_real_oficial_brl - CAST(qtd_creditos_faturados_kwh
+      * (vlr_tarifa_saida_brl_por_kwh * (1 - perc_desconto_cliente)
+         - vlr_pis_cofins_nao_compensado_plataforma_brl_por_kwh - vlr_icms_nao_compensado_plataforma_brl_por_kwh)
+      AS DECIMAL(38,9)) END AS diff_gmv_real,
+    CASE WHEN qtd_creditos_faturados_kwh > 0 THEN vlr_gmv_gerador_brl - (CAST(qtd_creditos_faturados_kwh
+      * (vlr_tarifa_saida_brl_por_kwh - vlr_desconto_gerador_brl_por_kwh
+         - vlr_pis_cofins_nao_compensado_plataforma_brl_por_kwh - vlr_icms_nao_compensado_plataforma_brl_por_kwh)
+      AS DECIMAL(38,9)) + vlr_ajuste_custo_disponibilidade_gerador_brl) END AS diff_gmv_gerador,
+    CASE WHEN qtd_creditos_faturados_kwh > 0
+         THEN vlr_take_rate_plataforma_brl - (vlr_gmv_real_oficial_brl - vlr_gmv_gerador_brl) END AS diff_take_rate
+  FROM client_month
+)
+WHERE coalesce(abs(diff_desconto) > 0.000001, false) OR coalesce(abs(diff_gmv_real) > 0.02, false)
+   OR coalesce(abs(diff_gmv_gerador) > 0.02, false) OR coalesce(abs(diff_take_rate) > 0.02, false)
+"""

@@ -210,6 +210,8 @@ CASES.update({
                               controls.DEDUCTION_MONTH_GAPS_SQL),
 })
 CASES["table_inventory"] = (lambda raw: profiling.table_inventory(raw), profiling.RAW_TABLE_INVENTORY_SQL)
+CASES["pricing_reconciliation"] = (lambda raw: profiling.pricing_reconciliation(_t("client_month")(raw)),
+                                   profiling.PRICING_BREAKS_SQL)
 CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
 CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
                                 controls.ACCRUAL_CASH_MONTHS_SQL)
