@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from settlr.plans import billing, close, controls, cutoff, performance, profiling, report, trusted
@@ -652,5 +651,3 @@ def stream_landing_ingest(spark: SparkSession, root: str) -> DataFrame:
     query.awaitTermination()
     return landing.manifest(spark, f"{base}/log")
 
-
-__all__ = ["Inputs", "read_table"]
