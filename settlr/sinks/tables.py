@@ -147,3 +147,25 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
+
+
+def publish_table(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    name: str,
+    comments: dict[str, str] | None = None,
+    spec: TableSpec | None = None,
+) -> DataFrame:
+    """Store ``df`` at ``path`` (all or nothing) and expose it as the view ``name``.
+
+    Column descriptions travel as column metadata (``comment``), so they show in
+    ``DESCRIBE`` of the view and in the schema of every frame read through it.
+    """
+    stored = full_refresh(spark, df, path, spec)
+    described = stored.select(*[
+        F.col(c).alias(c, metadata={"comment": comments[c]}) if comments and c in comments else F.col(c)
+        for c in stored.columns
+    ])
+    described.createOrReplaceTempView(name)
+    return spark.table(name)

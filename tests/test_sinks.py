@@ -44,3 +44,14 @@ def test_required_guard_is_lazy_until_the_write(spark):
         df.collect()
     ok = require(spark.createDataFrame([("a",)], "k string"), ["k"], "t").filter(F.col("k") == "a")
     assert ok.count() == 1
+
+
+def test_publish_table_exposes_a_described_view(spark, scratch_dir):
+    from settlr.sinks.tables import publish_table
+
+    df = spark.createDataFrame([("a", 1)], "k string, v bigint")
+    view = publish_table(spark, df, f"{scratch_dir}/published", "published_example", {"v": "value in cents"})
+    assert [tuple(r) for r in spark.sql("SELECT * FROM published_example").collect()] == [("a", 1)]
+    assert view.schema["v"].metadata.get("comment") == "value in cents"
+    described = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE published_example").collect()}
+    assert described["v"] == "value in cents"
