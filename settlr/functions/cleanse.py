@@ -96,9 +96,17 @@ def node_id(c: Column | str) -> Column:
     return F.when(at > 0, c.substr(at + F.lit(1), F.length(c))).otherwise(c)
 
 
+def extract_suffix(c: Column | str, pattern: str, to_type: str) -> Column:
+    """The trailing match of ``pattern`` cast to ``to_type``; NULL when absent or unparseable.
+
+    For example the trailing date of a billing id: pattern ``\\d{4}-\\d{2}-\\d{2}``, type ``date``.
+    """
+    return F.regexp_extract(_col(c), f"({pattern})$", 1).try_cast(to_type)
+
+
 def trailing_number(c: Column | str) -> Column:
     """Trailing digits of a name as a bigint, NULL when there are none."""
-    return F.regexp_extract(_col(c), r"(\d+)$", 1).try_cast("bigint")
+    return extract_suffix(c, r"\d+", "bigint")
 
 
 def money_or_zero(c: Column) -> Column:

@@ -69,3 +69,9 @@ def test_trailing_number(spark):
     assert _one(spark, "Usina29", cleanse.trailing_number) == 29
     assert _one(spark, "UFV Boa Vista 4", cleanse.trailing_number) == 4
     assert _one(spark, "Sem numero", cleanse.trailing_number) is None
+
+
+def test_extract_suffix(spark):
+    df = spark.createDataFrame([("bp_1#2024-03-01",), ("bp_2#2024-13-01",), ("no date",)], "v string")
+    got = [r[0] for r in df.select(cleanse.extract_suffix("v", r"\d{4}-\d{2}-\d{2}", "date")).collect()]
+    assert got == [dt.date(2024, 3, 1), None, None]
