@@ -23,8 +23,14 @@ def run_monthly_close(
     root: str,
     as_of: dt.date,
     processed_at: dt.datetime,
+    view_prefix: str | None = None,
 ) -> DataFrame:
-    """Run the whole close into table folders under ``root``; return the report."""
+    """Run the whole close into table folders under ``root``; return the report.
+
+    With ``view_prefix``, the published report and its reader-facing
+    presentation are also exposed as session views ``<prefix>monthly_report``
+    and ``<prefix>report_presentation``.
+    """
 
     def store(name: str, df: DataFrame, spec) -> DataFrame:
         return full_refresh(spark, df, f"{root}/{name}", spec)
@@ -59,4 +65,8 @@ def run_monthly_close(
         performance.PLANT_PERFORMANCE,
     )
     rows = report.report_rows(perf, t["rate_tier"], t["plant_month"], processed_at)
-    return report.publish_monthly_report(spark, rows, f"{root}/monthly_report")
+    published = report.publish_monthly_report(spark, rows, f"{root}/monthly_report")
+    if view_prefix is not None:
+        published.createOrReplaceTempView(f"{view_prefix}monthly_report")
+        report.report_presentation(published).createOrReplaceTempView(f"{view_prefix}report_presentation")
+    return published
