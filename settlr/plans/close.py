@@ -36,17 +36,7 @@ def run_monthly_close(
         return full_refresh(spark, df, f"{root}/{name}", spec)
 
     t = {}
-    builders = {
-        "client_month": (trusted.trusted_client_month, "energy_clients"),
-        "plant_month": (trusted.trusted_plant_month, "energy_farms"),
-        "rate_tier": (trusted.trusted_rate_tier, "energy_generator_take_rates"),
-        "charge": (trusted.trusted_charge, "finance_charges"),
-        "billing": (trusted.trusted_billing, "finance_billings"),
-        "bank_slip": (trusted.trusted_bank_slip, "finance_boletos"),
-        "pix": (trusted.trusted_pix, "finance_pixs"),
-        "finance_edge": (trusted.trusted_finance_edge, "finance_relations"),
-    }
-    for name, (build, source) in builders.items():
+    for name, (build, source) in trusted.BUILDERS.items():
         t[name] = store(name, build(raw[source]), trusted.SPECS[name])
     t["payment_instrument"] = store(
         "payment_instrument",
