@@ -5,11 +5,28 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from settlr.llm import compression_bands, id_files, ngram_join, source_mix, tree_bpe, vector_links
+from pyspark.sql import functions as F
+
+from settlr.llm import (
+    compression_bands,
+    disclosure,
+    id_files,
+    language_model,
+    ngram_join,
+    repeated_windows,
+    source_mix,
+    tree_bpe,
+    url_filter,
+    vector_links,
+)
 from settlr.sources.raw import read_table, work_dir
 
 
+#: Hosts and paths whose verdict is settled.
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+             ("com/fr/", "allow"), ("com/de/", "block"))
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -44,3 +61,24 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "token-ids")
     id_files.write_ids(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
     return id_files.read_ids(spark, path, digests=True)
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without passages of 20 words that occur earlier."""
+    return repeated_windows.remove_repeats(read_table(spark, folder, "documents"), digests=True)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score(read_table(spark, folder, "documents"), held_out)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed."""
+    return url_filter.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return disclosure.report(read_table(spark, folder, "documents"))
