@@ -39,19 +39,32 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / math.sqrt(width)
 
 
-def bucket_codes(x: np.ndarray, tables: int, rotations: int, probes: int, seed: int = 7) -> np.ndarray:
+def axes_for(number: int, width: int) -> list[int]:
+    """Axes of each rotation in a key, so that about :data:`BUCKET` of ``number`` vectors share one.
+
+    All rotations but the last use every axis.
+    """
+    axes, cells = [], number / BUCKET
+    while not axes or cells > 1:
+        axes.append(min(width, max(4, 1 << max(0, math.ceil(math.log2(max(cells, 1))) - 1))))
+        cells /= 2 * axes[-1]
+    return axes
+
+
+def bucket_codes(x: np.ndarray, tables: int, axes_of: list[int], probes: int, seed: int = 7) -> np.ndarray:
     """Bucket codes of unit vectors, ``tables * probes`` for each; a table's codes stand together."""
-    width = 1 << max(1, (x.shape[1] - 1).bit_length())
+    width = max(4, 1 << (x.shape[1] - 1).bit_length())
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     random = np.random.default_rng(seed)
     codes = []
     for table in range(tables):
         key = np.full(len(x), table, dtype=np.int64)
         swaps, gaps = [], []
-        for _ in range(rotations):
+        for used in axes_of:
             turned = x
             for _ in range(3):
                 turned = hadamard(turned * random.choice([-1.0, 1.0], width))
+            turned = turned[:, :used]
             nearest = np.argsort(-np.abs(turned), axis=1)[:, :probes]
             values = np.take_along_axis(turned, nearest, axis=1)
             axes = nearest * 2 + (values < 0)
@@ -90,7 +103,7 @@ def counted_links(block: pd.DataFrame, least: float, probes: int) -> pd.DataFram
     return pd.DataFrame({"vec_id": nodes, "n_links": links, "head": nodes[label]})
 
 
-def link_vectors(embeddings: DataFrame, least: float = 0.95, tables: int = 10, probes: int = 3) -> DataFrame:
+def link_vectors(embeddings: DataFrame, least: float = 0.95, tables: int = 6, probes: int = 3) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``embeddings(vec_id, embedding)``.
 
     Two vectors link if they meet in a bucket and their cosine, in double precision, is
@@ -117,9 +130,8 @@ def link_vectors(embeddings: DataFrame, least: float = 0.95, tables: int = 10, p
                 x = np.stack(part["vector"].to_list())
                 x = x / np.abs(x).max(axis=1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                cells = 2 << max(1, (int(width) - 1).bit_length())
-                rotations = max(1, math.ceil(math.log(number / BUCKET, cells))) if number > BUCKET else 1
-                codes = bucket_codes(x, tables * rotations, rotations, probes) * 64 + int(width) % 64
+                axes = axes_for(number, max(4, 1 << (int(width) - 1).bit_length()))
+                codes = bucket_codes(x, tables, axes, probes) * 64 + int(width) % 64
                 yield pa.RecordBatch.from_pandas(pd.DataFrame(
                     {"vec_id": part["vec_id"], "copies": part["copies"], "unit": list(x), "codes": list(codes)}),
                     preserve_index=False)
