@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from settlr.llm.blocks import pair_blocks
 from settlr.llm.components import connected_components
-from settlr.llm.words import WordCodes, mixed, shingles, texts
+from settlr.llm.words import mixed, shingles, texts, word_codes
 from settlr.sinks.tables import materialize
 
 #: Weight of a block's half and of a task; a document weighs its n-grams and DOCUMENT for its row in the product.
@@ -66,7 +66,7 @@ def part_codes(grams: np.ndarray, share: Fraction) -> np.ndarray:
 def describe(documents: DataFrame, width: int, share: Fraction) -> DataFrame:
     """``doc_id, n_shingles, digest, parts``: the set's size, a digest of it and its parts' codes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
+        codes = word_codes()
         for batch in batches:
             sets = [shingles(codes.of(t.lower().split()), width) for t in texts(batch)]
             yield pa.RecordBatch.from_arrays(
@@ -190,7 +190,7 @@ def link(documents: DataFrame, width: int = 3, share: Fraction = Fraction(9, 10)
     dealt = materialize(pair_blocks(items, "cluster", "digest", "weight", BLOCK, TASK), "blocks")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        codes = WordCodes()
+        codes = word_codes()
         group["grams"] = [shingles(codes.of(t.encode().lower().split()), width) for t in group["text"]]
         # Rows that repeat a doc_id with another text belong to another item.
         group = group[[xxh3_128_digest(g.tobytes()) == d for g, d in zip(group["grams"], group["digest"], strict=True)]]
@@ -203,8 +203,9 @@ def link(documents: DataFrame, width: int = 3, share: Fraction = Fraction(9, 10)
         links = pd.concat(found)
         return links[links["src"] != links["dst"]]
 
+    # Dealt by document at any size, so that the list of documents is never held in one place.
     texts_of = documents.select(F.col("doc_id").cast("long").alias("__id"), "text")
-    links = texts_of.join(dealt, F.col("__id") == F.col("doc_id")).select(
+    links = texts_of.join(dealt.hint("merge"), F.col("__id") == F.col("doc_id")).select(
         "task", "cluster", "lo", "hi", "doc_id", "digest", "text").groupBy("task").applyInPandas(
         compare, "src long, dst long")
     reached = materialize(connected_components(links), "components")

@@ -34,6 +34,14 @@ class WordCodes(dict):
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
+_CODES = WordCodes()
+
+
+def word_codes() -> WordCodes:
+    """The process's codes; later tasks of a worker find them filled."""
+    return _CODES
+
+
 def texts(batch: pa.RecordBatch | pa.Table, name: str = "text") -> list[bytes]:
     """A string column as UTF-8 bytes, NULL as the empty text."""
     column = batch.column(name)
