@@ -81,9 +81,13 @@ def revealing(rows: DataFrame) -> DataFrame:
             # A word cut at the outer edge is dropped.
             F.regexp_extract_all(F.lower(before), F.lit(r"(?<=\P{L})" + TERM), F.lit(0)),
             F.regexp_extract_all(F.lower(after), F.lit(TERM + r"(?=\P{L})"), F.lit(0))))).alias("term"))
-    pairs = materialize(near.groupBy("term", "value").agg(
+    near = materialize(near, "near")
+    pairs = near.groupBy("term", "value").agg(
         F.count_distinct("context").alias("contexts"), F.count_distinct("row_key").alias("both")).where(
-        F.col("contexts") >= CONTEXTS), "pairs")
+        F.col("contexts") >= CONTEXTS)
+    # A term is in at least as many texts as have it near some value: common words fall out before all texts are searched.
+    least = near.groupBy("term").agg(F.count_distinct("row_key").alias("n_near"))
+    pairs = materialize(pairs.join(least, "term").where(F.col("both") >= SHARE * F.col("n_near")), "pairs")
     texts_with = values.groupBy(F.col("span.value").alias("value")).agg(F.count_distinct("row_key").alias("n_value"))
     words = rows.select("row_key", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
