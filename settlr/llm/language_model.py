@@ -33,6 +33,8 @@ CLASSES, EXPLICIT = 64, 192
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 HELD = 1 << 18
 WIDTH, CONTEXT, NOISE, STEP, RATE = 16, 4, 32, 2048, 0.1
+#: Tokens scored at once; their products with all candidates fit a processor's cache.
+CACHED = 256
 
 
 def word_class(word: bytes) -> int:
@@ -48,11 +50,11 @@ def count_tokens(documents: DataFrame) -> DataFrame:
                 counts.update(data.lower().split())
             counts[END] = batch.num_rows
             yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64()),
-                 pa.array(map(word_class, counts), pa.int32())], ["word", "n", "class"])
+                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-    counted = documents.select("text").mapInArrow(run, "word binary, n long, class int")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.max("class").alias("class"))
+    counted = documents.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    # The same class as word_class gives.
+    return counted.withColumn("class", (F.crc32(F.substring("word", -3, 3)) % CLASSES).cast("int"))
 
 
 class Lexicon(dict):
@@ -138,14 +140,25 @@ class Model:
         return sum(vectors[CONTEXT - 1 - k:CONTEXT - 1 - k + n] * self.weight[k] for k in range(CONTEXT))
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each token from :data:`CONTEXT` on."""
-        found = np.empty(len(tokens) - CONTEXT)
-        for k in range(0, len(found), STEP):
-            part = tokens[k:k + STEP + CONTEXT]
-            scores = self.predicted(part) @ self.target.T + self.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            aim = scores[np.arange(len(scores)), part[CONTEXT:]]
-            found[k:k + STEP] = aim - np.log(np.exp(scores).sum(axis=1))
+        """Natural logarithm of the probability of each token from :data:`CONTEXT` on.
+
+        A candidate's score is a sum over distances, so one matrix product for each
+        distance gives what every token there adds to every candidate's score.
+        """
+        parts = [(self.context * weight) @ self.target.T for weight in self.weight]
+        # The largest is taken off each row, so that the products below stay in range.
+        powers = [np.exp(p - p.max(axis=1, keepdims=True)) for p in parts]
+        tops, bias = [p.max(axis=1) for p in parts], np.exp(self.bias)
+        found, aim = self.bias[tokens[CONTEXT:]].astype(np.float64), tokens[CONTEXT:]
+        for k in range(0, len(found), CACHED):
+            n = min(CACHED, len(found) - k)
+            near = [tokens[k + CONTEXT - 1 - d:k + CONTEXT - 1 - d + n] for d in range(CONTEXT)]
+            whole = powers[0][near[0]]
+            for power, seen in zip(powers[1:], near[1:], strict=True):
+                whole *= power[seen]
+            found[k:k + n] -= np.log(np.maximum(whole @ bias, 1e-37))
+            for part, top, seen in zip(parts, tops, near, strict=True):
+                found[k:k + n] += part[seen, aim[k:k + n]] - top[seen]
         return found
 
 
@@ -163,23 +176,35 @@ class Trainer:
         aim = tokens[CONTEXT:]
         noise = np.minimum(np.searchsorted(self.share, self.random.random(NOISE)), len(self.share) - 1)
         expected = m.predicted(tokens)
-        true = (expected * m.target[aim]).sum(axis=1) + m.bias[aim] - self.offset[aim]
-        false = expected @ m.target[noise].T + m.bias[noise] - self.offset[noise]
-        true = real / (1 + np.exp(np.clip(true, -30, 30)))
-        false = -real[:, None] / (1 + np.exp(-np.clip(false, -30, 30)))
-        pull = true[:, None] * m.target[aim] + false @ m.target[noise]
+        aims = m.target[aim]
+        true = np.einsum("ij,ij->i", expected, aims) + m.bias[aim] - self.offset[aim]
+        false = expected @ m.target[noise].T
+        false += m.bias[noise] - self.offset[noise]
+        with np.errstate(over="ignore"):  # an infinite power gives the slope 0
+            true = real / (1 + np.exp(true))
+            np.negative(false, out=false)
+            np.exp(false, out=false)
+        false += 1
+        np.divide(-real[:, None], false, out=false)
+        pull = true[:, None] * aims + false @ m.target[noise]
         vectors = m.context[tokens]
         back, weight = np.zeros_like(vectors), np.zeros_like(m.weight)
         for k in range(CONTEXT):
             at = slice(CONTEXT - 1 - k, CONTEXT - 1 - k + n)
             back[at] += pull * m.weight[k]
-            weight[k] = (pull * vectors[at]).sum(axis=0)
-        marks = np.zeros((len(m.bias), len(tokens)), np.float32)
-        marks[tokens, np.arange(len(tokens))] = 1
-        target, bias = marks[:, CONTEXT:] @ (true[:, None] * expected), marks[:, CONTEXT:] @ true
+            weight[k] = np.einsum("ij,ij->j", pull, vectors[at])
+        slopes = np.zeros((len(tokens), 2 * WIDTH + 1), np.float32)
+        slopes[:, :WIDTH] = back
+        slopes[CONTEXT:, WIDTH:-1] = true[:, None] * expected
+        slopes[CONTEXT:, -1] = true
+        order = np.argsort(tokens, kind="stable")
+        seen, begin = np.unique(tokens[order], return_index=True)
+        sums = np.zeros((len(m.bias), slopes.shape[1]), np.float32)
+        sums[seen] = np.add.reduceat(slopes[order], begin)
+        context, target, bias = sums[:, :WIDTH], sums[:, WIDTH:-1], sums[:, -1]
         np.add.at(target, noise, false.T @ expected)
         np.add.at(bias, noise, false.sum(axis=0))
-        for value, total, slope in zip(vars(m).values(), self.sums, (marks @ back, target, bias, weight), strict=True):
+        for value, total, slope in zip(vars(m).values(), self.sums, (context, target, bias, weight), strict=True):
             slope /= n
             total += slope * slope
             value += RATE * slope / np.sqrt(total)
