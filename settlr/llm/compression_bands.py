@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from settlr.llm.words import WordCodes, texts, window_codes
+from settlr.llm.words import texts, window_codes, word_codes
 
 #: (bytes from which the band holds, lowest ratio, highest ratio) of a whole document.
 #: Short texts carry the frame's fixed cost and share little, so their band lies higher.
@@ -48,7 +48,7 @@ class Rules:
     """Measures texts and judges them; one instance serves one task."""
 
     def __init__(self):
-        self.codes = WordCodes()
+        self.codes = word_codes()
         self.zstd = zstandard.ZstdCompressor(level=3)
 
     def ratio(self, data: bytes) -> float:

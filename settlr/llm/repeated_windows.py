@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlr.llm.words import WordCodes, mixed, texts, window_codes
+from settlr.llm.words import mixed, texts, window_codes, word_codes
 from settlr.sinks.tables import materialize
 
 GRAM = 3
@@ -52,7 +52,7 @@ def triples(codes: np.ndarray) -> np.ndarray:
 def common_triples(documents: DataFrame) -> np.ndarray:
     """Triples that occur at least once in :data:`COMMON` documents on average, sorted."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
+        codes = word_codes()
         for _, _, data in pieces(batches):
             found, times = np.unique(np.concatenate([triples(codes.of(t.split())) for t in data]), return_counts=True)
             # A triple that reaches the share overall reaches it in some run of documents.
@@ -113,7 +113,7 @@ def covered(documents: DataFrame, width: int) -> DataFrame:
     buckets = max(1024, 3 * total // BUCKET)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, zstd = WordCodes(), zstandard.ZstdCompressor(level=1)
+        coder, zstd = word_codes(), zstandard.ZstdCompressor(level=1)
         for ids, tags, data in pieces(batches):
             words = [t.split() for t in data]
             lengths = np.array([len(w) for w in words])
@@ -166,7 +166,7 @@ def covered(documents: DataFrame, width: int) -> DataFrame:
                 ["bucket", "texts", "heads", "known"])
 
     def meet(group: pa.Table) -> pa.Table:
-        coder, zstd = WordCodes(), zstandard.ZstdDecompressor()
+        coder, zstd = word_codes(), zstandard.ZstdDecompressor()
         found = [np.frombuffer(b"".join(group.column("known").to_pylist()), "<i8").reshape(-1, 4)]
         packed = [x for t in group.column("texts").to_pylist() for x in zstd.decompress(t).split(b"\n") if x]
         if packed:
