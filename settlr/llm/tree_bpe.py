@@ -23,14 +23,14 @@ from tokenizers import Tokenizer
 
 from settlr.llm.words import texts
 
-LEAF, WINDOW, REMEMBERED = 512, 16, 500_000
+LEAF, WINDOW, REMEMBERED = 512, 16, 300_000
 
 #: White space outside ASCII beside ASCII white space: such a run can be one token, so the text stays whole.
 _MIXED_SPACE = re.compile(
     rb"(?:\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)\s")
 _SPACED_PIECE = re.compile(rb"\s*\S+|\s+")
 _WIDE_SPACE = re.compile(rb"\s[\s\0]|\0")
-_LETTER_STOP = re.compile(rb"[A-Za-z][.,]\Z")
+_STOPS = (b".", b",")
 
 
 def _tokens(tokenizer: Tokenizer, parts: list[str], starts: list[int]) -> list[list[tuple[int, int, int]]]:
@@ -101,12 +101,21 @@ class Encoder(dict):
         self.spaced = self.tokenizer.decoder is not None
         self.model = self.tokenizer.model
         self.letters = byte_letters()
+        self.space = self.letters[0x20]
         size = self.tokenizer.get_vocab_size()
+        self.packed = [i.to_bytes(4, "little") for i in range(size)]
         self.strings = [(self.tokenizer.id_to_token(i) or "").encode() for i in range(size)]
 
     def __missing__(self, piece: bytes) -> bytes:
-        if _LETTER_STOP.search(piece):  # a letter and a full stop or comma never share a token
+        core = piece[1:] if self.spaced and piece[:1] == b" " else piece
+        if core.isalpha():  # letters of ASCII alone, which the model takes as they are
+            word = core.decode() if self.spaced else core.lower().decode()
+            found = self.model.tokenize(word if core is piece else self.space + word)
+            ids = b"".join([self.packed[t.id] for t in found])
+        elif piece[-1:] in _STOPS and piece[-2:-1].isalpha():  # a letter and a full stop or comma never share a token
             ids = self[piece[:-1]] + self[piece[-1:]]
+        elif self.spaced and piece[:1] == b"\n" and not piece[1:2].isspace() and len(piece) > 1:
+            ids = self[b"\n"] + self[piece[1:]]  # only a space joins the word that follows
         else:
             text = piece.decode()
             if len(text) > LEAF:
@@ -115,7 +124,7 @@ class Encoder(dict):
                 found = [t.id for t in self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))]
             else:
                 found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = np.array(found, dtype="<u4").tobytes()
+            ids = b"".join([self.packed[i] for i in found])
         if len(self) < REMEMBERED and len(piece) < 64:
             self[piece] = ids
         return ids
@@ -124,9 +133,8 @@ class Encoder(dict):
         """The piece as the model gets it if it is letters alone, which need no further splitting, else nothing."""
         if self.spaced:
             return text if text[text[:1] == " ":].isalpha() else ""
-        if not text.isascii():
-            if "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
-                return ""
+        if "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
+            return ""
         text = text.lower()
         return text if text.isalpha() else ""
 
