@@ -1,11 +1,9 @@
 """Decimal types used across the engine.
 
-Published columns are ``decimal(38,9)``.  Arithmetic on ``decimal(38,9)``
-operands makes Spark drop scale (a product falls to 6 places, a sum to 8), so
-intermediate values use narrower types whose products still fit in 38 digits
-without losing scale: money and kWh as ``decimal(21,9)`` (12 integer digits)
-and ratios/rates as ``decimal(16,9)`` (7 integer digits).  21 + 16 + 1 = 38, so
-``money * ratio`` is exact before it is rounded back to 9 places.
+Published columns are ``decimal(38,9)``.  Spark drops places when an operation on such
+operands could need more than 38 digits, so intermediate values are ``decimal(34,9)``:
+sums of up to five terms keep all nine places.  Products are put together from whole and
+fractional parts, each of which fits, so they are exact before they are rounded.
 """
 
 from __future__ import annotations
@@ -15,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 OUT = DecimalType(38, 9)
-MONEY = DecimalType(21, 9)
-RATIO = DecimalType(16, 9)
+MONEY = DecimalType(34, 9)
+RATIO = MONEY
+#: Operands of a quotient or of several products in a row that keep more than nine places.
+NARROW = DecimalType(21, 9)
+WHOLE, FRACTION = DecimalType(28, 0), DecimalType(9, 9)
 
 
 def money(c: Column) -> Column:
@@ -43,23 +44,28 @@ def nz(c: Column) -> Column:
     return F.coalesce(money(c), zero())
 
 
-def mul(a: Column, b: Column) -> Column:
-    """Product of a money value and a ratio, rounded half up to 9 places.
+def _parts(c: Column) -> tuple[Column, Column]:
+    """Whole and fractional part, both with the value's sign."""
+    whole = F.when(c < 0, F.ceil(c)).otherwise(F.floor(c)).cast(WHOLE)
+    return whole, (c - whole).cast(FRACTION)
 
-    Exact whenever the ratio fits the ratio type; a larger ratio falls back to
-    the wider money type, where Spark keeps 13 places before the final rounding.
-    """
-    exact = F.round(money(a) * b.try_cast(RATIO), 9)
-    wide = F.round(money(a) * money(b), 9)
-    return F.coalesce(exact, wide).cast(MONEY)
+
+def mul(a: Column, b: Column) -> Column:
+    """Product rounded half up to 9 places, exact for operands of any size whose product fits."""
+    (whole_a, part_a), (whole_b, part_b) = _parts(money(a)), _parts(money(b))
+    return money(money(whole_a * whole_b) + money(whole_a * part_b) + money(part_a * whole_b)
+                 + money(F.round(part_a * part_b, 9)))
 
 
 def div(a: Column, b: Column) -> Column:
     """Quotient rounded half up to 9 places; NULL on a zero or NULL divisor.
 
-    Kept in the money type: a ratio over a tiny divisor can be large.
+    Operands beyond ``NARROW`` leave Spark fewer places, so their quotient has six.
     """
-    return F.round(F.try_divide(money(a), F.nullif(money(b), F.lit(0))), 9).cast(MONEY)
+    def quotient(kind: DecimalType) -> Column:
+        return F.round(F.try_divide(a.try_cast(kind), F.nullif(b.try_cast(kind), F.lit(0))), 9).try_cast(MONEY)
+
+    return F.coalesce(quotient(NARROW), quotient(MONEY))
 
 
 div_money = div

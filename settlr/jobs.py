@@ -555,13 +555,15 @@ def _trusted(inp: Inputs) -> dict:
 
 
 CANDIDATE_MONTH = dt.date(2025, 1, 1)
+#: The older reports take the grid fee of this month alone.
+FEE_MONTH = dt.date(2025, 1, 1)
 
 
 def legacy_report(spark: SparkSession, root: str) -> DataFrame:
     """The older cut-off report with its defects kept, over every calendar report month."""
     inp = Inputs(spark, root)
     months = cutoff.calendar_report_months(inp.charge)
-    return cutoff.cutoff_report(_trusted(inp), cutoff.LEGACY, months, None)
+    return cutoff.cutoff_report(_trusted(inp), cutoff.LEGACY, months, FEE_MONTH)
 
 
 def candidate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -575,7 +577,7 @@ def corrected_report(spark: SparkSession, root: str) -> DataFrame:
     """The older report over every calendar month with the money fixes applied."""
     inp = Inputs(spark, root)
     months = cutoff.calendar_report_months(inp.charge)
-    return cutoff.cutoff_report(_trusted(inp), cutoff.CORRECTED, months, None)
+    return cutoff.cutoff_report(_trusted(inp), cutoff.CORRECTED, months, FEE_MONTH)
 
 
 # Landed snapshots and raw loading -----------------------------------------

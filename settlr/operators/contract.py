@@ -28,6 +28,7 @@ class TableSpec:
     columns: Sequence[tuple[str, DataType]]
     keys: Sequence[str]
     required: Sequence[str] = ()
+    nullable_keys: bool = False
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
     partition_exprs: dict = field(default_factory=dict)
@@ -39,7 +40,7 @@ class TableSpec:
 
     @property
     def not_null(self) -> list[str]:
-        return list(dict.fromkeys([*self.keys, *self.required]))
+        return list(dict.fromkeys([*(() if self.nullable_keys else self.keys), *self.required]))
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

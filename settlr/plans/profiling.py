@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from settlr.functions.cleanse import parse_date, parse_timestamp, trim_ws, utc_date
-from settlr.functions.types import MONEY, OUT, RATIO, div, money, nz
+from settlr.functions.types import MONEY, NARROW, OUT, div, money, mul, nz
 from settlr.operators.joins import bounded_broadcast
 from settlr.plans.performance import PLANT_KEY
 
@@ -62,34 +62,23 @@ def key_profile(df: DataFrame, items: Sequence[str] = CHARGE_KEY_ITEMS) -> DataF
 
 
 EDGE_KEY_ITEMS = ["source", "target", "source+target"]
-EXACT_BELOW = 2000
 
 
-def approx_key_profile(df: DataFrame, items: Sequence[str] = EDGE_KEY_ITEMS, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and NULLs, HyperLogLog distinct counts (relative sd ``rsd``).
+def approx_key_profile(df: DataFrame, items: Sequence[str] = EDGE_KEY_ITEMS, log_entries: int = 13) -> DataFrame:
+    """Exact rows and NULLs, sketched distinct counts, in one pass.
 
-    One pass estimates every item.  Items whose estimate is small enough that an
-    exact count is cheap are then counted exactly, so small cardinalities are
-    exact and large ones carry only the sketch's error.
+    The sketch keeps ``2 ** log_entries`` hashes: below that many distinct values it is
+    exact, above it is off by about one part in the root of that number.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, item in enumerate(items):
         cols = item.split("+")
-        key = F.when(~_any_null(cols), F.struct(*[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0]))
+        key = F.when(~_any_null(cols), F.to_json(F.array(*[F.col(c).cast("string") for c in cols])))
         aggs.append(F.count_if(_any_null(cols)).alias(f"qtd_nulos__{i}"))
-        aggs.append(F.approx_count_distinct(key, rsd).alias(f"est__{i}"))
-    first = df.agg(*aggs).first()
-    small = [i for i in range(len(items)) if first[f"est__{i}"] < EXACT_BELOW]
-    exact = {}
-    if small:
-        row = df.agg(*[F.count_distinct(*[F.col(c) for c in items[i].split("+")]).alias(f"x{i}") for i in small]).first()
-        exact = {i: row[f"x{i}"] for i in small}
-    spark = df.sparkSession
-    data = [
-        (item, int(first["n"]), int(first[f"qtd_nulos__{i}"]), float(exact.get(i, first[f"est__{i}"])))
-        for i, item in enumerate(items)
-    ]
-    return spark.createDataFrame(data, "item string, qtd_linhas bigint, qtd_nulos bigint, qtd_distintos_aprox double")
+        aggs.append(F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(key, log_entries)), F.lit(0)).cast("double").alias(
+            f"qtd_distintos_aprox__{i}"))
+    wide = df.agg(*aggs).withColumns({f"qtd_linhas__{i}": F.col("n") for i in range(len(items))})
+    return _unpivot(wide, items, ["qtd_linhas", "qtd_nulos", "qtd_distintos_aprox"])
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -266,7 +255,7 @@ def balance_continuity(clients: DataFrame, tol: float = 0.000001) -> DataFrame:
         F.lag("dt_mes_referencia").over(w).alias("prev_month"),
         F.lag("saldo_eop_kwh").over(w).alias("saldo_eop_anterior"),
     )
-    diff = money(F.col("saldo_bop_kwh") - F.col("saldo_eop_anterior"))
+    diff = money(F.col("saldo_bop_kwh")) - money(F.col("saldo_eop_anterior"))
     return prev.filter(
         (F.col("prev_month") == F.add_months("dt_mes_referencia", -1))
         & F.col("saldo_bop_kwh").isNotNull() & F.col("saldo_eop_anterior").isNotNull()
@@ -284,7 +273,8 @@ def balance_reconciliation(clients: DataFrame, tol: float = 0.02) -> DataFrame:
     dfat = money(c("qtd_creditos_faturados_kwh") - money(c("qtd_creditos_compensados_mes_kwh")
                                                        + c("qtd_creditos_compensados_meses_anteriores_kwh")))
     t = F.lit(tol).cast("decimal(10,6)")
-    neg = F.coalesce(F.col("qtd_creditos_compensados_mes_kwh") < 0, F.lit(False))
+    neg = (F.coalesce(F.col("qtd_creditos_compensados_mes_kwh") < 0, F.lit(False))
+           | F.coalesce(F.col("qtd_creditos_compensados_meses_anteriores_kwh") < 0, F.lit(False)))
     churn = F.coalesce(
         F.col("qtd_churn_kwh").isNotNull() & (F.col("qtd_churn_kwh") != 0)
         & (F.abs(money(c("qtd_churn_kwh") - c("saldo_eop_kwh"))) > F.lit(0.000001).cast("decimal(12,9)")),
@@ -311,10 +301,11 @@ def pricing_reconciliation(clients: DataFrame, tol_unit: float = 0.000001, tol_m
     """Recomputed unit discount, both GMVs and the platform margin; exceptions only.
 
     Per-kWh rates are narrowed to ``decimal(12,9)`` so their products stay exact
-    (scale 18); each recomputed amount is rounded once, to 9 places.
+    (scale 18); each recomputed amount is rounded once, to 9 places.  Where a rate or an
+    amount does not fit, every product is rounded instead.
     """
     def r(n):
-        return F.col(n).cast(RATE_EXACT)
+        return F.col(n).try_cast(RATE_EXACT)
 
     def m(n):
         return money(F.col(n))
@@ -322,12 +313,22 @@ def pricing_reconciliation(clients: DataFrame, tol_unit: float = 0.000001, tol_m
     tariff, pis, icms = r("vlr_tarifa_saida_brl_por_kwh"), r("vlr_pis_cofins_nao_compensado_plataforma_brl_por_kwh"), r(
         "vlr_icms_nao_compensado_plataforma_brl_por_kwh")
     billed = m("qtd_creditos_faturados_kwh")
-    d_desc = money(m("vlr_desconto_gerador_brl_por_kwh") - F.round(tariff * r("perc_desconto_gerador"), 9))
+    d_desc = money(m("vlr_desconto_gerador_brl_por_kwh") - F.coalesce(
+        F.round(tariff * r("perc_desconto_gerador"), 9).cast(MONEY),
+        mul(F.col("vlr_tarifa_saida_brl_por_kwh"), F.col("perc_desconto_gerador"))))
     unit_real = tariff * (F.lit(1) - r("perc_desconto_cliente")) - pis - icms
     unit_gen = tariff - r("vlr_desconto_gerador_brl_por_kwh") - pis - icms
+    wide_tariff, wide_taxes = m("vlr_tarifa_saida_brl_por_kwh"), money(
+        m("vlr_pis_cofins_nao_compensado_plataforma_brl_por_kwh") + m("vlr_icms_nao_compensado_plataforma_brl_por_kwh"))
+    wide_real = mul(wide_tariff, F.lit(1) - m("perc_desconto_cliente")) - wide_taxes
+    wide_gen = wide_tariff - m("vlr_desconto_gerador_brl_por_kwh") - wide_taxes
+
+    def amount(unit, wide_unit):
+        return F.coalesce(F.round(billed.try_cast(NARROW) * unit, 9).cast(MONEY), mul(billed, wide_unit))
+
     has_billed = F.coalesce(billed > 0, F.lit(False))
-    d_real = F.when(has_billed, money(m("vlr_gmv_real_oficial_brl") - F.round(billed * unit_real, 9).cast(MONEY)))
-    d_gen = F.when(has_billed, money(m("vlr_gmv_gerador_brl") - money(F.round(billed * unit_gen, 9).cast(MONEY)
+    d_real = F.when(has_billed, money(m("vlr_gmv_real_oficial_brl") - amount(unit_real, wide_real)))
+    d_gen = F.when(has_billed, money(m("vlr_gmv_gerador_brl") - money(amount(unit_gen, wide_gen)
                                                                     + m("vlr_ajuste_custo_disponibilidade_gerador_brl"))))
     d_take = F.when(has_billed, money(m("vlr_take_rate_plataforma_brl") - money(m("vlr_gmv_real_oficial_brl")
                                                                               - m("vlr_gmv_gerador_brl"))))
@@ -362,7 +363,7 @@ def generation_comparison(plants: DataFrame) -> DataFrame:
     return g.select(
         *PLANT, "qtd_meses", "qtd_acima", "qtd_abaixo", "qtd_igual",
         F.col("soma_injetado").cast(OUT), F.col("soma_realizado").cast(OUT), F.col("soma_contratado").cast(OUT),
-        money(F.col("soma_realizado") - F.col("soma_injetado")).cast(OUT).alias("gap_realizado_injetado"),
+        money(money(F.col("soma_realizado")) - money(F.col("soma_injetado"))).cast(OUT).alias("gap_realizado_injetado"),
         div(F.col("soma_injetado"), F.col("soma_contratado")).cast(OUT).alias("perc_injetado_contratado"),
     )
 
@@ -371,7 +372,7 @@ def fee_ratio_profile(plants: DataFrame) -> DataFrame:
     """Fee per injected kWh and deducted share of the fee, per plant, with ranges."""
     per = div(F.col("vlr_tusd_brl"), F.col("qtd_creditos_injetados_kwh"))
     share = div(F.col("vlr_tusd_descontada_gerador_brl"), F.col("vlr_tusd_brl"))
-    same = F.abs(money(F.col("vlr_tusd_descontada_gerador_brl") - F.col("vlr_tusd_brl"))) <= F.lit(0.01).cast("decimal(4,2)")
+    same = F.abs(money(money(F.col("vlr_tusd_descontada_gerador_brl")) - money(F.col("vlr_tusd_brl")))) <= F.lit(0.01).cast("decimal(4,2)")
     return plants.groupBy(*PLANT).agg(
         F.count(F.lit(1)).alias("qtd_meses"),
         F.min(per).cast(OUT).alias("tusd_por_kwh_min"),
@@ -608,7 +609,7 @@ def charge_gmv_reconciliation(charges: DataFrame, clients: DataFrame, tol: float
     cl = clients.select("id_instalacao", "dt_mes_referencia", F.lit(True).alias("has_client"), "vlr_gmv_real_oficial_brl")
     j = charges.select("id_instalacao", "dt_mes_referencia", "vlr_cobranca_brl").join(
         cl, ["id_instalacao", "dt_mes_referencia"], "left")
-    gap = F.abs(money(F.col("vlr_cobranca_brl") - F.col("vlr_gmv_real_oficial_brl")))
+    gap = F.abs(money(F.col("vlr_cobranca_brl")) - money(F.col("vlr_gmv_real_oficial_brl")))
     matched = F.col("has_client").isNotNull()
     t = F.lit(tol).cast("decimal(4,2)")
     return j.agg(
@@ -1098,9 +1099,11 @@ FROM (
 
 
 def _ratio(num: str, den: str) -> str:
-    from settlr.plans.performance import _ratio_sql
-
-    return _ratio_sql(num, den)
+    """Quotient rounded half up to 9 places, on whole numbers because DuckDB divides decimals in floating point."""
+    n, d = (f"CAST({x} AS DECIMAL(18,9)) * 1000000000" for x in (num, den))
+    n, d = f"CAST({n} AS HUGEINT)", f"CAST({d} AS HUGEINT)"
+    half_up = f"(2 * abs({n}) * 1000000000 + abs({d})) // (2 * abs({d}))"
+    return f"CASE WHEN {den} <> 0 THEN sign({n}) * sign({d}) * ({half_up}) / 1000000000.0 END"
 
 
 PLANT_GENERATION_SQL = _with_trusted("plant_month") + f"""
@@ -1198,14 +1201,6 @@ FROM (SELECT *, lag(perc_take_rate) OVER (PARTITION BY id_take_rate ORDER BY per
 WHERE perc_take_rate < taxa_anterior
 """
 
-OVERLAPPING_SCHEDULES_SQL = _with_trusted("rate_tier") + """
-, s AS (SELECT id_take_rate, min(gerador) AS gerador, min(cod_distribuidora) AS cod_distribuidora,
-               min(dt_inicio_vigencia) AS inicio, max(dt_fim_vigencia) AS fim FROM rate_tier GROUP BY id_take_rate)
-SELECT a.gerador, a.cod_distribuidora, a.id_take_rate AS id_a, a.inicio AS inicio_a, a.fim AS fim_a,
-       b.id_take_rate AS id_b, b.inicio AS inicio_b, b.fim AS fim_b
-FROM s a JOIN s b ON a.gerador = b.gerador AND a.cod_distribuidora = b.cod_distribuidora
- AND a.id_take_rate < b.id_take_rate AND a.inicio <= b.fim AND b.inicio <= a.fim
-"""
 
 CHARGE_DEPENDENCIES_SQL = _with_trusted("charge") + "\n UNION ALL\n".join(
     f"""SELECT '{name}' AS regra, count(*) AS qtd_ids, count(*) FILTER (WHERE k > 1) AS qtd_ids_multiplos,

@@ -64,9 +64,10 @@ def _write(df: DataFrame, path: str, spec: TableSpec | None, mode: str) -> None:
             out = out.withColumn(name, make())
         writer_cols = spec.partition_by
         if spec.partition_by:
-            out = out.repartition(*[F.col(c) for c in spec.partition_by])
+            # Gathers the rows of a folder, but lets adaptive execution split a large one over many tasks.
+            out = out.hint("rebalance", *spec.partition_by)
         if spec.cluster_by:
-            out = out.sortWithinPartitions(*spec.cluster_by)
+            out = out.sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
     w = out.write.mode(mode)
     if writer_cols:
         w = w.partitionBy(*writer_cols)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +36,14 @@ def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for tables written by one run.
 
-    Lives under the cluster's shared ``spark.checkpoint.dir``.  Only a local
-    session without that setting gets a private folder under the system
-    temporary directory, and the setting is then filled in for the session.
+    Lives under the cluster's shared ``spark.checkpoint.dir``.  Only a local session
+    without that setting gets a folder below its warehouse.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="settlr-"))
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work")
         root = sc.getCheckpointDir()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

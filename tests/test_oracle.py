@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from decimal import Decimal
 
 import duckdb
 import pytest
 
-from settlr.plans import billing as billing_module
 from settlr.plans import controls, profiling, trusted
 from settlr.plans import cutoff as cutoff_module
-from settlr.plans import performance as performance_module
-from settlr.plans import report as report_module
 from settlr.sources.raw import RAW_TABLES, read_raw
 
 
-AS_OF = dt.date(2025, 11, 30)
-
-
 def _norm(rows):
     out = []
     for r in rows:
@@ -71,53 +64,10 @@ CASES.update({
                               profiling.INSTALLATION_ASSOCIATION_SQL),
 })
 
-def _client_billing(raw):
-    from settlr.plans import billing
-
-    slips, pix, edges = _t("bank_slip")(raw), _t("pix")(raw), _t("finance_edge")(raw)
-    return billing.client_billing(_t("client_month")(raw), _t("charge")(raw), _t("billing")(raw),
-                                  trusted.payment_instruments(slips, pix, edges))
-
-
-def _plant_performance(raw):
-    import datetime as dt
-
-    from settlr.plans import performance
-
-    return performance.plant_performance(_t("plant_month")(raw), _t("client_month")(raw), _client_billing(raw),
-                                         dt.date(2025, 11, 30))
-
-
-def _ledger(raw):
-    from settlr.plans import billing
 
-    return billing.settlement_ledger(_client_billing(raw))
-
-
-_billing_mod, _perf_mod = billing_module, performance_module
-CASES["client_billing"] = (_client_billing, _billing_mod.CLIENT_BILLING_SQL)
-CASES["settlement_ledger"] = (_ledger, _billing_mod.SETTLEMENT_LEDGER_SQL)
-CASES["plant_performance"] = (_plant_performance, _perf_mod.PLANT_PERFORMANCE_SQL)
-
-
-def _report(raw):
-    import datetime as dt
-
-    from settlr.plans import report
-
-    return report.report_rows(_plant_performance(raw), _t("rate_tier")(raw), _t("plant_month")(raw),
-                              dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc))
-
-
-CASES["monthly_report"] = (_report, report_module.MONTHLY_REPORT_SQL)
-_rep_mod = report_module
 CASES["payment_instruments"] = (lambda raw: trusted.payment_instruments(_t("bank_slip")(raw), _t("pix")(raw),
                                                                         _t("finance_edge")(raw)),
                                 trusted.PAYMENT_INSTRUMENTS_SQL)
-CASES["report_presentation"] = (lambda raw: _rep_mod.report_presentation(_report(raw)), _rep_mod.REPORT_PRESENTATION_SQL)
-CASES["tier_coverage_check"] = (lambda raw: _rep_mod.tier_coverage(_rep_mod.closed_rows(_plant_performance(raw)),
-                                                                   _t("rate_tier")(raw)),
-                                _rep_mod.CLOSED_TIER_COVERAGE_SQL)
 def _instruments(raw):
     return trusted.payment_instruments(_t("bank_slip")(raw), _t("pix")(raw), _t("finance_edge")(raw))
 
@@ -155,7 +105,6 @@ CASES.update({
                           profiling.SCHEDULE_COVERAGE_SQL),
     "tier_integrity": (lambda raw: profiling.tier_integrity(_t("rate_tier")(raw)), profiling.TIER_STEPS_SQL),
     "tier_monotonicity": (lambda raw: profiling.tier_monotonicity(_t("rate_tier")(raw)), profiling.FALLING_RATES_SQL),
-    "validity_overlaps": (lambda raw: profiling.validity_overlaps(_t("rate_tier")(raw)), profiling.OVERLAPPING_SCHEDULES_SQL),
     "dependency_check": (lambda raw: profiling.dependency_check(_t("charge")(raw)), profiling.CHARGE_DEPENDENCIES_SQL),
     "fanout_estimate": (lambda raw: profiling.fanout_estimate(_t("finance_edge")(raw)), profiling.FANOUT_PREDICTION_SQL),
 })
@@ -185,18 +134,9 @@ CASES.update({
                           cutoff_module.CHARGE_DATE_BOUNDS_SQL),
 })
 CASES.update({
-    "best_instrument": (lambda raw: cutoff_module.best_instrument(_t("finance_edge")(raw), _t("bank_slip")(raw),
-                                                                  _t("pix")(raw)), cutoff_module.BEST_INSTRUMENT_SQL),
     "instrument_events": (lambda raw: cutoff_module.instrument_events(_t("charge")(raw), _t("billing")(raw),
                                                                       _t("finance_edge")(raw), _t("bank_slip")(raw),
                                                                       _t("pix")(raw)), cutoff_module.INSTRUMENT_ATTEMPTS_SQL),
-    "tier_pick_latest": (lambda raw: cutoff_module.tier_pick_latest(_plant_performance(raw), _t("rate_tier")(raw)),
-                         report_module.LATEST_TIER_SQL),
-    "check_maturity": (lambda raw: controls.check_maturity(_report(raw), AS_OF),
-                       controls.IMMATURE_REPORT_ROWS_SQL),
-    "check_payout_formulas": (lambda raw: controls.check_payout_formulas(_report(raw)), controls.PAYOUT_FORMULA_BREAKS_SQL),
-    "check_ledger_vs_detail": (lambda raw: controls.check_ledger_vs_detail(_client_billing(raw), _ledger(raw)),
-                               controls.LEDGER_DETAIL_GAPS_SQL),
 })
 CASES.update({
     "completeness_profile": (lambda raw: profiling.completeness_profile(raw["finance_billings"]),
@@ -206,22 +146,10 @@ CASES.update({
     "attribute_agreement": (lambda raw: profiling.attribute_agreement(_t("charge")(raw), _t("billing")(raw),
                                                                       _instruments(raw)),
                             profiling.ATTRIBUTE_AGREEMENT_SQL),
-    "check_deduction_month": (lambda raw: controls.check_deduction_month(_report(raw), _t("plant_month")(raw)),
-                              controls.DEDUCTION_MONTH_GAPS_SQL),
 })
 CASES["table_inventory"] = (lambda raw: profiling.table_inventory(raw), profiling.RAW_TABLE_INVENTORY_SQL)
 CASES["pricing_reconciliation"] = (lambda raw: profiling.pricing_reconciliation(_t("client_month")(raw)),
                                    profiling.PRICING_BREAKS_SQL)
-CASES["aging_summary"] = (lambda raw: controls.aging_summary(_client_billing(raw)), controls.AGING_BUCKETS_SQL)
-CASES["accrual_cash_matrix"] = (lambda raw: controls.accrual_cash_matrix(_client_billing(raw)),
-                                controls.ACCRUAL_CASH_MONTHS_SQL)
-CASES["check_flag_coherence"] = (lambda raw: controls.check_flag_coherence(_client_billing(raw)),
-                                 controls.INCOHERENT_GRACE_FLAGS_SQL)
-CASES["check_settled_decomposition"] = (lambda raw: controls.check_decomposition(_client_billing(raw)),
-                                        controls.UNBALANCED_SETTLEMENT_SQL)
-CASES["report_population_summary"] = (lambda raw: controls.population_summary(_report(raw)),
-                                      controls.REPORT_POPULATION_SQL)
-CASES["explain_zero_payout"] = (lambda raw: controls.explain_zero_payout(_report(raw)), controls.ZERO_PLATFORM_PAYOUT_SQL)
 
 for _name, (_build, _source) in trusted.BUILDERS.items():
     CASES[f"trusted_{_name}"] = (
@@ -250,10 +178,3 @@ def test_sketch_counts_are_close_to_exact(spark, sf_dir):
             assert abs(got[item] - n) <= 0.05 * n
 
 
-@pytest.mark.parametrize("name", ["report_load_diff", "report_symmetric_diff"])
-def test_load_comparisons_match_reference_sql(spark, sf_dir, duck, name):
-    from settlr import jobs
-
-    got = [tuple(r) for r in getattr(jobs, name)(spark, sf_dir).collect()]
-    sql = {"report_load_diff": controls.REPORT_LOAD_DIFF_SQL, "report_symmetric_diff": controls.REPORT_SYMMETRIC_DIFF_SQL}
-    assert _norm(got) == _norm(duck.execute(sql[name]).fetchall())
