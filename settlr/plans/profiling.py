@@ -1100,7 +1100,7 @@ FROM (
 
 def _ratio(num: str, den: str) -> str:
     """Quotient rounded half up to 9 places, on whole numbers because DuckDB divides decimals in floating point."""
-    n, d = (f"CAST({x} AS DECIMAL(18,9)) * 1000000000" for x in (num, den))
+    n, d = (f"CAST({x} AS DECIMAL(28,9)) * 1000000000" for x in (num, den))
     n, d = f"CAST({n} AS HUGEINT)", f"CAST({d} AS HUGEINT)"
     half_up = f"(2 * abs({n}) * 1000000000 + abs({d})) // (2 * abs({d}))"
     return f"CASE WHEN {den} <> 0 THEN sign({n}) * sign({d}) * ({half_up}) / 1000000000.0 END"
