@@ -1,11 +1,12 @@
 """Table sinks on plain Parquet: all-or-nothing replacement and insert-only append.
 
-A table is a folder.  ``full_refresh`` writes the new rows into a staging
-folder beside the table and swaps it in with two renames, so readers see either
-the old rows or the new rows; a failed write leaves the old table in place.
-Renames are atomic on HDFS and local disks; the swap assumes one writer per
-table.  File-system calls go through Hadoop's ``FileSystem`` so the same code
-runs on any cluster storage.
+A table is a folder.  Rows lie in immutable parts, ``<table>/parts/__part=<id>/``, and
+each file in ``<table>/versions/`` lists the parts of one version; the last one counts.
+A write first stores a new part and then adds one version file by a rename, so a stop
+at any point leaves the version before it whole, and readers of an older version keep
+their files.  Older versions stay until the table's owner removes them.  One writer per
+table is assumed.  File-system calls go through Hadoop's ``FileSystem``, so the same
+code runs on any cluster storage.
 """
 
 from __future__ import annotations
@@ -32,12 +33,58 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
-    """A stored table, with the spec's schema and column order when one is given."""
+def _last_version(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """Number and parts of the version that counts; ``(0, [])`` for a table never written."""
+    fs, folder, jvm = _fs(spark, f"{path.rstrip('/')}/versions")
+    if not fs.exists(folder):
+        return 0, []
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    number = max((int(n) for n in names if n.isdigit()), default=0)
+    if not number:
+        return 0, []
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, f"{number:012d}"))
+    try:
+        return number, jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
+    finally:
+        stream.close()
+
+
+def _switch(spark: SparkSession, path: str, number: int, parts: Sequence[str]) -> None:
+    """Make ``parts`` the table's version ``number``."""
+    fs, folder, jvm = _fs(spark, f"{path.rstrip('/')}/versions")
+    fs.mkdirs(folder)
+    draft = jvm.org.apache.hadoop.fs.Path(folder, f"_{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.writeBytes("\n".join(parts))
+    out.close()
+    if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(folder, f"{number:012d}")):
+        raise OSError(f"could not publish {path}")
+
+
+def _part_path(path: str, part: str) -> str:
+    return f"{path.rstrip('/')}/parts/__part={part}"
+
+
+def _read_parts(spark: SparkSession, path: str, parts: Sequence[str], spec: TableSpec | None) -> DataFrame:
+    reader = spark.read.option("basePath", f"{path.rstrip('/')}/parts")
+    folders = [_part_path(path, p) for p in parts]
     if spec is None:
-        return spark.read.parquet(path)
+        return reader.parquet(*folders).drop("__part")
     schema = StructType([StructField(n, t, True) for n, t in spec.columns])
-    return spark.read.schema(schema).parquet(path).select(*spec.names)
+    return reader.schema(schema).parquet(*folders).select(*spec.names)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a version of the table at ``path`` was ever published."""
+    return bool(_last_version(spark, path)[0])
+
+
+def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
+    """The table's last version, with the spec's schema and column order when one is given."""
+    number, parts = _last_version(spark, path)
+    if not number:
+        raise FileNotFoundError(f"no table at {path}")
+    return _read_parts(spark, path, parts, spec)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -55,7 +102,9 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _write(df: DataFrame, path: str, spec: TableSpec | None, mode: str) -> None:
+def _write(df: DataFrame, path: str, spec: TableSpec | None) -> str:
+    """Store ``df`` as a new part of the table, not yet visible; return the part's name."""
+    part = f"p{uuid.uuid4().hex}"
     out = df
     writer_cols: Sequence[str] = ()
     if spec is not None:
@@ -68,43 +117,18 @@ def _write(df: DataFrame, path: str, spec: TableSpec | None, mode: str) -> None:
             out = out.hint("rebalance", *spec.partition_by)
         if spec.cluster_by:
             out = out.sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
-    w = out.write.mode(mode)
+    w = out.write.mode("errorifexists")
     if writer_cols:
         w = w.partitionBy(*writer_cols)
-    w.parquet(path)
+    w.parquet(_part_path(path, part))
+    return part
 
 
 def full_refresh(spark: SparkSession, df: DataFrame, path: str, spec: TableSpec | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df``, all or nothing; return it read back."""
-    fs, target, jvm = _fs(spark, path)
-    tag = uuid.uuid4().hex[:12]
-    staging = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__staging_{tag}")
-    _write(df, staging.toString(), spec, "errorifexists")
-    previous = None
-    if fs.exists(target):
-        previous = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__previous_{tag}")
-        if not fs.rename(target, previous):
-            raise OSError(f"could not move {path} aside")
-    if not fs.rename(staging, target):
-        if previous is not None:
-            fs.rename(previous, target)
-        raise OSError(f"could not publish {path}")
-    if previous is not None:
-        fs.delete(previous, True)
-    return read_table(spark, path, spec)
-
-
-def append_rows(spark: SparkSession, df: DataFrame, path: str, spec: TableSpec | None = None) -> None:
-    """Add rows to a table; the existing files are never touched."""
-    _write(df, path, spec, "append")
-
-
-def read_or_empty(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The table at ``path``, or an empty frame with the spec's schema."""
-    if exists(spark, path):
-        return read_table(spark, path, spec)
-    schema = StructType([StructField(n, t, True) for n, t in spec.columns])
-    return spark.createDataFrame([], schema)
+    part = _write(df, path, spec)
+    _switch(spark, path, _last_version(spark, path)[0] + 1, [part])
+    return _read_parts(spark, path, [part], spec)
 
 
 def append_once(
@@ -119,27 +143,22 @@ def append_once(
     Existing rows whose ``status_column`` is NULL are dropped (they were never
     really published); every other existing row is kept unchanged, and only
     keys absent from it are added.  A rerun adds nothing.  When NULL-status
-    rows exist the table is rewritten through :func:`full_refresh`; otherwise
-    the new rows are appended.  Returns the table read back.
+    rows exist the kept rows are written anew with the additions; otherwise the
+    additions become one more part.  Returns the table read back.
     """
-    if not exists(spark, path):
-        _write(new, path, spec, "errorifexists")
-        return read_table(spark, path, spec)
-    existing = read_or_empty(spark, path, spec)
+    number, parts = _last_version(spark, path)
+    if not number:
+        return full_refresh(spark, new, path, spec)
+    existing = _read_parts(spark, path, parts, spec)
     kept = existing.filter(F.col(status_column).isNotNull())
-    has_unpublished = existing.filter(F.col(status_column).isNull()).limit(1).count() > 0
-    # Materialise the additions before touching the table they were checked against.
     additions = new.join(kept.select(*spec.keys), on=_null_safe_keys(new, kept, spec.keys), how="left_anti")
-    staged_path = f"{path.rstrip('/')}.__additions_{uuid.uuid4().hex[:12]}"
-    _write(additions, staged_path, spec, "errorifexists")
-    staged = read_table(spark, staged_path, spec)
-    if has_unpublished:
-        full_refresh(spark, kept.unionByName(staged.select(*spec.names)), path, spec)
-    else:
-        append_rows(spark, staged.select(*spec.names), path, spec)
-    fs, hstaged, _ = _fs(spark, staged_path)
-    fs.delete(hstaged, True)
-    return read_table(spark, path, spec)
+    if not existing.filter(F.col(status_column).isNull()).isEmpty():
+        return full_refresh(spark, kept.unionByName(additions.select(*spec.names)), path, spec)
+    added = _write(additions, path, spec)
+    if not _read_parts(spark, path, [added], spec).isEmpty():
+        parts = [*parts, added]
+        _switch(spark, path, number + 1, parts)
+    return _read_parts(spark, path, parts, spec)
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):

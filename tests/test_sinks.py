@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StringType
 
 from settlr.operators.contract import TableSpec
 from settlr.operators.dedup import dedup_latest
+from settlr.sinks import tables
 from settlr.sinks.tables import full_refresh, read_table
 
 SPEC = TableSpec(name="t", columns=[("k", StringType()), ("v", LongType())], keys=("k",))
@@ -25,6 +26,26 @@ def test_full_refresh_replaces_and_failed_load_keeps_old_rows(spark, scratch_dir
     assert sorted(r["k"] for r in read_table(spark, path, SPEC).collect()) == ["c"]
 
 
+def test_a_stop_before_the_switch_leaves_the_version_before(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/t"
+    publish = lambda rows: tables.append_once(spark, spark.createDataFrame(rows, "k string, v bigint"), path, SPEC, "v")
+    stored = lambda: sorted((r["k"], r["v"]) for r in read_table(spark, path, SPEC).collect())
+    publish([("a", 1)])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    for write in (lambda: publish([("b", 2)]),
+                  lambda: full_refresh(spark, spark.createDataFrame([("c", 3)], "k string, v bigint"), path, SPEC)):
+        with monkeypatch.context() as patch:
+            patch.setattr(tables, "_switch", stop)
+            with pytest.raises(RuntimeError):
+                write()
+        assert stored() == [("a", 1)]
+    publish([("a", 9), ("b", 2)])
+    assert stored() == [("a", 1), ("b", 2)]
+
+
 def test_dedup_keeps_latest_and_breaks_ties_deterministically(spark):
     # One hot key holds most rows; the latest load wins, ties resolved on the other columns.
     rows = [("hot", t, f"x{t % 7}") for t in range(2000)] + [("cold", 1, "a"), ("cold", 1, "b"), ("cold", 0, "z")]
