@@ -13,7 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlr.plans import billing, close, controls, cutoff, performance, profiling, report, trusted
+from settlr.plans import (
+    billing,
+    close,
+    controls,
+    cutoff,
+    cutoff_audit,
+    performance,
+    profiling,
+    record_profiles,
+    report,
+    trusted,
+)
 from settlr.sinks.tables import full_refresh, materialize
 from settlr.sources.raw import RAW_TABLES, read_raw, read_table, work_dir
 
@@ -196,6 +207,13 @@ def monthly_close_run(spark: SparkSession, root: str) -> DataFrame:
     return close.run_monthly_close(spark, read_raw(spark, root), work_dir(spark, "close"), AS_OF, PROCESSED_AT)
 
 
+def close_validation_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole close, then every control over the tables it stored."""
+    base = work_dir(spark, "close")
+    close.run_monthly_close(spark, read_raw(spark, root), base, AS_OF, PROCESSED_AT)
+    return close.validate_close(spark, base, AS_OF)
+
+
 # Controls -------------------------------------------------------------------
 
 def aging_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -501,6 +519,47 @@ def fanout_estimate(spark: SparkSession, root: str) -> DataFrame:
     return profiling.fanout_estimate(Inputs(spark, root).get("finance_edge", []))
 
 
+def _collections(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    inp = Inputs(spark, root)
+    totals = ["dt_pagamento", "vlr_total_esperado_brl", "vlr_juros_esperado_brl", "vlr_multa_esperada_brl",
+              "vlr_total_pago_brl", "vlr_juros_pago_brl", "vlr_multa_paga_brl"]
+    return (inp.get("charge", ["status_cobranca", "dt_pagamento", "ts_cancelamento", "vlr_cobranca_brl",
+                               "vlr_sem_descontos_brl", "vlr_desconto_temporario_brl"]),
+            inp.get("bank_slip", ["status_boleto", "vlr_boleto_brl", *totals]),
+            inp.get("pix", ["status_pix", "vlr_pix_brl", *totals]))
+
+
+def collection_status_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Charges, slips and pix per status."""
+    return record_profiles.collection_status_profile(*_collections(spark, root))
+
+
+def collection_amount_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts of charges, slips and pix, with the records that do not add up."""
+    return record_profiles.collection_amount_profile(*_collections(spark, root))
+
+
+def client_status_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Client-months per processing stage and status."""
+    return record_profiles.client_status_profile(Inputs(spark, root).get("client_month", [
+        "etapa_processamento", "status_processamento", "qtd_creditos_faturados_kwh", "vlr_gmv_gerador_brl"]))
+
+
+def balance_check_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Client-months that pass and fail the credit-balance checks."""
+    return record_profiles.balance_check_summary(Inputs(spark, root).get("client_month", [
+        "saldo_bop_kwh", "saldo_eop_kwh", "qtd_churn_kwh", "qtd_creditos_recebidos_mes_kwh",
+        "qtd_creditos_recebidos_meses_anteriores_kwh", "qtd_creditos_faturados_kwh", "qtd_creditos_compensados_mes_kwh",
+        "qtd_creditos_compensados_meses_anteriores_kwh"]))
+
+
+def client_schedule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Client-months by number of rate schedules valid for them."""
+    inp = Inputs(spark, root)
+    return record_profiles.client_schedule_coverage(
+        inp.get("client_month", ["gerador", "cod_distribuidora"]), inp.get("rate_tier", TIER_COLUMNS))
+
+
 # The older cut-off report family --------------------------------------------
 
 def best_instrument(spark: SparkSession, root: str) -> DataFrame:
@@ -549,6 +608,28 @@ def event_date_bounds(spark: SparkSession, root: str) -> DataFrame:
     return cutoff.event_date_bounds(inp.charge, inp.billing)
 
 
+def _cutoff_settlement(inp: Inputs) -> DataFrame:
+    paid = ["vlr_total_pago_brl", "vlr_juros_pago_brl", "vlr_multa_paga_brl"]
+    return cutoff_audit.settlement_by_cutoff(
+        inp.get("charge", ["status_cobranca", "dt_pagamento"]), inp.get("billing", ["ts_criado_em"]),
+        inp.get("finance_edge", []), inp.get("bank_slip", paid), inp.get("pix", paid), inp.get("client_month", DELIVERY_COLUMNS))
+
+
+DELIVERY_COLUMNS = ["gerador", "usina", "cod_distribuidora", "vlr_gmv_gerador_brl", "qtd_creditos_faturados_kwh",
+                    "qtd_creditos_recebidos_mes_kwh"]
+
+
+def cutoff_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """What each plant was charged and paid per report month under the older calendar."""
+    return _cutoff_settlement(Inputs(spark, root))
+
+
+def cutoff_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Six delivery ratios per plant-month as the older report measured them."""
+    inp = Inputs(spark, root)
+    return cutoff_audit.delivery_by_cutoff(inp.plant_month, inp.get("client_month", DELIVERY_COLUMNS), _cutoff_settlement(inp))
+
+
 def _trusted(inp: Inputs) -> dict:
     return {n: getattr(inp, n) for n in ("charge", "billing", "finance_edge", "bank_slip", "pix", "client_month",
                                          "plant_month", "rate_tier")}
@@ -627,6 +708,14 @@ def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.load_raw_tables(spark, _landed(spark, root), work_dir(spark, "raw"), LOAD_TIME)
 
 
+def landing_close_run(spark: SparkSession, root: str) -> DataFrame:
+    """Landed source databases registered, loaded and closed; returns the published report."""
+    from settlr.plans.landed_close import run_landed_close
+
+    return run_landed_close(spark, read_table(spark, root, "landed_databases"), work_dir(spark, "landed-close"), AS_OF,
+                            PROCESSED_AT)
+
+
 def ndjson_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Raw billings exported as JSON lines and read back with their schema."""
     from settlr.sources import ndjson

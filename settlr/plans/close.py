@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from settlr.plans import billing, performance, report, trusted
-from settlr.sinks.tables import full_refresh
+from settlr.plans import billing, controls, performance, report, trusted
+from settlr.sinks.tables import full_refresh, read_table
 
 
 def run_monthly_close(
@@ -60,3 +61,32 @@ def run_monthly_close(
         published.createOrReplaceTempView(f"{view_prefix}monthly_report")
         report.report_presentation(published).createOrReplaceTempView(f"{view_prefix}report_presentation")
     return published
+
+
+def validate_close(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """One verdict per control over the tables that a close stored under ``root``."""
+    def stored(name: str, spec) -> DataFrame:
+        return read_table(spark, f"{root}/{name}", spec)
+
+    clients, plants, tiers = (stored(n, trusted.SPECS[n]) for n in ("client_month", "plant_month", "rate_tier"))
+    billed = stored("client_billing", billing.CLIENT_BILLING)
+    ledger = stored("settlement_ledger", billing.SETTLEMENT_LEDGER)
+    closed = report.closed_rows(stored("plant_performance", performance.PLANT_PERFORMANCE))
+    published = stored("monthly_report", report.MONTHLY_REPORT)
+    violations = {
+        "chave_cliente_mes": controls.check_unique_grain(clients, trusted.CLIENT_MONTH.keys),
+        "chave_relatorio": controls.check_unique_grain(published, performance.PLANT_KEY),
+        "faixa_take_rate": report.tier_coverage(closed, tiers).filter("violacao"),
+        "coerencia_flags": controls.check_flag_coherence(billed),
+        "decomposicao_liquidado": controls.check_decomposition(billed),
+        "razao_vs_detalhe": controls.check_ledger_vs_detail(billed, ledger),
+        "maturidade": controls.check_maturity(published, as_of),
+        "formulas_repasse": controls.check_payout_formulas(published),
+        "mes_desconto_tusd": controls.check_deduction_month(published, plants),
+    }
+    verdicts = None
+    for name, rows in violations.items():
+        n = F.count("*")
+        one = rows.agg(n.alias("qtd_violacoes"), (n == 0).alias("aprovado")).select(F.lit(name).alias("controle"), "*")
+        verdicts = one if verdicts is None else verdicts.unionByName(one)
+    return verdicts

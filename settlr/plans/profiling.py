@@ -263,15 +263,22 @@ def balance_continuity(clients: DataFrame, tol: float = 0.000001) -> DataFrame:
     ).select("id_instalacao", "dt_mes_referencia", "saldo_bop_kwh", "saldo_eop_anterior", diff.cast(OUT).alias("diferenca"))
 
 
-def balance_reconciliation(clients: DataFrame, tol: float = 0.02) -> DataFrame:
-    """Client-months whose credit balance or billed credits do not reconcile, worst first."""
+def balance_gaps() -> tuple[Column, Column]:
+    """Closing balance less what the movements make it, and billed credits less offset ones."""
     c = lambda n: money(F.col(n))
-    ds = money(c("saldo_eop_kwh") - money(c("saldo_bop_kwh") + c("qtd_creditos_recebidos_mes_kwh")
+    balance = money(c("saldo_eop_kwh") - money(c("saldo_bop_kwh") + c("qtd_creditos_recebidos_mes_kwh")
                                           + c("qtd_creditos_recebidos_meses_anteriores_kwh")
                                           - c("qtd_creditos_compensados_mes_kwh")
                                           - c("qtd_creditos_compensados_meses_anteriores_kwh")))
-    dfat = money(c("qtd_creditos_faturados_kwh") - money(c("qtd_creditos_compensados_mes_kwh")
+    billed = money(c("qtd_creditos_faturados_kwh") - money(c("qtd_creditos_compensados_mes_kwh")
                                                        + c("qtd_creditos_compensados_meses_anteriores_kwh")))
+    return balance, billed
+
+
+def balance_reconciliation(clients: DataFrame, tol: float = 0.02) -> DataFrame:
+    """Client-months whose credit balance or billed credits do not reconcile, worst first."""
+    c = lambda n: money(F.col(n))
+    ds, dfat = balance_gaps()
     t = F.lit(tol).cast("decimal(10,6)")
     neg = (F.coalesce(F.col("qtd_creditos_compensados_mes_kwh") < 0, F.lit(False))
            | F.coalesce(F.col("qtd_creditos_compensados_meses_anteriores_kwh") < 0, F.lit(False)))

@@ -102,9 +102,9 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _write(df: DataFrame, path: str, spec: TableSpec | None) -> str:
+def _write(df: DataFrame, path: str, spec: TableSpec | None, label: str = "p") -> str:
     """Store ``df`` as a new part of the table, not yet visible; return the part's name."""
-    part = f"p{uuid.uuid4().hex}"
+    part = f"{label}.{uuid.uuid4().hex}"
     out = df
     writer_cols: Sequence[str] = ()
     if spec is not None:
@@ -131,6 +131,20 @@ def full_refresh(spark: SparkSession, df: DataFrame, path: str, spec: TableSpec
     return _read_parts(spark, path, [part], spec)
 
 
+def replace_together(spark: SparkSession, members: dict[str, DataFrame], path: str) -> None:
+    """Replace all tables kept together under ``path``, or none of them."""
+    parts = [_write(df, path, None, name) for name, df in members.items()]
+    _switch(spark, path, _last_version(spark, path)[0] + 1, parts)
+
+
+def read_member(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One of the tables kept together under ``path``."""
+    parts = [p for p in _last_version(spark, path)[1] if p.rpartition(".")[0] == name]
+    if not parts:
+        raise FileNotFoundError(f"no table {name} at {path}")
+    return _read_parts(spark, path, parts, None)
+
+
 def append_once(
     spark: SparkSession,
     new: DataFrame,
