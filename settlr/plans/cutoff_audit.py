@@ -107,3 +107,48 @@ def delivery_by_cutoff(plants: DataFrame, clients: DataFrame, settlement: DataFr
     return plants.join(served, on, "left").join(paid, on, "left").select(
         *CUTOFF_KEY, "dt_mes_referencia", *[F.col(c).cast(OUT).alias(c) for c in kwh],
         *[div(F.col(a), b).cast(OUT).alias(name) for name, (a, b) in ratios.items()])
+
+
+def _settlement_sql() -> str:
+    """Reference SQL (DuckDB dialect): every attempt joined out and every event paired with its report months."""
+    from settlr.plans import trusted
+
+    tables = ("client_month", "charge", "billing", "bank_slip", "pix", "finance_edge")
+    sums = {"valor_liquidado_gerador": "gmv", "valor_liquidado_ex_multa_juros": "net",
+            "multa_juros_total_recebido": "extras", "creditos_faturados_liquidados": "kwh"}
+    now = "period = r AND paid < r + INTERVAL 2 MONTH"
+    before = "period < r AND paid = r + INTERVAL 1 MONTH"
+    columns = ",\n".join(
+        f"CAST(sum(CASE WHEN {now} THEN {c} ELSE 0 END) AS DECIMAL(38,9)) AS {n}_mes,\n"
+        f"CAST(sum(CASE WHEN {before} THEN {c} ELSE 0 END) AS DECIMAL(38,9)) AS {n}_meses_anteriores" for n, c in sums.items())
+    return "WITH " + ",\n".join(f"{t} AS ({getattr(trusted, f'TRUSTED_{t.upper()}_SQL')})" for t in tables) + f""",
+paid_by AS (
+  SELECT 'boleto' AS kind, id_grafo_boleto AS node, vlr_total_pago_brl t, vlr_juros_pago_brl i, vlr_multa_paga_brl f FROM bank_slip
+  UNION ALL SELECT 'pix', id_grafo_pix, vlr_total_pago_brl, vlr_juros_pago_brl, vlr_multa_paga_brl FROM pix
+),
+attempt AS (
+  SELECT e.id_grafo_origem AS billing_node, e.tipo_entidade_destino AS kind, trunc(t - i - f) AS net, trunc(i + f) AS extras
+  FROM finance_edge e LEFT JOIN paid_by p ON p.node = e.id_grafo_destino
+  WHERE e.tipo_entidade_destino IN ('boleto', 'pix')
+),
+event AS (
+  SELECT c.gerador, c.usina, c.cod_distribuidora, c.dt_mes_referencia AS period, date_trunc('month', ch.dt_pagamento) AS paid,
+         b.ts_criado_em IS NOT NULL AS issued, c.vlr_gmv_gerador_brl AS gmv, c.qtd_creditos_faturados_kwh AS kwh, a.net, a.extras
+  FROM finance_edge e
+  JOIN charge ch ON ch.id_grafo_cobranca = e.id_grafo_destino AND ch.status_cobranca IN ('waitingPayment', 'paid')
+  JOIN billing b ON b.id_grafo_faturamento = e.id_grafo_origem
+  JOIN client_month c ON c.id_instalacao = ch.id_instalacao AND c.dt_mes_referencia = ch.dt_mes_referencia
+  CROSS JOIN (VALUES ('boleto'), ('pix')) k(kind)
+  LEFT JOIN attempt a ON a.billing_node = b.id_grafo_faturamento AND a.kind = k.kind
+),
+report_month AS (SELECT DISTINCT CAST(period - INTERVAL 2 MONTH AS DATE) AS r FROM event)
+SELECT gerador, usina, cod_distribuidora, r AS mes_relatorio,
+       CAST(sum(CASE WHEN period = r AND issued THEN gmv ELSE 0 END) AS DECIMAL(38,9)) AS cobranca_gerador_mes,
+       CAST(0 AS DECIMAL(38,9)) AS cobranca_gerador_meses_anteriores,
+       {columns}
+FROM event JOIN report_month ON period <= r
+GROUP BY ALL
+"""
+
+
+SETTLEMENT_BY_CUTOFF_SQL = _settlement_sql()

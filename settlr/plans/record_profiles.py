@@ -14,7 +14,11 @@ COLLECTIONS = {
     "boleto": ("status_boleto", "vlr_boleto_brl", True),
     "pix": ("status_pix", "vlr_pix_brl", True),
 }
-_ABSENT = F.lit(None).cast("bigint")
+
+
+def _absent() -> Column:
+    """The count of something that a kind of record does not have."""
+    return F.max(F.lit(None).cast("bigint"))
 
 
 def _stacked(tables: dict[str, DataFrame], profile) -> DataFrame:
@@ -25,11 +29,11 @@ def _stacked(tables: dict[str, DataFrame], profile) -> DataFrame:
 def collection_status_profile(charges: DataFrame, slips: DataFrame, pix: DataFrame) -> DataFrame:
     """Charges, slips and pix per status: records, missing payment facts, cancellations and amount."""
     def profile(df: DataFrame, kind: str, status: str, amount: str, has_totals: bool) -> DataFrame:
-        missing = lambda c: F.count_if(F.col(c).isNull()) if has_totals else F.max(_ABSENT)
+        missing = lambda c: F.count_if(F.col(c).isNull()) if has_totals else _absent()
         return df.groupBy(F.col(status).alias("status")).agg(
             F.count("*").alias("qtd_registros"),
             F.count_if(F.col("dt_pagamento").isNull()).alias("qtd_sem_data_pagamento"),
-            (F.max(_ABSENT) if has_totals else F.count("ts_cancelamento")).alias("qtd_com_cancelamento"),
+            (_absent() if has_totals else F.count("ts_cancelamento")).alias("qtd_com_cancelamento"),
             missing("vlr_total_esperado_brl").alias("qtd_sem_total_esperado"),
             missing("vlr_total_pago_brl").alias("qtd_sem_total_pago"),
             F.sum(nz(F.col(amount))).cast(OUT).alias("valor_total_brl"),
@@ -46,14 +50,14 @@ def collection_amount_profile(charges: DataFrame, slips: DataFrame, pix: DataFra
         value = m(amount)
         if has_totals:
             counts = [
-                F.max(_ABSENT),
+                _absent(),
                 F.count_if(m("vlr_total_esperado_brl") != value + m("vlr_juros_esperado_brl") + m("vlr_multa_esperada_brl")),
                 F.count_if(m("vlr_total_pago_brl") != value + m("vlr_juros_pago_brl") + m("vlr_multa_paga_brl")),
                 F.count_if(m("vlr_total_pago_brl") - m("vlr_juros_pago_brl") - m("vlr_multa_paga_brl") < 0),
             ]
         else:
             expected = m("vlr_sem_descontos_brl") - m("vlr_desconto_temporario_brl")
-            counts = [F.count_if(value != expected), *[F.max(_ABSENT)] * 3]
+            counts = [F.count_if(value != expected), *[_absent()] * 3]
         names = ("divergencias_desconto", "divergencias_total_esperado", "divergencias_total_pago",
                  "valores_liquidos_negativos")
         return df.agg(

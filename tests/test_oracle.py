@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from settlr.plans import controls, profiling, trusted
+from settlr.plans import controls, cutoff_audit, profiling, trusted
 from settlr.plans import cutoff as cutoff_module
 from settlr.sources.raw import RAW_TABLES, read_raw
 
@@ -65,6 +65,9 @@ CASES.update({
 })
 
 
+CASES["settlement_by_cutoff"] = (
+    lambda raw: cutoff_audit.settlement_by_cutoff(*[_t(n)(raw) for n in (
+        "charge", "billing", "finance_edge", "bank_slip", "pix", "client_month")]), cutoff_audit.SETTLEMENT_BY_CUTOFF_SQL)
 CASES["payment_instruments"] = (lambda raw: trusted.payment_instruments(_t("bank_slip")(raw), _t("pix")(raw),
                                                                         _t("finance_edge")(raw)),
                                 trusted.PAYMENT_INSTRUMENTS_SQL)
