@@ -5,6 +5,8 @@ Each stage works on all rows that the one before kept, and its result is stored.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from settlr.llm import compression_bands, disclosure, ngram_join, source_mix, tree_bpe
@@ -19,8 +21,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares nine tenths of its word triples."""
-    return ngram_join.without_copies(docs)
+    """One document of each group that shares four fifths of its runs of five words."""
+    return ngram_join.without_copies(docs, width=5, share=Fraction(4, 5))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

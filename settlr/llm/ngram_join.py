@@ -27,22 +27,28 @@ from settlr.sinks.tables import materialize
 
 #: Weight of a block's half and of a task; a document weighs its n-grams and DOCUMENT for its row in the product.
 BLOCK, TASK, DOCUMENT = 500_000, 2_000_000, 300
+#: N-grams in a part on average below which small parts are left out, and how often a set is dealt for that at most.
+SMALL, DEALS = 5, 32
 #: Cells of the dense piece of the matrix that is multiplied at once.
 CELLS = 4_000_000
 
 
-def size_classes(size: int, share: Fraction) -> list[tuple[int, int]]:
-    """(class, parts) for each size class in which a set of ``size`` can be linked.
+def size_classes(size: int, share: Fraction) -> list[tuple[int, int, int, int]]:
+    """(class, most, parts, deals) for each size class in which a set of ``size`` can be linked.
 
     A class spans sizes ``[low, high)``.  If the smaller of two linked sets lies in it,
-    the sets differ in fewer than ``parts`` elements, and the larger lies in it or
-    just above it.
+    the sets differ in at most ``most`` elements, fewer than there are parts, and the
+    larger lies in it or just above it.  Where so many parts would be small, there are
+    more of them, and more than one deal, so that :func:`part_codes` can leave out the smallest.
     """
     number, low, high = 0, 1, 9
     found = []
     while low * share <= size:
         if size < high or size * share < high:
-            found.append((number, int((high - 1) * (1 - share) / share) + 1))
+            parts = int((high - 1) * (1 - share) / share) + 1
+            spare = parts < high // 2 and high - 1 < SMALL * parts
+            found.append((number, int(min(size, high - 1) * (1 - share) / share),
+                          high // 2 if spare else parts, DEALS if spare else 1))
         number, low, high = number + 1, high, high * 5 // 4 + 1
         if low > size:
             break
@@ -50,16 +56,32 @@ def size_classes(size: int, share: Fraction) -> list[tuple[int, int]]:
 
 
 def part_codes(grams: np.ndarray, share: Fraction) -> np.ndarray:
-    """A code for the n-grams in each part of a document's set, for each of its size classes."""
+    """A code for the n-grams in each part of a document's set, for each of its size classes.
+
+    An empty part, or one with a single common n-gram, is equal in very many documents.
+    If more parts hold two n-grams or more than linked sets can differ in, one of these is
+    equal in both, and they suffice.  Otherwise the set is dealt anew as well, and after
+    the last deal all its parts count.
+    """
     found = []
     spread = mixed(grams)
-    for number, parts in size_classes(len(grams), share):
-        part = (spread >> np.uint64(20)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        held, begin = np.unique(part[order], return_index=True)
-        sums = np.zeros(parts, dtype=np.uint64)
-        sums[held.astype(np.int64)] = np.add.reduceat(spread[order], begin)
-        found.append(mixed(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number)))
+    for number, most, parts, deals in size_classes(len(grams), share):
+        for deal in range(deals):
+            dealt = mixed(spread + np.uint64(deal)) if deal else spread
+            part = (dealt >> np.uint64(20)) % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            held, begin = np.unique(part[order], return_index=True)
+            sums = np.zeros(parts, dtype=np.uint64)
+            sums[held.astype(np.int64)] = np.add.reduceat(spread[order], begin)
+            codes = mixed(sums + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                          + np.uint64(number + (deal << 32)))
+            if deals > 1:
+                large = np.bincount(part.astype(np.int64), minlength=parts) > 1
+                found.append(codes[large])
+                if large.sum() > most:
+                    break
+        else:
+            found.append(codes)
     return np.concatenate(found) if found else grams
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import collections
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from settlr.llm import (
     compression_bands,
     disclosure,
@@ -125,18 +127,37 @@ def test_similar_documents(documents, rows, nothing):
     assert ngram_join.link(nothing).count() == 0
 
 
-def test_linked_sets_share_a_part():
+def test_pipeline_drops_copies_with_a_passage_replaced(spark):
+    """A replaced passage of 20 in 300 words leaves 0.85 of the runs of five words, and 0.86 of the triples."""
+    base = [f"w{k}" for k in range(300)]
+    changed = base[:100] + [f"x{k}" for k in range(20)] + base[120:]
+    more = base[:100] + [f"y{k}" for k in range(40)] + base[140:]
+    documents = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate((base, changed, more))], "doc_id long, text string")
+    assert {r[0] for r in corpus_pipeline.near_duplicates(spark, documents, "").collect()} == {0, 2}
+    assert ngram_join.without_copies(documents).count() == 3
+
+
+@pytest.mark.parametrize("share", [Fraction(9, 10), Fraction(4, 5), Fraction(1, 2)])
+def test_linked_sets_share_a_part(share):
     """Sets that differ as much as the threshold allows still have an equal part."""
     pick = np.random.default_rng(3)
-    for size in (10, 19, 95, 300, 2000):
+    for size in (4, 7, 10, 19, 95, 300, 2000):
         for _ in range(30):
             common = pick.integers(0, 1 << 62, size).astype(np.uint64)
-            extra = pick.integers(0, 1 << 62, size // 9).astype(np.uint64)
-            a, b = np.unique(common), np.unique(np.concatenate([common, extra]))
-            share = ngram_join.Fraction(9, 10)
+            extra = pick.integers(0, 1 << 62, int(size * (1 - share) / share)).astype(np.uint64)
+            cut = pick.integers(0, len(extra) + 1)
+            # Either one set holds the other, or both hold elements of their own.
+            a, b = (np.unique(np.concatenate([common, x])) for x in (extra[:cut], extra[cut:]))
             assert len(np.intersect1d(ngram_join.part_codes(a, share), ngram_join.part_codes(b, share)))
 
 
+def test_unrelated_sets_share_no_part():
+    pick = np.random.default_rng(4)
+    codes = [np.unique(ngram_join.part_codes(np.unique(pick.integers(0, 1 << 62, pick.integers(50, 500)).astype(np.uint64)),
+                                             Fraction(4, 5))) for _ in range(500)]
+    assert len(np.unique(np.concatenate(codes))) == sum(map(len, codes))
+
+
 def test_repeated_passages(documents, rows, nothing):
     seen, expected = {}, collections.Counter()
     for doc_id, text, *_ in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
