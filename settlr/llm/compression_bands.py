@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from settlr.llm.words import texts, window_codes, word_codes
 
 #: (bytes from which the band holds, lowest ratio, highest ratio) of a whole document.
-#: Short texts carry the frame's fixed cost and share little, so their band lies higher.
-DOCUMENT_BANDS = ((0, 0.0, 9.9), (200, 0.20, 0.98), (1_000, 0.16, 0.85), (5_000, 0.12, 0.75), (20_000, 0.08, 0.70))
+#: Short texts carry the frame's fixed cost and share little, so their band lies higher.  The highest ratio lies
+#: between prose (0.72 at 500 bytes, 0.44 at 20,000) and base64, which has 6 bits in 8 and its spaces (0.82 and 0.72).
+DOCUMENT_BANDS = ((0, 0.0, 9.9), (200, 0.20, 0.81), (300, 0.20, 0.80), (500, 0.20, 0.75), (1_000, 0.16, 0.70),
+                  (5_000, 0.12, 0.68), (20_000, 0.08, 0.66))
 #: Bytes in a chunk, its lowest and highest ratio, and the share of chunks that may lie outside.
-CHUNK, CHUNK_LOW, CHUNK_HIGH, CHUNK_SHARE = 4096, 0.12, 0.80, 0.5
+CHUNK, CHUNK_LOW, CHUNK_HIGH, CHUNK_SHARE = 4096, 0.12, 0.68, 0.5
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 

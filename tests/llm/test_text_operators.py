@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import os
 import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -204,6 +206,22 @@ def test_quality_rules(documents, rows, nothing):
     assert compression_bands.judge(nothing).count() == 0
 
 
+def test_encoded_text_is_rejected_at_every_length(data_dir):
+    """Prose passes and base64, made up from random bytes, does not; nor does prose with a long encoded stretch."""
+    prose = " ".join(t for t in pq.read_table(f"{data_dir}/sf0.01/documents.parquet")["text"].to_pylist() if t).encode()
+    rules, pick = compression_bands.Rules(), random.Random(7)
+    plain = lambda size: prose[:size].decode(errors="ignore").encode()
+
+    def encoded(size: int) -> bytes:
+        data, width = base64.b64encode(pick.randbytes(size)), min(12, size // 52 - 1)
+        return b" ".join(data[k:k + width] for k in range(0, size, width))[:size]
+
+    for size in (250, 299, 400, 499, 700, 999, 1_000, 1_999, 4_999, 5_000, 9_000, 19_999, 20_000, 60_000):
+        assert not rules.measure(encoded(size))[6]
+        assert size < 400 or rules.measure(plain(size))[6]
+    assert not rules.measure(plain(16_000) + encoded(26_000))[6]
+
+
 def test_personal_data(spark):
     # Invented addresses and numbers.
     texts = ["Write to ann.lee@mail.example.com or +1 (555) 010-9999 now", "4111 1111 1111 1111 from 10.0.0.255, not 10.0.0.256",
