@@ -4,11 +4,11 @@ The model predicts each token from the ones before: the context's word vectors,
 scaled by weights for its distance, add up to a vector, and its product with a
 candidate's vector plus a bias is the candidate's score.  Training contrasts every
 token with noise tokens, so no normaliser is needed there; each task trains on its
-documents from the same start, and the parameters are averaged.  For scoring, batched
-matrix products give the scores of all candidates and with them normalised
-probabilities.
+documents from the same start, and the parameters are averaged.  For scoring, the
+probability of a candidate is that of its group times its own inside the group, so two
+short products for each token normalise over all candidates.
 
-Candidates are the most frequent words, the end of a text, and classes of all other
+Candidates are all held words, the end of a text among them, and classes of the rarer
 words by their last letters.  Inside a class, a word's probability follows its count,
 with one added, and each class keeps one count for unknown words.
 """
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +30,16 @@ from settlr.llm.words import texts
 from settlr.sinks.tables import materialize
 
 END = b""  # no word is empty
-CLASSES, EXPLICIT = 64, 192
-#: Words whose counts every task holds; the counts of rarer ones are joined.
+CLASSES = 64
+#: Words that have vectors and whose counts every task holds; the counts of rarer ones are joined.
 HELD = 1 << 18
 WIDTH, CONTEXT, NOISE, STEP, RATE = 16, 4, 32, 2048, 0.1
-#: Tokens scored at once; their products with all candidates fit a processor's cache.
+#: Squared slope that each parameter starts with; a word that a step meets once has slopes of about 1 / STEP.
+FIRST = 1e-6
+#: Tokens scored at once; their products with a group fit a processor's cache.
 CACHED = 256
+#: Rows of parameters that are averaged together.
+ROWS = 256
 
 
 def word_class(word: bytes) -> int:
@@ -74,7 +79,7 @@ class Tokens:
     counts: np.ndarray      # of held words
     candidate: np.ndarray   # of held words, then, by negative number, of the classes
     share: np.ndarray       # of each candidate among all tokens
-    mass: np.ndarray        # counts in each candidate with one added for each word; 0 for explicit ones
+    mass: np.ndarray        # counts in each class with one added for each word
 
     @classmethod
     def of(cls, counts: DataFrame) -> Tokens:
@@ -88,126 +93,127 @@ class Tokens:
         order = sorted(range(len(held["word"])), key=lambda k: (-held["n"][k], held["word"][k]))
         words, numbers = [held["word"][k] for k in order], np.array([held["n"][k] for k in order], np.int64)
         classes = np.array([held["class"][k] for k in order], np.int32)
-        explicit = np.zeros(len(words), bool)
-        explicit[:EXPLICIT - 1] = True
-        if END in words:
-            explicit[words.index(END)] = True
-        candidate = np.where(explicit, CLASSES + np.cumsum(explicit) - 1, classes)
         sums = {r[0]: r[1:] for r in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect()}
-        share, mass = np.zeros(CLASSES + EXPLICIT), np.zeros(CLASSES + EXPLICIT)
-        for k, (n, kinds) in sums.items():
-            mine = explicit & (classes == k)
-            share[k] = n - numbers[mine].sum()
-            mass[k] = share[k] + kinds - mine.sum()
-        mass[:CLASSES] += 1
-        np.add.at(share, candidate[explicit], numbers[explicit])
+        rest, kinds = (np.array([sums.get(k, (0, 0))[i] for k in range(CLASSES)], np.float64) for i in (0, 1))
+        rest -= np.bincount(classes, numbers, CLASSES)
+        mass = rest + kinds - np.bincount(classes, minlength=CLASSES) + 1
+        share = np.concatenate([rest, numbers])
         share = (share + 1) / (share + 1).sum()
         return cls(total, distinct, Lexicon({w: k for k, w in enumerate(words)}), numbers,
-                   np.concatenate([candidate, np.arange(CLASSES)[::-1]]).astype(np.int32), share, mass)
+                   np.concatenate([CLASSES + np.arange(len(words)), np.arange(CLASSES)[::-1]]).astype(np.int32), share, mass)
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.lexicon.__getitem__, words), np.int32, len(words))
 
 
-@dataclass
 class Model:
-    """Context and candidate vectors, biases and the weights of each distance."""
+    """One row of parameters for each candidate, each group of candidates and each distance.
 
-    context: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
-    weight: np.ndarray
+    A row holds a context vector, a target vector and a bias; groups have no context, and
+    distances have their weights in its place.  Groups are runs of candidates; the rarer these
+    are, the more a group has, which makes the products of a token shortest on average.
+    """
 
-    @classmethod
-    def start(cls, share: np.ndarray) -> Model:
+    def __init__(self, share: np.ndarray):
         """Predicts each candidate's share of all tokens, whatever the context."""
-        random = np.random.default_rng(5)
-        vectors = lambda scale: random.normal(0, scale, (len(share), WIDTH)).astype(np.float32)
-        return cls(vectors(0.3), vectors(0.01), np.log(share).astype(np.float32), np.ones((CONTEXT, WIDTH), np.float32))
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in vars(self).values()])
-
-    def filled(self, values: np.ndarray) -> Model:
-        parts = list(vars(self).values())
-        cuts = np.cumsum([x.size for x in parts])[:-1]
-        return Model(*(v.reshape(x.shape).astype(np.float32) for v, x in zip(np.split(values, cuts), parts, strict=True)))
+        self.number, run = len(share), np.cumsum(np.sqrt(share)).astype(np.int64)
+        begin = np.flatnonzero(np.diff(run, prepend=-1))
+        self.begin, self.group = np.append(begin, len(share)), np.repeat(np.arange(len(begin)), np.diff(begin, append=len(share)))
+        self.shares = share, np.add.reduceat(share, begin)
+        random, both = np.random.default_rng(5), np.concatenate(self.shares)
+        self.values = np.zeros((len(both) + CONTEXT, 2 * WIDTH + 1), np.float32)
+        self.values[:len(share), :WIDTH] = random.normal(0, 0.3, (len(share), WIDTH))
+        self.values[:len(both), WIDTH:-1] = random.normal(0, 0.01, (len(both), WIDTH))
+        self.values[:len(both), -1] = np.log(both)
+        self.values[len(both):, :WIDTH] = 1
 
     def predicted(self, tokens: np.ndarray) -> np.ndarray:
         """The vector expected at each place from :data:`CONTEXT` on."""
-        vectors = self.context[tokens]
+        vectors, weight = self.values.take(tokens, axis=0)[:, :WIDTH], self.values[-CONTEXT:, :WIDTH]
         n = len(tokens) - CONTEXT
-        return sum(vectors[CONTEXT - 1 - k:CONTEXT - 1 - k + n] * self.weight[k] for k in range(CONTEXT))
+        return sum(vectors[CONTEXT - 1 - k:CONTEXT - 1 - k + n] * weight[k] for k in range(CONTEXT))
+
+    def log_shares(self, expected: np.ndarray, aim: np.ndarray, begin: int, end: int) -> np.ndarray:
+        """Natural logarithm of the probability of each row ``aim`` among those from ``begin`` to ``end``."""
+        # The bias is one more element, so that the product adds it.
+        target = np.ascontiguousarray(self.values[begin:end, WIDTH:].T)
+        expected = np.column_stack([expected, np.ones(len(expected), np.float32)])
+        found, ones = np.empty(len(aim)), np.ones(end - begin, np.float32)
+        for k in range(0, len(aim), CACHED):
+            scores = expected[k:k + CACHED] @ target
+            found[k:k + CACHED] = scores[np.arange(len(scores)), aim[k:k + CACHED] - begin]
+            with np.errstate(over="ignore"):
+                whole = np.exp(scores, out=scores) @ ones
+            fits = (whole > 1e-30) & (whole < 1e30)
+            found[k:k + CACHED] -= np.log(np.where(fits, whole, 1))
+            odd = np.flatnonzero(~fits)
+            if len(odd):  # out of a float's range: the largest score is taken off first
+                scores = (expected[k + odd] @ target).astype(np.float64)
+                found[k + odd] -= np.logaddexp.reduce(scores, axis=1)
+        return found
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each token from :data:`CONTEXT` on.
-
-        A candidate's score is a sum over distances, so one matrix product for each
-        distance gives what every token there adds to every candidate's score.
-        """
-        parts = [(self.context * weight) @ self.target.T for weight in self.weight]
-        # The largest is taken off each row, so that the products below stay in range.
-        powers = [np.exp(p - p.max(axis=1, keepdims=True)) for p in parts]
-        tops, bias = [p.max(axis=1) for p in parts], np.exp(self.bias)
-        found, aim = self.bias[tokens[CONTEXT:]].astype(np.float64), tokens[CONTEXT:]
-        for k in range(0, len(found), CACHED):
-            n = min(CACHED, len(found) - k)
-            near = [tokens[k + CONTEXT - 1 - d:k + CONTEXT - 1 - d + n] for d in range(CONTEXT)]
-            whole = powers[0][near[0]]
-            for power, seen in zip(powers[1:], near[1:], strict=True):
-                whole *= power[seen]
-            found[k:k + n] -= np.log(np.maximum(whole @ bias, 1e-37))
-            for part, top, seen in zip(parts, tops, near, strict=True):
-                found[k:k + n] += part[seen, aim[k:k + n]] - top[seen]
+        """Natural logarithm of the probability of each token from :data:`CONTEXT` on."""
+        expected, aim = self.predicted(tokens), tokens[CONTEXT:]
+        group = self.group[aim]
+        found = self.log_shares(expected, self.number + group, self.number, len(self.values) - CONTEXT)
+        order = np.argsort(group, kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            if len(places):
+                begin, end = self.begin[group[places[0]]:][:2]
+                found[places] += self.log_shares(expected[places], aim[places], begin, end)
         return found
 
 
 class Trainer:
     """Noise-contrastive estimation with step sizes that adapt to each parameter."""
 
-    def __init__(self, model: Model, share: np.ndarray, seed: int):
+    def __init__(self, model: Model, seed: int):
         self.model, self.random = model, np.random.default_rng(seed)
-        self.sums, self.share = [np.full_like(x, 1e-3) for x in vars(model).values()], np.cumsum(share)
-        self.offset = np.log(NOISE * share).astype(np.float32)
-
-    def learn(self, tokens: np.ndarray, real: np.ndarray) -> None:
-        """One step over the places from :data:`CONTEXT` on that ``real`` marks."""
-        m, n = self.model, len(tokens) - CONTEXT
-        aim = tokens[CONTEXT:]
-        noise = np.minimum(np.searchsorted(self.share, self.random.random(NOISE)), len(self.share) - 1)
-        expected = m.predicted(tokens)
-        aims = m.target[aim]
-        true = np.einsum("ij,ij->i", expected, aims) + m.bias[aim] - self.offset[aim]
-        false = expected @ m.target[noise].T
-        false += m.bias[noise] - self.offset[noise]
+        self.sums, self.steps = np.full_like(model.values, FIRST), np.zeros(len(model.values), np.int64)
+        self.until = [np.cumsum(s) for s in model.shares]
+        self.offset = np.log(NOISE * np.concatenate(model.shares)).astype(np.float32)
+
+    def contrast(self, expected: np.ndarray, aim: np.ndarray, noise: np.ndarray, real: np.ndarray) -> tuple:
+        """Slopes of the expected vectors, and of the target vectors and biases of ``aim`` and ``noise``."""
+        aims, noises = (self.model.values.take(x, axis=0)[:, WIDTH:] for x in (aim, noise))
+        (aims, bias), (noises, noise_bias) = ((x[:, :-1], x[:, -1]) for x in (aims, noises))
+        true = np.einsum("ij,ij->i", expected, aims) + bias - self.offset[aim]
+        false = expected @ noises.T
+        false += noise_bias - self.offset[noise]
         with np.errstate(over="ignore"):  # an infinite power gives the slope 0
             true = real / (1 + np.exp(true))
             np.negative(false, out=false)
             np.exp(false, out=false)
         false += 1
         np.divide(-real[:, None], false, out=false)
-        pull = true[:, None] * aims + false @ m.target[noise]
-        vectors = m.context[tokens]
-        back, weight = np.zeros_like(vectors), np.zeros_like(m.weight)
+        return (true[:, None] * aims + false @ noises, np.column_stack([true[:, None] * expected, true]),
+                np.column_stack([false.T @ expected, false.sum(axis=0)]))
+
+    def learn(self, tokens: np.ndarray, real: np.ndarray) -> None:
+        """One step over the places from :data:`CONTEXT` on that ``real`` marks; changes only rows that it meets."""
+        m, n = self.model, len(tokens) - CONTEXT
+        aim, expected = tokens[CONTEXT:], m.predicted(tokens)
+        noise, noise_group = (np.minimum(np.searchsorted(u, self.random.random(NOISE)), len(u) - 1) for u in self.until)
+        group, noise_group = m.number + m.group[aim], m.number + noise_group
+        pull, aims, noises = self.contrast(expected, aim, noise, real)
+        more, groups, noise_groups = self.contrast(expected, group, noise_group, real)
+        pull += more
+        rows = np.concatenate([tokens, group, noise, noise_group, np.arange(len(m.values) - CONTEXT, len(m.values))])
+        slopes = np.zeros((len(rows), 2 * WIDTH + 1), np.float32)
+        slopes[CONTEXT:-CONTEXT, WIDTH:] = np.concatenate([aims, groups, noises, noise_groups])
+        vectors, weight = m.values.take(tokens, axis=0)[:, :WIDTH], m.values[-CONTEXT:, :WIDTH]
         for k in range(CONTEXT):
             at = slice(CONTEXT - 1 - k, CONTEXT - 1 - k + n)
-            back[at] += pull * m.weight[k]
-            weight[k] = np.einsum("ij,ij->j", pull, vectors[at])
-        slopes = np.zeros((len(tokens), 2 * WIDTH + 1), np.float32)
-        slopes[:, :WIDTH] = back
-        slopes[CONTEXT:, WIDTH:-1] = true[:, None] * expected
-        slopes[CONTEXT:, -1] = true
-        order = np.argsort(tokens, kind="stable")
-        seen, begin = np.unique(tokens[order], return_index=True)
-        sums = np.zeros((len(m.bias), slopes.shape[1]), np.float32)
-        sums[seen] = np.add.reduceat(slopes[order], begin)
-        context, target, bias = sums[:, :WIDTH], sums[:, WIDTH:-1], sums[:, -1]
-        np.add.at(target, noise, false.T @ expected)
-        np.add.at(bias, noise, false.sum(axis=0))
-        for value, total, slope in zip(vars(m).values(), self.sums, (context, target, bias, weight), strict=True):
-            slope /= n
-            total += slope * slope
-            value += RATE * slope / np.sqrt(total)
+            slopes[at, :WIDTH] += pull * weight[k]
+            slopes[k - CONTEXT, :WIDTH] = np.einsum("ij,ij->j", pull, vectors[at])
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        begin = np.flatnonzero(np.diff(rows, prepend=-1))
+        met, slope = rows[begin], np.add.reduceat(slopes.take(order, axis=0), begin) / np.float32(n)
+        self.sums[met] = total = self.sums.take(met, axis=0) + slope * slope
+        m.values[met] += RATE * slope / np.sqrt(total)
+        self.steps[met] += 1
 
 
 def sequence(data: list[bytes], tokens: Tokens) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
@@ -228,33 +234,39 @@ def sequence(data: list[bytes], tokens: Tokens) -> tuple[np.ndarray, np.ndarray,
 
 
 def train(documents: DataFrame, tokens: Tokens) -> Model:
-    """The average of the models that the tasks train on their documents, by tokens seen."""
-    first = Model.start(tokens.share)
-
+    """The average of the models that the tasks train on their documents, each row by the steps that met it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, seen = Trainer(first.filled(first.flat()), tokens.share, 11), 0
+        trainer = Trainer(Model(tokens.share), 11)
         for batch in batches:
             data = texts(batch)
             for a in range(0, len(data), 500):
-                numbers, real, _, lengths = sequence(data[a:a + 500], tokens)
+                numbers, real, _, _ = sequence(data[a:a + 500], tokens)
                 places = tokens.candidate[numbers]
                 for k in range(0, len(places) - CONTEXT, STEP):
                     part = slice(k, k + STEP + CONTEXT)
                     trainer.learn(places[part], real[part][CONTEXT:].astype(np.float32))
-                seen += int(lengths.sum())
-        if seen:
-            values = trainer.model.flat().astype(np.float64) * seen
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(values)), pa.int32()), pa.array(values), pa.array([seen] * len(values), pa.int64())],
-                ["place", "value", "seen"])
-
-    found = documents.select("text").mapInArrow(run, "place int, value double, seen long").groupBy("place").agg(
-        (F.sum("value") / F.sum("seen")).alias("value")).collect()
-    if not found:
-        return first
-    values = np.zeros(len(found))
-    values[[r[0] for r in found]] = [r[1] for r in found]
-    return first.filled(values)
+        met = np.flatnonzero(trainer.steps)
+        for part in np.split(met, np.flatnonzero(np.diff(met // ROWS)) + 1) if len(met) else []:
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([part[0] // ROWS], pa.int32()), "place": [part.tobytes()],
+                "steps": [trainer.steps[part].tobytes()], "row": [trainer.model.values[part].tobytes()]})
+
+    def average(group: pd.DataFrame) -> pd.DataFrame:
+        total, steps = np.zeros((ROWS, 2 * WIDTH + 1)), np.zeros((ROWS, 1))
+        for place, n, row in zip(group["place"], group["steps"], group["row"], strict=True):
+            at, n = np.frombuffer(place, np.int64) % ROWS, np.frombuffer(n, np.int64)[:, None]
+            total[at] += n * np.frombuffer(row, np.float32).reshape(len(n), -1)
+            steps[at] += n
+        met = np.flatnonzero(steps)
+        return pd.DataFrame({"place": [(met + int(group["block"].iloc[0]) * ROWS).tobytes()],
+                             "row": [(total[met] / steps[met]).astype(np.float32).tobytes()]})
+
+    found = documents.select("text").mapInArrow(run, "block int, place binary, steps binary, row binary").groupBy(
+        "block").applyInPandas(average, "place binary, row binary").collect()
+    model = Model(tokens.share)
+    for place, row in found:
+        model.values[np.frombuffer(place, np.int64)] = np.frombuffer(row, np.float32).reshape(-1, 2 * WIDTH + 1)
+    return model
 
 
 def score(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -276,8 +288,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # By word number; classes stand at the end and are reached by negative numbers.
         known = np.concatenate([np.log10(tokens.counts + 1), np.zeros(CLASSES)])
-        mass = np.where(tokens.mass > 0, np.log10(np.maximum(tokens.mass, 1)), 0)[tokens.candidate]
-        inside = np.where(tokens.candidate < CLASSES, known - mass, 0)
+        inside = np.concatenate([np.zeros(len(tokens.counts)), -np.log10(tokens.mass)[::-1]])
         for batch in batches:
             data, base, scores, lengths, held, rare = texts(batch), [], [], [], [], []
             for a in range(0, len(data), 500):

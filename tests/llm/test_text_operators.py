@@ -255,6 +255,26 @@ def test_language_model(spark):
     assert all(r["n_tokens"] == len(words(dict(rows)[r["doc_id"]])) + 1 for r in found)
 
 
+def test_language_model_learns_every_word(spark):
+    """Two made-up languages of 400 words each, whose words end alike: only a word's own vectors tell them apart."""
+    pick = random.Random(8)
+    rows = [(k, " ".join(f"{'ab'[k % 2]}{pick.randrange(400):03d}" for _ in range(300))) for k in range(4200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = [r for r in language_model.score(documents, documents["doc_id"] % 7 == 2).collect() if r["held_out"]]
+    # Knowing the language doubles each word's probability.
+    gain = sum(r["score"] - r["base_score"] for r in found) / sum(r["n_tokens"] for r in found)
+    assert gain > 0.6 * np.log10(2)
+
+
+def test_model_probabilities_add_up():
+    share = np.random.default_rng(9).dirichlet(np.ones(700))
+    model = language_model.Model(share)
+    model.values[:, :-1] *= 20
+    context = [5, 600, 31, 2]
+    found = [model.log_probabilities(np.array([*context, k]))[0] for k in range(700)]
+    assert np.exp(found).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_url_rules(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("com/de/", "block")]
     urls = ["http://Www.Example.org/es/1?x=/en", "https://a.org/b#c", "ftp://x.com/de/", "http://xorg/", "no scheme", None,
