@@ -2,9 +2,9 @@
 
 Four patterns find e-mail addresses, IP addresses, card numbers and phone numbers.  The
 corpus then tells which terms reveal one of these values although they are not personal
-data by form, such as a name that always stands near one address: how often a term and a
-value occur close together, against how often the term occurs at all, estimates how much
-the term tells about the value.  Terms above the thresholds are removed everywhere.
+data by form, such as a name that always stands in a text with one address: how often a
+term and a value occur in the same text, against how often the term occurs at all,
+estimates how much the term tells about the value.  Terms above the thresholds are removed everywhere.
 
 Everything runs as DataFrame functions.  The patterns are written so that Java's matcher
 neither tries a start twice nor recurses, however long a run of characters is.
@@ -23,11 +23,9 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 #: Of whole runs of digits with single spaces or hyphens between, those of 12 to 19 digits.
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}{2,}+"
 
-#: Characters on either side of a value in which a term counts as close to it.
-NEAR = 40
-#: Different surroundings in which term and value must meet; copies of one text count once.
+#: Different texts in which term and value must meet; copies of one text count once.
 CONTEXTS = 3
 #: Share of the texts with the term that also hold the value, and bits that the term tells about it.
 SHARE, BITS = 0.5, 3.0
@@ -71,27 +69,26 @@ def patterns(text: Column) -> Column:
 
 def revealing(rows: DataFrame) -> DataFrame:
     """``row_key, terms``: the terms of each of ``rows(row_key, text, spans)`` that reveal a value somewhere."""
-    values = rows.where(F.size("spans") > 0).select("row_key", "text", F.explode("spans").alias("span"))
-    before = F.substring("text", F.greatest(F.col("span.start") - NEAR, F.lit(0)) + 1,
-                         F.least(F.col("span.start"), F.lit(NEAR)))
-    after = F.substring("text", F.col("span.end") + 1, F.lit(NEAR))
-    near = values.select(
-        "row_key", F.col("span.value").alias("value"), F.xxhash64(before, after).alias("context"),
-        F.explode(F.array_distinct(F.concat(
-            # A word cut at the outer edge is dropped.
-            F.regexp_extract_all(F.lower(before), F.lit(r"(?<=\P{L})" + TERM), F.lit(0)),
-            F.regexp_extract_all(F.lower(after), F.lit(TERM + r"(?=\P{L})"), F.lit(0))))).alias("term"))
-    near = materialize(near, "near")
-    pairs = near.groupBy("term", "value").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("row_key").alias("both")).where(
-        F.col("contexts") >= CONTEXTS)
-    # A term is in at least as many texts as have it near some value: common words fall out before all texts are searched.
-    least = near.groupBy("term").agg(F.count_distinct("row_key").alias("n_near"))
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    holders = materialize(rows.where(F.size("spans") > 0).select(
+        "row_key", F.xxhash64("text").alias("copy"), F.array_distinct(F.col("spans.value")).alias("values"),
+        terms.alias("terms")), "holders")
+    values = holders.select("row_key", "copy", F.explode("values").alias("value"))
+    texts_with = materialize(values.groupBy("value", "copy").agg(F.count_distinct("row_key").alias("n")).groupBy("value").agg(
+        F.sum("n").alias("n_value"), F.count("*").alias("copies")).where(F.col("copies") >= CONTEXTS).drop("copies"), "values")
+    values = materialize(values.join(texts_with, "value").groupBy("row_key", "copy").agg(
+        F.collect_list(F.struct("value", "n_value")).alias("found"), F.max("n_value").alias("most")), "found")
+    # A term is in at least as many texts as have it with some value: common words fall out before terms meet values.
+    words = holders.select("row_key", F.explode("terms").alias("term"))
+    least = words.groupBy("term").agg(F.count_distinct("row_key").alias("n_near")).where(F.col("n_near") >= CONTEXTS).crossJoin(
+        F.broadcast(values.agg(F.max("most").alias("top")))).where(F.col("top") >= SHARE * F.col("n_near")).drop("top")
+    near = words.join(least, "term").join(values, "row_key").where(F.col("most") >= SHARE * F.col("n_near")).select(
+        "row_key", "copy", "term", F.explode(F.filter("found", lambda v: v["n_value"] >= SHARE * F.col("n_near"))).alias("v"))
+    pairs = near.groupBy("term", F.col("v.value").alias("value"), "copy").agg(F.count_distinct("row_key").alias("n")).groupBy(
+        "term", "value").agg(F.count("*").alias("contexts"), F.sum("n").alias("both")).where(F.col("contexts") >= CONTEXTS)
     pairs = materialize(pairs.join(least, "term").where(F.col("both") >= SHARE * F.col("n_near")), "pairs")
-    texts_with = values.groupBy(F.col("span.value").alias("value")).agg(F.count_distinct("row_key").alias("n_value"))
-    words = rows.select("row_key", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    held = materialize(words.join(pairs.select("term").distinct(), "term", "left_semi"), "terms")
+    held = materialize(rows.select("row_key", F.explode(terms).alias("term")).join(
+        pairs.select("term").distinct(), "term", "left_semi"), "terms")
     share = F.col("both") / F.col("n_term")
     strong = (pairs.join(held.groupBy("term").agg(F.count("*").alias("n_term")), "term")
               .join(texts_with, "value").crossJoin(F.broadcast(rows.agg(F.count("*").alias("n"))))

@@ -242,6 +242,16 @@ def test_terms_that_reveal_a_value(spark):
     assert "ann@" not in clean[0] and clean[7] == other[2][1]
 
 
+def test_terms_far_from_the_value_and_short_ones(spark):
+    # An invented short name, always a few lines away from one invented address.
+    far = [(k, f"Lee asked for part{k}\n" + f"and line{k} of the letter went on\n" * 4 + "Kind regards\nann@mail.example.com") for k in range(5)]
+    other = [(k, f"Kind regards, she asked for part {k} and line {k} of the letter went on") for k in range(5, 80)]
+    documents = spark.createDataFrame([*far, *other, (80, "Lee was here")], "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in disclosure.sanitised(documents).collect()}
+    assert clean[80] == "<term> was here"
+    assert clean[0].startswith("<term> asked for part0\n") and clean[7] == other[2][1]
+
+
 def test_language_model(spark):
     """Two made-up languages: earlier words tell which words can follow, which counts alone do not."""
     pick = random.Random(5)
