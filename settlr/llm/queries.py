@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlr.llm import (
+    chunk_table,
     compression_bands,
     disclosure,
     id_files,
@@ -15,9 +16,11 @@ from settlr.llm import (
     ngram_join,
     repeated_windows,
     source_mix,
+    spelling_variants,
     tree_bpe,
     url_filter,
     vector_links,
+    whitening,
 )
 from settlr.sources.raw import read_table, work_dir
 
@@ -82,3 +85,19 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data."""
     return disclosure.report(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    return chunk_table.encode_documents(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), digests=True)
+
+
+def spelling_forms(documents: DataFrame) -> DataFrame:
+    """Each frequent word of the documents with the more frequent word that it may be a misspelling of."""
+    return spelling_variants.group_variants(spelling_variants.count_words(documents))
