@@ -1,13 +1,11 @@
-"""SentencePiece encoding by a table of distinct chunks.
+"""SentencePiece encoding by tables of distinct chunks.
 
 SentencePiece writes each space as a marker and puts one before the text.  Where no
 piece of the model holds a marker after another character, a text falls apart at its
-markers: a chunk is a run of markers with what follows them.  Chunks recur all over a
-corpus, so each distinct one is segmented once, in a table that the whole cluster
-shares, and its ids are joined back by position.
-
-Documents are first cut into blocks.  A block keeps its distinct chunks and, for every
-position, the number of the chunk that stands there; only the distinct chunks travel.
+markers: a chunk is a run of markers with what follows them.  Most chunks recur, so a
+block of documents keeps a table of its distinct chunks and, for every position, the
+number of the chunk that stands there.  Each chunk in the table is segmented once, and
+its ids are joined back by position.  Blocks need nothing from each other, so no text moves.
 """
 
 from __future__ import annotations
@@ -19,20 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from settlr.llm.words import texts
-from settlr.sinks.tables import materialize
 
 MARKER = "▁"
-#: Bytes of text in a block; a longer document is a block of its own.
-BLOCK = 4_000_000
-#: Chunks segmented in one call.
-CALL = 10_000
+#: Bytes of text in a block, about; a longer document is in one block as a whole.
+BLOCK = 16_000_000
 
 _CHUNK = re.compile(rb" ( *[^ ]*)")
 
@@ -67,42 +59,14 @@ def segment(pieces: SentencePieceProcessor, found: list[str]) -> tuple[list[list
     return ids, pieces.decode(ids, num_threads=1)
 
 
-def blocks(documents: DataFrame) -> DataFrame:
-    """``block, doc_ids, lengths, places, chunks``: documents as numbers of their block's distinct chunks."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack, number = zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId() << 32
-        for batch in batches:
-            data, ids = texts(batch), batch.column("doc_id")
-            ends = np.cumsum([len(t) for t in data]) // BLOCK
-            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(data)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                seen: defaultdict[bytes, int] = defaultdict()
-                seen.default_factory = seen.__len__
-                places = [np.fromiter(map(seen.__getitem__, chunks(t)), np.uint32) for t in data[a:b]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([ids[a:b].to_pylist()], pa.list_(pa.int64())),
-                     pa.array([[len(p) for p in places]], pa.list_(pa.int64())),
-                     pa.array([pack.compress(b"".join(p.tobytes() for p in places))], pa.binary()),
-                     pa.array([[c.decode() for c in seen]], pa.list_(pa.string()))],
-                    ["block", "doc_ids", "lengths", "places", "chunks"])
-                number += 1
-
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        run, "block long, doc_ids array<long>, lengths array<long>, places binary, chunks array<string>")
-
-
-def segmented(found: DataFrame, path: str) -> DataFrame:
-    """``chunk, ids, decoded`` for each distinct ``chunk`` of ``found``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = model(path)
-        for batch in batches:
-            for at in range(0, batch.num_rows, CALL):
-                part = batch.column("chunk").slice(at, CALL)
-                ids, decoded = segment(pieces, part.to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part, pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], ["chunk", "ids", "decoded"])
-
-    return found.select("chunk").distinct().mapInArrow(run, "chunk string, ids array<int>, decoded string")
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Ids and texts of runs of documents of bounded size."""
+    for batch in batches:
+        data = texts(batch)
+        number = np.cumsum([len(t) for t in data]) // BLOCK
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(data)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield batch.column("doc_id").slice(a, b - a), data[a:b]
 
 
 SCHEMA = "doc_id long, n_tokens long, ids array<int>, decoded string"
@@ -119,37 +83,31 @@ def encode_documents(documents: DataFrame, path: str, digests: bool = False) ->
     """
     if crossing := crossing_pieces(model(path)):
         raise ValueError(f"pieces cross white space markers: {crossing[:5]}")
-    end = model(path).eos_id()
-
-    def assemble(key: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
-        order = np.argsort(found.column("place").to_numpy(), kind="stable")
-        ids = found.column("ids").take(pa.array(order)).to_pylist()
-        decoded = found.column("decoded").take(pa.array(order)).to_pylist()
-        if digests:
-            ids = ["".join([f"{i} " for i in c]) for c in ids]
-        sizes = found.column("n").to_numpy()[order]
-        doc_ids, lengths, packed = (block.column(c)[0].as_py() for c in ("doc_ids", "lengths", "places"))
-        places = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint32)
-        counts, left, right = [], [], []
-        for at, length in zip(np.cumsum([0, *lengths]).tolist(), lengths, strict=False):
-            where = places[at:at + length]
-            own = where.tolist()
-            counts.append(int(sizes[where].sum()) + 1)
-            text = " ".join([decoded[k] for k in own])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = model(path)
+        end = pieces.eos_id()
+        for doc_ids, data in blocks(batches):
+            table: defaultdict[bytes, int] = defaultdict()
+            table.default_factory = table.__len__
+            places = [np.fromiter(map(table.__getitem__, chunks(t)), np.int32) for t in data]
+            ids, decoded = segment(pieces, [c.decode() for c in table])
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             if digests:
-                left.append(hashlib.sha256(("".join([ids[k] for k in own]) + str(end)).encode()).hexdigest())
-                right.append(hashlib.sha256(text.encode()).hexdigest())
-            else:
-                left.append([i for k in own for i in ids[k]] + [end])
-                right.append(text)
-        kind = pa.string() if digests else pa.list_(pa.int32())
-        return pa.Table.from_arrays(
-            [pa.array(doc_ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(left, kind), pa.array(right, pa.string())],
-            [c.split()[0] for c in (DIGESTS if digests else SCHEMA).split(", ")])
-
-    stored = materialize(blocks(documents), "chunks")
-    held = stored.select("block", F.posexplode("chunks").alias("place", "chunk"))
-    found = held.join(segmented(held, path), "chunk").select(
-        F.col("block").alias("owner"), "place", F.size("ids").alias("n"), "ids", "decoded")
-    return stored.select("block", "doc_ids", "lengths", "places").groupBy("block").cogroup(
-        found.groupBy("owner")).applyInArrow(assemble, DIGESTS if digests else SCHEMA)
+                ids = ["".join([f"{i} " for i in c]) for c in ids]
+            counts, left, right = [], [], []
+            for where in places:
+                own = where.tolist()
+                text = " ".join([decoded[k] for k in own])
+                counts.append(int(sizes[where].sum()) + 1)
+                if digests:
+                    left.append(hashlib.sha256(("".join([ids[k] for k in own]) + str(end)).encode()).hexdigest())
+                    right.append(hashlib.sha256(text.encode()).hexdigest())
+                else:
+                    left.append([i for k in own for i in ids[k]] + [end])
+                    right.append(text)
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array(counts, pa.int64()), pa.array(left, pa.string() if digests else pa.list_(pa.int32())),
+                 pa.array(right, pa.string())], [c.split()[0] for c in (DIGESTS if digests else SCHEMA).split(", ")])
+
+    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, DIGESTS if digests else SCHEMA)
