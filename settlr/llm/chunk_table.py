@@ -20,22 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from settlr.llm.words import texts
+from settlr.llm.words import kept, slices, texts
 
 MARKER = "▁"
-#: Bytes of text in a block, about; a longer document is in one block as a whole.
-BLOCK = 16_000_000
 
 _CHUNK = re.compile(rb" ( *[^ ]*)")
 
-_MODELS: dict[str, SentencePieceProcessor] = {}
-
 
 def model(path: str) -> SentencePieceProcessor:
     """The process's copy of a model file."""
-    if path not in _MODELS:
-        _MODELS[path] = SentencePieceProcessor(model_file=path)
-    return _MODELS[path]
+    return kept(path, lambda: SentencePieceProcessor(model_file=path))
 
 
 def crossing_pieces(pieces: SentencePieceProcessor) -> list[str]:
@@ -59,16 +53,6 @@ def segment(pieces: SentencePieceProcessor, found: list[str]) -> tuple[list[list
     return ids, pieces.decode(ids, num_threads=1)
 
 
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """Ids and texts of runs of documents of bounded size."""
-    for batch in batches:
-        data = texts(batch)
-        number = np.cumsum([len(t) for t in data]) // BLOCK
-        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(data)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            yield batch.column("doc_id").slice(a, b - a), data[a:b]
-
-
 SCHEMA = "doc_id long, n_tokens long, ids array<int>, decoded string"
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -87,7 +71,8 @@ def encode_documents(documents: DataFrame, path: str, digests: bool = False) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(path)
         end = pieces.eos_id()
-        for doc_ids, data in blocks(batches):
+        for batch in slices(batches):
+            data = texts(batch)
             table: defaultdict[bytes, int] = defaultdict()
             table.default_factory = table.__len__
             places = [np.fromiter(map(table.__getitem__, chunks(t)), np.int32) for t in data]
@@ -107,7 +92,7 @@ def encode_documents(documents: DataFrame, path: str, digests: bool = False) ->
                     left.append([i for k in own for i in ids[k]] + [end])
                     right.append(text)
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(counts, pa.int64()), pa.array(left, pa.string() if digests else pa.list_(pa.int32())),
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(left, pa.string() if digests else pa.list_(pa.int32())),
                  pa.array(right, pa.string())], [c.split()[0] for c in (DIGESTS if digests else SCHEMA).split(", ")])
 
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, DIGESTS if digests else SCHEMA)

@@ -67,51 +67,72 @@ def patterns(text: Column) -> Column:
         found(text, PHONE, "phone", lambda v: F.length(digits(v)).between(9, 15))))
 
 
-def revealing(rows: DataFrame) -> DataFrame:
-    """``row_key, terms``: the terms of each of ``rows(row_key, text, spans)`` that reveal a value somewhere."""
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    holders = materialize(rows.where(F.size("spans") > 0).select(
-        "row_key", F.xxhash64("text").alias("copy"), F.array_distinct(F.col("spans.value")).alias("values"),
-        terms.alias("terms")), "holders")
-    values = holders.select("row_key", "copy", F.explode("values").alias("value"))
-    texts_with = materialize(values.groupBy("value", "copy").agg(F.count_distinct("row_key").alias("n")).groupBy("value").agg(
-        F.sum("n").alias("n_value"), F.count("*").alias("copies")).where(F.col("copies") >= CONTEXTS).drop("copies"), "values")
-    values = materialize(values.join(texts_with, "value").groupBy("row_key", "copy").agg(
-        F.collect_list(F.struct("value", "n_value")).alias("found"), F.max("n_value").alias("most")), "found")
+def terms_of(text: Column) -> Column:
+    """The distinct terms of a text, its e-mail addresses left out; other values hold no letters."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.regexp_replace(text, EMAIL, " ")), F.lit(TERM), F.lit(0)))
+
+
+def texts_together(item: str) -> list[Column]:
+    """Number of the rows, each with another ``row_key``, and ``<item>_set``, which names the set of these keys."""
+    part = lambda k: F.bit_xor(F.xxhash64("row_key", F.lit(k)))
+    return [F.count("*").alias(f"n_{item}"), F.struct(part(0), part(1)).alias(f"{item}_set")]
+
+
+def revealing(rows: DataFrame, holders: DataFrame) -> DataFrame:
+    """``row_key, terms``: the terms of each of ``rows(row_key, text)`` that reveal a value somewhere.
+
+    ``holders(row_key, copy, spans, terms)`` are the different rows with a value.  Terms that occur
+    in the same of these texts are counted as one, and so are values, so that a
+    directory's terms do not meet each of its values.
+    """
+    values = holders.select("row_key", "copy", F.explode(F.array_distinct("spans.value")).alias("value"))
+    known = values.groupBy("value").agg(F.count_distinct("copy").alias("copies"), *texts_together("value")).where(
+        F.col("copies") >= CONTEXTS)
+    values = materialize(values.join(known, "value").groupBy("row_key", "copy").agg(
+        F.collect_set(F.struct("value_set", "n_value")).alias("found"), F.max("n_value").alias("most")), "found")
     # A term is in at least as many texts as have it with some value: common words fall out before terms meet values.
     words = holders.select("row_key", F.explode("terms").alias("term"))
-    least = words.groupBy("term").agg(F.count_distinct("row_key").alias("n_near")).where(F.col("n_near") >= CONTEXTS).crossJoin(
-        F.broadcast(values.agg(F.max("most").alias("top")))).where(F.col("top") >= SHARE * F.col("n_near")).drop("top")
-    near = words.join(least, "term").join(values, "row_key").where(F.col("most") >= SHARE * F.col("n_near")).select(
-        "row_key", "copy", "term", F.explode(F.filter("found", lambda v: v["n_value"] >= SHARE * F.col("n_near"))).alias("v"))
-    pairs = near.groupBy("term", F.col("v.value").alias("value"), "copy").agg(F.count_distinct("row_key").alias("n")).groupBy(
-        "term", "value").agg(F.count("*").alias("contexts"), F.sum("n").alias("both")).where(F.col("contexts") >= CONTEXTS)
-    pairs = materialize(pairs.join(least, "term").where(F.col("both") >= SHARE * F.col("n_near")), "pairs")
-    held = materialize(rows.select("row_key", F.explode(terms).alias("term")).join(
+    least = words.groupBy("term").agg(*texts_together("term")).where(F.col("n_term") >= CONTEXTS).crossJoin(
+        F.broadcast(values.agg(F.max("most").alias("top")))).where(F.col("top") >= SHARE * F.col("n_term")).drop("top")
+    least = materialize(least, "near")
+    sets = words.join(least, "term").select("row_key", "term_set", "n_term").distinct()
+    near = sets.join(values, "row_key").select("row_key", "copy", "term_set", "n_term", F.explode(
+        F.filter("found", lambda v: v["n_value"] >= SHARE * F.col("n_term"))).alias("v"))
+    pairs = near.groupBy("term_set", "n_term", "v.value_set", "v.n_value").agg(
+        F.count_distinct("copy").alias("contexts"), F.count("*").alias("both")).where(
+        (F.col("contexts") >= CONTEXTS) & (F.col("both") >= SHARE * F.col("n_term")))
+    pairs = materialize(pairs.drop("n_term").join(least.select("term", "term_set"), "term_set").select(
+        "term", "both", "n_value").distinct(), "pairs")
+    held = materialize(rows.select("row_key", F.explode(terms_of(F.col("text"))).alias("term")).join(
         pairs.select("term").distinct(), "term", "left_semi"), "terms")
-    share = F.col("both") / F.col("n_term")
-    strong = (pairs.join(held.groupBy("term").agg(F.count("*").alias("n_term")), "term")
-              .join(texts_with, "value").crossJoin(F.broadcast(rows.agg(F.count("*").alias("n"))))
+    share = F.col("both") / F.col("n_all")
+    strong = (pairs.join(held.groupBy("term").agg(F.count_distinct("row_key").alias("n_all")), "term")
+              .crossJoin(F.broadcast(rows.agg(F.count("*").alias("n"))))
               .where((share >= SHARE) & (F.log2(share * F.col("n") / F.col("n_value")) >= BITS)))
-    return materialize(held.join(strong.select("term").distinct(), "term", "left_semi").groupBy("row_key").agg(
-        F.collect_set("term").alias("terms")), "revealing")
+    return held.join(strong.select("term").distinct(), "term", "left_semi").groupBy("row_key").agg(
+        F.collect_set("term").alias("terms"))
 
 
 def find(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``base`` and ``spans``: the personal data of each text, without and with revealing terms.
+    """Adds ``base`` and ``spans`` to ``documents(doc_id, text, row)``: each text's personal data, without and with revealing terms.
 
     A span is (start, rank of its kind, end, kind, value), in code points.  NULL and empty
-    texts have none; repeated rows are treated alike.
+    texts have none; repeated rows are treated alike; a text of any length is searched as a whole.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.withColumn("base", patterns(text)).withColumn("__key", F.xxhash64("doc_id", "text"))
-    terms = revealing(documents.select(F.xxhash64("doc_id", "text").alias("row_key"), text.alias("text"),
-                                       patterns(text).alias("spans")))
-    rows = rows.join(terms, F.col("__key") == F.col("row_key"), "left")
+    key, text = F.xxhash64("doc_id", "text"), F.coalesce("text", F.lit(""))
+    rows = documents.select(key.alias("row_key"), text.alias("text"))
+    holders = materialize(rows.withColumn("spans", patterns(F.col("text"))).where(F.size("spans") > 0).select(
+        "row_key", F.xxhash64("text").alias("copy"), "spans", terms_of(F.col("text")).alias("terms")), "holders")
+    holders = holders.dropDuplicates(["row_key"])
+    known = materialize(holders.select("row_key", F.col("spans").alias("base")).join(
+        revealing(rows, holders), "row_key", "full"), "personal")
+    known = known.withColumnRenamed("row_key", "known_key")
+    none = F.array().cast(known.schema["base"].dataType)
+    found_in = documents.join(known, key == F.col("known_key"), "left").withColumn("base", F.coalesce("base", none))
     whole = F.concat(F.lit(r"(?<!\p{L})(?iu:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     extra = F.when(F.col("terms").isNotNull(), found(text, whole, "term", lambda v: F.lit(True)))
-    return rows.withColumn("spans", F.when(extra.isNull(), F.col("base")).otherwise(
-        F.array_sort(F.concat("base", extra)))).drop("__key", "row_key", "terms")
+    return found_in.withColumn("spans", F.when(extra.isNull(), F.col("base")).otherwise(
+        F.array_sort(F.concat("base", extra)))).drop("known_key", "terms")
 
 
 def joined(spans: Column) -> Column:
@@ -140,8 +161,10 @@ def sanitised(documents: DataFrame) -> DataFrame:
             F.when(m["start"] < s["at"], s["text"]).otherwise(F.concat(
                 s["text"], F.substring(text, s["at"] + 1, m["start"] - s["at"]), F.lit("<"), m["kind"], F.lit(">"))).alias("text")))
     clean = F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    out = find(documents).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
+    out = find(documents.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")))
+    changed = F.size("spans") > 0
+    clean = F.when(changed, clean).otherwise(F.col("text"))
+    new = {"text": clean}
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(
-            documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+        new["n_chars"] = F.when(changed, F.length(clean)).otherwise(F.col("row.n_chars")).cast(documents.schema["n_chars"].dataType)
+    return out.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns))

@@ -22,13 +22,15 @@ from xxhash import xxh3_128_digest
 
 from settlr.llm.blocks import pair_blocks
 from settlr.llm.components import connected_components
-from settlr.llm.words import mixed, shingles, texts, word_codes
+from settlr.llm.words import mixed, shingles, slices, texts, word_codes
 from settlr.sinks.tables import materialize
 
 #: Weight of a block's half and of a task; a document weighs its n-grams and DOCUMENT for its row in the product.
 BLOCK, TASK, DOCUMENT = 500_000, 2_000_000, 300
 #: N-grams in a part on average below which small parts are left out, and how often a set is dealt for that at most.
 SMALL, DEALS = 5, 32
+#: Codes of parts that are sorted at once.
+CODES = 1_000_000
 #: Cells of the dense piece of the matrix that is multiplied at once.
 CELLS = 4_000_000
 
@@ -89,7 +91,7 @@ def describe(documents: DataFrame, width: int, share: Fraction) -> DataFrame:
     """``doc_id, n_shingles, digest, parts``: the set's size, a digest of it and its parts' codes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = word_codes()
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles(codes.of(t.lower().split()), width) for t in texts(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
@@ -126,8 +128,8 @@ def shared_parts(described: DataFrame) -> DataFrame:
     buckets = max(1024, total // 8 // 200_000)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = batch.column("parts").to_pylist()
+        for batch in slices(batches, 8 * CODES):
+            parts = batch.column("text").to_pylist()
             nodes = np.repeat(np.array(batch.column("doc_id").to_pylist(), np.int64), [len(p) // 8 for p in parts])
             codes, heads, src, dst = stars(np.frombuffer(b"".join(parts), np.uint64), nodes)
             bucket = (codes >> np.uint64(8)) % np.uint64(buckets)
@@ -135,9 +137,10 @@ def shared_parts(described: DataFrame) -> DataFrame:
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             codes, heads = codes[order], heads[order]
             links = np.linspace(0, len(src), buckets + 1).astype(int)
-            pack = lambda x, at: [x[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)]
+            filled = np.flatnonzero(np.diff(cuts) + np.diff(links))
+            pack = lambda x, at: [x[at[k]:at[k + 1]].tobytes() for k in filled]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(buckets), pa.int32()), *(pa.array(pack(x, at), pa.binary()) for x, at in (
+                [pa.array(filled.astype(np.int32)), *(pa.array(pack(x, at), pa.binary()) for x, at in (
                     (codes, cuts), (heads, cuts), (src, links), (dst, links)))], ["bucket", "codes", "heads", "src", "dst"])
 
     def meet(group: pa.Table) -> pa.Table:
@@ -145,7 +148,7 @@ def shared_parts(described: DataFrame) -> DataFrame:
         _, _, src, dst = stars(whole["codes"], whole["heads"])
         return pa.table({"src": np.concatenate([whole["src"], src]), "dst": np.concatenate([whole["dst"], dst])})
 
-    packed = described.where("doc_id is not null and n_shingles > 0").select("doc_id", "parts").mapInArrow(
+    packed = described.where("doc_id is not null and n_shingles > 0").selectExpr("doc_id", "parts text").mapInArrow(
         deal, "bucket int, codes binary, heads binary, src binary, dst binary")
     return packed.groupBy("bucket").applyInArrow(meet, "src long, dst long")
 

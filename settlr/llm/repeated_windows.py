@@ -21,28 +21,25 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlr.llm.words import mixed, texts, window_codes, word_codes
+from settlr.llm.words import mixed, slices, texts, window_codes, word_codes
 from settlr.sinks.tables import materialize
 
 GRAM = 3
 #: A triple ranks last if it occurs once in so many documents, on average.  Bounds the list by the mean text's length.
 COMMON = 200
 #: Bytes of text handled at once, and bytes in a bucket.
-PIECE, BUCKET = 8_000_000, 4_000_000
+PIECE, BUCKET = 2_000_000, 4_000_000
 LAST = np.uint64(1 << 63)
 
 
 def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """Documents in runs of bounded size: ids, tags and texts, sorted by id; NULL ids come last."""
-    for batch in batches:
+    for batch in slices(batches, PIECE):
         data = texts(batch)
         ids = np.array([np.iinfo(np.int64).max if i is None else i for i in batch.column("doc_id").to_pylist()], np.int64)
         tags = np.array(batch.column("tag").to_pylist(), np.int32)
-        run = np.cumsum([len(t) for t in data]) // PIECE if data else []
-        for k in np.unique(run):
-            which = np.flatnonzero(run == k)
-            which = which[np.argsort(ids[which], kind="stable")]
-            yield ids[which], tags[which], [data[w] for w in which]
+        order = np.argsort(ids, kind="stable")
+        yield ids[order], tags[order], [data[k] for k in order]
 
 
 def triples(codes: np.ndarray) -> np.ndarray:
@@ -215,7 +212,7 @@ def remove_repeats(documents: DataFrame, width: int = 20, digests: bool = False)
     joined = tagged.join(spans, (F.coalesce("doc_id", last) == F.col("__id")) & (F.col("tag") == F.col("__tag")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for data, begins, ends in zip(texts(batch), batch.column("begins").to_pylist(),
                                           batch.column("ends").to_pylist(), strict=True):

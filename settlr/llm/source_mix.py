@@ -89,11 +89,16 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     key = F.xxhash64("doc_id", "text", "source")
     taken = mix(documents, **options).groupBy("row_key").agg(
         F.floor(F.sum("taken") / F.count("*")).alias("__taken"), F.max("size").alias("__size")).where("__taken > 0")
-    copies = documents.withColumn("row_key", key).join(taken, "row_key").withColumn(
+    whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    copies = documents.select("text", key.alias("row_key"), whole.alias("row")).join(taken, "row_key").withColumn(
         "__copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))))
     words = F.col("__taken") - (F.col("__copy") - 1) * F.col("__size")
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    out = copies.withColumn("text", F.when(words >= F.col("__size"), F.col("text")).otherwise(cut))
+    # What follows each word stands between the matches, so a cut text keeps its line breaks.
+    found, between = F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.split("text", WORD, -1)
+    first = lambda parts: F.slice(parts, F.lit(1), words.cast("int"))
+    cut = F.array_join(F.zip_with(first(between), first(found), lambda a, b: F.concat(a, b)), "")
+    text = F.when(words >= F.col("__size"), F.col("text")).otherwise(cut)
+    new = {"text": text}
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+        new["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)
+    return copies.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from settlr.llm.words import texts
+from settlr.llm.words import kept, slices, texts
 
 LEAF, WINDOW, REMEMBERED = 512, 16, 300_000
 
@@ -114,7 +114,7 @@ class Encoder(dict):
             ids = b"".join([self.packed[t.id] for t in found])
         elif piece[-1:] in _STOPS and piece[-2:-1].isalpha():  # a letter and a full stop or comma never share a token
             ids = self[piece[:-1]] + self[piece[-1:]]
-        elif self.spaced and piece[:1] == b"\n" and not piece[1:2].isspace() and len(piece) > 1:
+        elif self.spaced and piece[:1] == b"\n" and piece[1:2].isascii() and not piece[1:2].isspace() and len(piece) > 1:
             ids = self[b"\n"] + self[piece[1:]]  # only a space joins the word that follows
         else:
             text = piece.decode()
@@ -156,14 +156,9 @@ class Encoder(dict):
         return b" ".join(map(self.strings.__getitem__, numbers))
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
 def encoder(path: str) -> Encoder:
     """The process's encoder for a tokenizer file; later tasks of a worker find it filled."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = Encoder(path)
-    return _ENCODERS[path]
+    return kept(path, lambda: Encoder(path))
 
 
 SCHEMA = "doc_id long, n_tokens long, ids binary, decoded string"
@@ -178,7 +173,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, digests: bool = False
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             counts, ids, decoded = [], [], []
             for data in texts(batch):
                 found = bpe.encode(data)

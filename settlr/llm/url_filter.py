@@ -73,7 +73,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], labels: DataFrame
     ``labels(url, label)`` with label 1 for block, or from the pages that a rule judges.
     Without examples of both kinds there is nothing to learn, and the more common label
     (``allow`` without any) is the verdict.  NULL URLs have an empty host and path and are
-    judged like any other; repeated rows are judged alike; other columns are not read.
+    judged like any other, and so are very long ones; repeated rows are judged alike; other columns are not read.
     """
     host, path = host_and_path(F.col("url"))
     known = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
@@ -86,8 +86,10 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], labels: DataFrame
         labels = labels.select("url", host.alias("host"), path.alias("path"), F.col("label").cast("int").alias("label"))
     labels = labels.where("url is not null and label is not null")
 
-    # Smoothed share of blocked URLs under each suffix, over all labels.
-    suffixes = materialize(labels.groupBy(suffix(F.col("host")).alias("suffix")).agg(
+    # Smoothed share of blocked URLs under each suffix.  The trees learn from the other half of the URLs: a share
+    # that held an example's own label would tell it, and the URL's form would teach nothing.
+    half = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2))
+    suffixes = materialize(labels.where(half == 0).groupBy(suffix(F.col("host")).alias("suffix")).agg(
         ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"),
         F.log1p(F.count("*")).alias("suffix_seen")), "suffixes")
 
@@ -95,7 +97,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], labels: DataFrame
         joined = lexical(urls).join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0})
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(joined)
 
-    sample = materialize(labels.orderBy(F.xxhash64("url"), "url", "label").limit(LABELLED), "labelled")
+    sample = materialize(labels.where(half == 1).orderBy(F.xxhash64("url"), "url", "label").limit(LABELLED), "labelled")
     kinds = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
     out = ["page_id", "host", "path", "rule"]
     if len(kinds) < 2:

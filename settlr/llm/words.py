@@ -7,8 +7,11 @@ these separators, so texts are handled as UTF-8 bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 #: The same words as a regular expression for Spark's functions.
@@ -34,12 +37,33 @@ class WordCodes(dict):
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
-_CODES = WordCodes()
+_KEPT: dict[str, object] = {}
+
+
+def kept[T](name: str, make: Callable[[], T]) -> T:
+    """An object that later tasks of a worker process find again, until another one is asked for.
+
+    Only one is kept, so that a process that works for many operators does not gather all they remember.
+    """
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = make()
+    return _KEPT[name]
 
 
 def word_codes() -> WordCodes:
-    """The process's codes; later tasks of a worker find them filled."""
-    return _CODES
+    """The process's codes; later tasks find them filled."""
+    return kept("word codes", WordCodes)
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with about ``size`` bytes of text; a longer text is not cut."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        number = np.cumsum(lengths, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield batch.slice(a, b - a)
 
 
 def texts(batch: pa.RecordBatch | pa.Table, name: str = "text") -> list[bytes]:

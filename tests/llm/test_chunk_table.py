@@ -24,8 +24,7 @@ def made_up_texts() -> list[str | None]:
     return [*texts, None, "", " ", "  ", "word " * 30_000, "x" * 50_000, "same text", "same text"]
 
 
-def test_ids_and_text_match_the_library(spark, path, monkeypatch):
-    monkeypatch.setattr(chunk_table, "BLOCK", 10_000)
+def test_ids_and_text_match_the_library(spark, path):
     library, texts = SentencePieceProcessor(model_file=path), made_up_texts()
     rows = [*enumerate(texts), (7, "a repeated id"), (None, "no id")]
     documents = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, chunk string").repartition(3)

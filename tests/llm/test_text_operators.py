@@ -242,6 +242,42 @@ def test_terms_that_reveal_a_value(spark):
     assert "ann@" not in clean[0] and clean[7] == other[2][1]
 
 
+def test_parts_of_an_address_reveal_nothing(spark):
+    # An invented address in several texts, and its parts as ordinary words.
+    rows = [(k, f"note{k} from ann@mail.example.com") for k in range(6)] + [(k, f"an example by mail {k}") for k in range(6, 9)]
+    clean = disclosure.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["text"] for r in clean if r["doc_id"] > 5} == {t for k, t in rows if k > 5}
+
+
+def test_a_directory_does_not_pair_terms_with_values(spark, monkeypatch):
+    """Editions of an invented directory: 600 addresses and 3000 names, all in the same texts."""
+    sizes = {}
+    store = disclosure.materialize
+
+    def counted(frame, purpose):
+        out = store(frame, purpose)
+        sizes[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(disclosure, "materialize", counted)
+    letters = lambda k: "".join(chr(97 + int(d)) for d in str(k))
+    entries = " ".join(f"q{letters(k)} x{k % 600}@mail.example.com" for k in range(3000))
+    rows = [(k, f"edition {k} {entries}") for k in range(4)] + [(k, f"plain text {k}") for k in range(4, 60)]
+    assert disclosure.report(spark.createDataFrame(rows, "doc_id long, text string")).count() == 60
+    assert sizes["pairs"] <= 3001
+
+
+def test_columns_of_any_name_pass_the_pipeline(spark):
+    names = ["terms", "row_key", "__key", "base", "spans", "row", "size", "taken", "known_key", "copy", "a.b", "__copy"]
+    schema = ", ".join(["doc_id long", "text string", "source string", "n_chars long", *(f"`{n}` string" for n in names)])
+    prose = "Some plain words, and more of them\nwrite to ann@mail.example.com today"
+    docs = spark.createDataFrame([(k, f"{prose} {k}", "s", None, *names) for k in range(20)], schema)
+    for stage in (corpus_pipeline.near_duplicates, corpus_pipeline.personal_data, corpus_pipeline.source_weights):
+        found = stage(spark, docs, "").collect()
+        assert found and all(list(r)[4:] == names for r in found)
+        assert all("\n" in r["text"] for r in found if len(r["text"]) > 40)
+
+
 def test_terms_far_from_the_value_and_short_ones(spark):
     # An invented short name, always a few lines away from one invented address.
     far = [(k, f"Lee asked for part{k}\n" + f"and line{k} of the letter went on\n" * 4 + "Kind regards\nann@mail.example.com") for k in range(5)]
@@ -306,6 +342,33 @@ def test_url_filter_learns_from_labels(spark):
     assert sum((r["verdict"] == "allow") == bool(r["page_id"] % 2) for r in found) >= 190
 
 
+def test_url_trees_learn_form_under_unseen_suffixes(spark):
+    """Made-up URLs whose form tells the label nine times in ten, each under a suffix of its own."""
+    pick = random.Random(9)
+
+    def url(bad: bool) -> str:
+        tail = f"{pick.getrandbits(60)}?a=1&b={pick.getrandbits(40)}" if bad else f"news/{pick.choice(['home', 'world', 'sport'])}"
+        return f"http://site.{pick.getrandbits(50):x}.example/{tail}"
+
+    kinds = [pick.random() < 0.5 for _ in range(3000)]
+    labels = spark.createDataFrame([(url(k), int(k != (pick.random() < 0.1))) for k in kinds], "url string, label int")
+    kinds = [pick.random() < 0.5 for _ in range(400)]
+    pages = spark.createDataFrame([(k, url(bad)) for k, bad in enumerate(kinds)], "page_id long, url string")
+    found = url_filter.judge(pages, [], labels).collect()
+    assert sum((r["verdict"] == "block") == kinds[r["page_id"]] for r in found) >= 0.95 * len(kinds)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_kind_of_white_space_is_encoded_alike(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer, encoder, pick = Tokenizer.from_file(path), tree_bpe.Encoder(path), random.Random(3)
+    parts = ["a", "the", "Word", ".", "'s", "1", "é", " ", " ", "\n", "\n", "\t", "\r", "\x0b", "\x0c", "\x1c", "\x1f", "\x85",
+             "\xa0", "\u1680", "\u2003", "\u200b", "\u2028", "\u202f", "\u205f", "\u3000", "\0"]
+    for _ in range(8000):
+        text = "".join(pick.choices(parts, k=pick.randint(1, 14)))
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_short_text_is_one_shingle():
     assert len(shingles(word_codes().of([b"a", b"b"]), 3)) == 1
     assert not len(shingles(word_codes().of([]), 3))
