@@ -128,7 +128,8 @@ def find(documents: DataFrame) -> DataFrame:
         revealing(rows, holders), "row_key", "full"), "personal")
     known = known.withColumnRenamed("row_key", "known_key")
     none = F.array().cast(known.schema["base"].dataType)
-    found_in = documents.join(known, key == F.col("known_key"), "left").withColumn("base", F.coalesce("base", none))
+    # Dealt by document at any size, so that no list of documents is held in one place.
+    found_in = documents.join(known.hint("merge"), key == F.col("known_key"), "left").withColumn("base", F.coalesce("base", none))
     whole = F.concat(F.lit(r"(?<!\p{L})(?iu:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     extra = F.when(F.col("terms").isNotNull(), found(text, whole, "term", lambda v: F.lit(True)))
     return found_in.withColumn("spans", F.when(extra.isNull(), F.col("base")).otherwise(
