@@ -58,14 +58,18 @@ def mul(a: Column, b: Column) -> Column:
 
 
 def div(a: Column, b: Column) -> Column:
-    """Quotient rounded half up to 9 places; NULL on a zero or NULL divisor.
+    """Quotient rounded half up to 9 places, for operands of any size; NULL on a zero or NULL divisor.
 
-    Operands beyond ``NARROW`` leave Spark fewer places, so their quotient has six.
+    Spark keeps six places of a quotient of such operands.  So this is long division: the
+    first two places come with the whole part, of which nothing is rounded, and the
+    remainder gives one more place and the six that follow.
     """
-    def quotient(kind: DecimalType) -> Column:
-        return F.round(F.try_divide(a.try_cast(kind), F.nullif(b.try_cast(kind), F.lit(0))), 9).try_cast(MONEY)
-
-    return F.coalesce(quotient(NARROW), quotient(MONEY))
+    a, b = a.try_cast(MONEY), F.nullif(b.try_cast(MONEY), zero())
+    hundredfold = (a * F.lit(100).cast("decimal(3,0)")).cast("decimal(37,9)")
+    rest = (hundredfold % b).cast(MONEY)
+    first = F.try_divide(hundredfold - rest, b).try_cast("decimal(27,0)")
+    last = (F.try_divide(rest * F.lit(10).cast("decimal(2,0)"), b)).cast("decimal(8,6)")
+    return money(money(first * F.lit("0.01").cast("decimal(2,2)")) + last * F.lit("0.001").cast("decimal(3,3)"))
 
 
 div_money = div

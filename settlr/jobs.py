@@ -9,12 +9,14 @@ build their inputs lazily from the raw tables, so Catalyst sees one plan.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlr.plans import (
     billing,
+    change_log,
     close,
     controls,
     cutoff,
@@ -25,6 +27,7 @@ from settlr.plans import (
     report,
     trusted,
 )
+from settlr.sinks import catalog
 from settlr.sinks.tables import full_refresh, materialize
 from settlr.sources.raw import RAW_TABLES, read_raw, read_table, work_dir
 
@@ -202,6 +205,21 @@ def report_presentation(spark: SparkSession, root: str) -> DataFrame:
     return report.report_presentation(monthly_report(spark, root))
 
 
+def report_publication(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the report's presentation as a described table and view; return what the catalogue holds on them."""
+    table, view = "monthly_generator_report", "monthly_generator_report_view"
+    catalog.publish_table(report_presentation(spark, root), table, view, work_dir(spark, table),
+                          "What each generator is owed per plant and closed month", report.PRESENTATION_COMMENTS)
+    return catalog.described_columns(spark, {"tabela": table, "view": view})
+
+
+def finance_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Billings, charges, slips and pix that a later load changed, with the fields that differ."""
+    tables = ("finance_billings", "finance_charges", "finance_boletos", "finance_pixs")
+    logs = [change_log.changed_fields(read_table(spark, root, t), t) for t in tables]
+    return reduce(DataFrame.unionByName, logs)
+
+
 def monthly_close_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole close from the raw tables to the published report."""
     return close.run_monthly_close(spark, read_raw(spark, root), work_dir(spark, "close"), AS_OF, PROCESSED_AT)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -430,26 +430,39 @@ def child_count_histogram(parents: DataFrame, children: DataFrame, keys: Sequenc
         F.count(F.lit(1)).alias("qtd_pais"))
 
 
-def _valid_schedules(facts: DataFrame, tiers: DataFrame) -> DataFrame:
-    t = bounded_broadcast(tiers.select(
-        F.col("id_take_rate").alias("t_id"), F.col("gerador").alias("t_gerador"),
-        F.col("cod_distribuidora").alias("t_cod"), F.col("dt_inicio_vigencia").alias("t_ini"),
-        F.col("dt_fim_vigencia").alias("t_fim")), TIER_MAX_ROWS)
-    cond = ((facts["gerador"] == t["t_gerador"]) & (facts["cod_distribuidora"] == t["t_cod"])
-            & (facts["dt_mes_referencia"] >= t["t_ini"]) & (facts["dt_mes_referencia"] <= t["t_fim"]))
-    return facts.join(t, cond, "left")
+def valid_schedules(months: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Adds ``schedules``, how many are valid, to ``months(gerador, cod_distribuidora, dt_mes_referencia, n)``.
+
+    Each validity (``schedule, gerador, cod_distribuidora, dt_inicio_vigencia, dt_fim_vigencia``) adds one from its
+    first day and takes it back after its last; a running total per producer and utility gives the number in force.
+    Validities of one schedule that overlap count once.
+    """
+    owner = ["gerador", "cod_distribuidora"]
+    before = Window.partitionBy(*owner, "schedule").orderBy("dt_inicio_vigencia", "dt_fim_vigencia").rowsBetween(
+        Window.unboundedPreceding, -1)
+    start = F.greatest("dt_inicio_vigencia", F.date_add(F.max("dt_fim_vigencia").over(before), 1))
+    spans = (schedules.dropna(subset=owner).filter("dt_inicio_vigencia <= dt_fim_vigencia").distinct()
+             .withColumn("start", start).filter("start <= dt_fim_vigencia"))
+    steps = spans.select(*owner, F.inline(F.array(
+        F.struct(F.col("start").alias("dt_mes_referencia"), F.lit(1).alias("step")),
+        F.struct(F.date_add("dt_fim_vigencia", 1).alias("dt_mes_referencia"), F.lit(-1).alias("step")))))
+    days = months.unionByName(steps, allowMissingColumns=True).groupBy(*owner, "dt_mes_referencia").agg(
+        F.sum("n").alias("n"), F.sum("step").alias("step"))
+    so_far = Window.partitionBy(*owner).orderBy("dt_mes_referencia").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("schedules", F.coalesce(F.sum("step").over(so_far), F.lit(0)).cast("bigint")).filter(
+        "n is not null").drop("step")
 
 
 def validity_coverage(plants: DataFrame, tiers: DataFrame) -> DataFrame:
     """Plant-months by number of rate schedules valid for them."""
-    j = _valid_schedules(plants.select(*PLANT_KEY), tiers)
-    per = j.groupBy(*PLANT_KEY).agg(F.count_distinct("t_id").alias("qtd_tabelas"))
-    return per.groupBy("qtd_tabelas").agg(F.count(F.lit(1)).alias("qtd_meses_usina"))
+    months = plants.select(*PLANT_KEY).distinct().groupBy("gerador", "cod_distribuidora", "dt_mes_referencia").agg(
+        F.count("*").alias("n"))
+    found = valid_schedules(months, tiers.select(
+        F.col("id_take_rate").alias("schedule"), "gerador", "cod_distribuidora", "dt_inicio_vigencia", "dt_fim_vigencia"))
+    return found.groupBy(F.col("schedules").alias("qtd_tabelas")).agg(F.sum("n").alias("qtd_meses_usina"))
 
 
 def _tier_window():
-    from pyspark.sql.window import Window
-
     return Window.partitionBy("id_take_rate").orderBy("perc_desempenho_min")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlr.functions.types import OUT, money, nz
-from settlr.plans.profiling import balance_gaps
+from settlr.plans.profiling import balance_gaps, valid_schedules
 
 #: Per kind of collection record: the status, the amount, and whether totals are expected and paid on it.
 COLLECTIONS = {
@@ -112,14 +112,11 @@ def balance_check_summary(clients: DataFrame) -> DataFrame:
 def client_schedule_coverage(clients: DataFrame, tiers: DataFrame) -> DataFrame:
     """Client-months by number of rate schedules valid for them.
 
-    Client-months are counted per producer, utility and month first, so the join sees a row for each of these.
+    Client-months are counted per producer, utility and month first.  A schedule is known by its id and its validity.
     """
     owner = ["gerador", "cod_distribuidora"]
-    groups = clients.groupBy(*owner, "dt_mes_referencia").agg(F.count("*").alias("n"))
-    schedules = tiers.select(*owner, "id_take_rate", "dt_inicio_vigencia", "dt_fim_vigencia").distinct()
-    valid = groups.join(schedules, owner).filter(
-        F.col("dt_mes_referencia").between(F.col("dt_inicio_vigencia"), F.col("dt_fim_vigencia")))
-    covered = valid.groupBy(*owner, "dt_mes_referencia").agg(F.count("*").alias("schedules"))
-    return groups.join(covered, [*owner, "dt_mes_referencia"], "left").groupBy(
-        F.coalesce("schedules", F.lit(0)).cast("bigint").alias("quantidade_configuracoes_validas")).agg(
+    months = clients.groupBy(*owner, "dt_mes_referencia").agg(F.count("*").alias("n"))
+    dates = ["dt_inicio_vigencia", "dt_fim_vigencia"]
+    found = valid_schedules(months, tiers.select(F.struct("id_take_rate", *dates).alias("schedule"), *owner, *dates))
+    return found.groupBy(F.col("schedules").alias("quantidade_configuracoes_validas")).agg(
         F.sum("n").alias("quantidade_clientes_mes"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -131,9 +131,17 @@ def full_refresh(spark: SparkSession, df: DataFrame, path: str, spec: TableSpec
     return _read_parts(spark, path, [part], spec)
 
 
-def replace_together(spark: SparkSession, members: dict[str, DataFrame], path: str) -> None:
-    """Replace all tables kept together under ``path``, or none of them."""
-    parts = [_write(df, path, None, name) for name, df in members.items()]
+def replace_together(spark: SparkSession, members: dict[str, DataFrame], path: str, expected: dict[str, int] | None = None) -> None:
+    """Replace all tables kept together under ``path``, or none of them.
+
+    The write itself counts its rows; where ``expected`` gives another number, nothing is replaced.
+    """
+    parts = []
+    for name, df in members.items():
+        written = Observation()
+        parts.append(_write(df.observe(written, F.count(F.lit(1)).alias("rows")), path, None, name))
+        if expected is not None and written.get["rows"] != expected[name]:
+            raise RuntimeError(f"{written.get['rows']} rows of {name} were written, not {expected[name]}")
     _switch(spark, path, _last_version(spark, path)[0] + 1, parts)
 
 
@@ -181,25 +189,3 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
-
-
-def publish_table(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    name: str,
-    comments: dict[str, str] | None = None,
-    spec: TableSpec | None = None,
-) -> DataFrame:
-    """Store ``df`` at ``path`` (all or nothing) and expose it as the view ``name``.
-
-    Column descriptions travel as column metadata (``comment``), so they show in
-    ``DESCRIBE`` of the view and in the schema of every frame read through it.
-    """
-    stored = full_refresh(spark, df, path, spec)
-    described = stored.select(*[
-        F.col(c).alias(c, metadata={"comment": comments[c]}) if comments and c in comments else F.col(c)
-        for c in stored.columns
-    ])
-    described.createOrReplaceTempView(name)
-    return spark.table(name)

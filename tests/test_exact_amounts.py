@@ -37,6 +37,22 @@ def test_quotients_never_abort(spark):
     assert found == [D("2500000000000"), D("0.333333333"), None, None]
 
 
+@pytest.mark.parametrize(("a", "b", "quotient"), [
+    ("10000000000000", "30000000000000", "0.333333333"),
+    ("20000000000000", "30000000000000", "0.666666667"),
+    ("-20000000000000", "30000000000000", "-0.666666667"),
+    ("2000000000000000000000000", "3", "666666666666666666666666.666666667"),
+    ("1", "8000000000", "0.000000000"),
+    ("1", "2000000000", "0.000000001"),
+    ("0.000000001", "0.000000002", "0.500000000"),
+    ("9999999999.999999999", "10000000000", "1.000000000"),
+    ("5", "1000000000000", "0.000000000"),
+])
+def test_quotients_keep_nine_places(spark, a, b, quotient):
+    row = spark.createDataFrame([(D(a), D(b))], "a decimal(38,9), b decimal(38,9)")
+    assert row.select(div(F.col("a"), F.col("b"))).first()[0] == D(quotient)
+
+
 def test_balance_difference_keeps_the_ninth_place(spark):
     rows = [("i", dt.date(2025, 1, 1), D(0), D("1.000000001")), ("i", dt.date(2025, 2, 1), D("2.000000004"), D(0))]
     found = profiling.balance_continuity(spark.createDataFrame(
@@ -68,7 +84,15 @@ def test_a_large_month_is_written_by_several_tasks_in_order(spark, scratch_dir):
     assert len(files) > 1 and all(r["k"] == sorted(r["k"]) for r in files)
 
 
-def test_controls_find_planted_faults(spark):
-    """Each fault is made up: a settled part that does not add up, and a key that occurs twice."""
+def test_repeated_keys_are_found(spark):
     keys = spark.createDataFrame([("a", 1), ("a", 1), ("b", 1)], "k string, m int")
     assert controls.check_unique_grain(keys, ["k", "m"]).count() == 1
+
+
+def test_symmetric_diff_reads_each_side_once(spark):
+    before = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", None)], "k string, v int")
+    after = spark.createDataFrame([(None, 2), ("b", 3), ("b", 3)], "k string, v int")
+    found = controls.symmetric_diff(before, after)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        ("somente_antes", "a", 1), ("somente_antes", "b", None), ("somente_depois", "b", 3)]))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2

@@ -67,12 +67,25 @@ def test_required_guard_is_lazy_until_the_write(spark):
     assert ok.count() == 1
 
 
-def test_publish_table_exposes_a_described_view(spark, scratch_dir):
-    from settlr.sinks.tables import publish_table
-
-    df = spark.createDataFrame([("a", 1)], "k string, v bigint")
-    view = publish_table(spark, df, f"{scratch_dir}/published", "published_example", {"v": "value in cents"})
-    assert [tuple(r) for r in spark.sql("SELECT * FROM published_example").collect()] == [("a", 1)]
-    assert view.schema["v"].metadata.get("comment") == "value in cents"
-    described = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE published_example").collect()}
-    assert described["v"] == "value in cents"
+def test_published_table_and_view_are_described(spark, scratch_dir):
+    from settlr.sinks.catalog import described_columns, publish_table
+
+    about = {"k": "the owner's key", "v": "value in cents"}
+    for turn, rows in enumerate(([("a", 1), ("b", 2)], [("c", 3)], [])):
+        df = spark.createDataFrame(rows, "k string, v bigint")
+        publish_table(df, "published_example", "published_example_view", f"{scratch_dir}/{turn}", "An example's rows", about)
+        assert [tuple(r) for r in spark.table("published_example_view").orderBy("k").collect()] == rows
+        found = described_columns(spark, {"tabela": "published_example", "view": "published_example_view"}).collect()
+        assert sorted(map(tuple, found)) == [
+            (kind, k, name, type_, about[name], len(rows)) for kind in ("tabela", "view")
+            for k, name, type_ in ((1, "k", "string"), (2, "v", "bigint"))]
+
+
+def test_a_write_that_loses_a_row_replaces_nothing(spark, scratch_dir):
+    from settlr.sinks.tables import read_member, replace_together
+
+    path = f"{scratch_dir}/together"
+    replace_together(spark, {"a": spark.range(3), "b": spark.range(0)}, path, {"a": 3, "b": 0})
+    with pytest.raises(RuntimeError, match="2 rows of a"):
+        replace_together(spark, {"a": spark.range(2), "b": spark.range(5)}, path, {"a": 3, "b": 5})
+    assert (read_member(spark, path, "a").count(), read_member(spark, path, "b").count()) == (3, 0)
