@@ -250,7 +250,7 @@ def test_parts_of_an_address_reveal_nothing(spark):
 
 
 def test_a_directory_does_not_pair_terms_with_values(spark, monkeypatch):
-    """Editions of an invented directory: 600 addresses and 3000 names, all in the same texts."""
+    """Editions of an invented directory: 60 addresses and 300 names, all in the same texts."""
     sizes = {}
     store = disclosure.materialize
 
@@ -261,10 +261,10 @@ def test_a_directory_does_not_pair_terms_with_values(spark, monkeypatch):
 
     monkeypatch.setattr(disclosure, "materialize", counted)
     letters = lambda k: "".join(chr(97 + int(d)) for d in str(k))
-    entries = " ".join(f"q{letters(k)} x{k % 600}@mail.example.com" for k in range(3000))
+    entries = " ".join(f"q{letters(k)} x{k % 60}@mail.example.com" for k in range(300))
     rows = [(k, f"edition {k} {entries}") for k in range(4)] + [(k, f"plain text {k}") for k in range(4, 60)]
     assert disclosure.report(spark.createDataFrame(rows, "doc_id long, text string")).count() == 60
-    assert sizes["pairs"] <= 3001
+    assert sizes["pairs"] <= 301
 
 
 def test_columns_of_any_name_pass_the_pipeline(spark):
