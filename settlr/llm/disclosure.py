@@ -31,23 +31,46 @@ CONTEXTS = 3
 SHARE, BITS = 0.5, 3.0
 
 
+def let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once; inside a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def before(numbers: Column, join, block: int = 256) -> Column:
+    """For each element, ``join`` (a sum or a maximum) over all elements before it, 0 for the first.
+
+    Blocks are joined as wholes first, so that the cost hardly grows faster than the array.
+    """
+    def running(items: Column, start: Column, total) -> Column:
+        return F.aggregate(
+            items, F.struct(start.alias("at"), F.array().cast("array<int>").alias("all")),
+            lambda s, n: F.struct(join(s["at"], total(n)).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all")))["all"]
+
+    def blockwise(blocks: Column) -> Column:
+        heads = running(blocks, F.lit(0), lambda b: F.aggregate(b, F.lit(0), join))
+        return F.flatten(F.zip_with(blocks, heads, lambda b, head: running(b, head, lambda n: n)))
+
+    return let(numbers, lambda all_: let(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.ceil(F.size(all_) / block).cast("int") - 1, F.lit(0))),
+        lambda k: F.slice(all_, k * block + 1, block)), blockwise))
+
+
 def found(text: Column, pattern: Column | str, kind: str, sound) -> Column:
     """Array of (start, rank, end, kind, value) of each match for which ``sound`` holds, in code points."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
-    values, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    place = F.aggregate(
-        F.sequence(F.lit(1), F.size(values)),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("all")),
-        lambda s, k: F.struct(
-            (s["at"] + F.length(F.element_at(between, k)) + F.length(F.element_at(values, k))).alias("at"),
-            F.concat(s["all"], F.array(F.struct(
-                (s["at"] + F.length(F.element_at(between, k))).alias("start"),
-                F.element_at(values, k).alias("value")))).alias("all")))["all"]
-    spans = F.transform(F.filter(place, lambda m: sound(m["value"])), lambda m: F.struct(
-        m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-        (m["start"] + F.length(m["value"])).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")))
+    # One more piece lies between the matches than there are matches: the last has no value.
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
+
+    def spans(pieces: Column) -> Column:
+        sizes = F.transform(pieces, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
+        placed = F.zip_with(pieces, before(sizes, lambda a, b: a + b), lambda p, at: F.struct(
+            (at + F.length(p["gap"])).alias("start"), p["value"].alias("value")))
+        return F.transform(F.filter(placed, lambda m: m["value"].isNotNull() & sound(m["value"])), lambda m: F.struct(
+            m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+            (m["start"] + F.length(m["value"])).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")))
+
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
-    return F.when(F.regexp(text, pattern), spans).otherwise(none)
+    return F.when(F.regexp(text, pattern), let(pieces, spans)).otherwise(none)
 
 
 def digits(value: Column) -> Column:
@@ -154,14 +177,23 @@ def sanitised(documents: DataFrame) -> DataFrame:
 
     Where spans overlap, the first stands for both.  ``n_chars`` is set anew if there is one.
     """
-    text = F.coalesce("text", F.lit(""))
-    done = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda s, m: F.struct(
-            F.greatest(s["at"], m["end"]).alias("at"),
-            F.when(m["start"] < s["at"], s["text"]).otherwise(F.concat(
-                s["text"], F.substring(text, s["at"] + 1, m["start"] - s["at"]), F.lit("<"), m["kind"], F.lit(">"))).alias("text")))
-    clean = F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+    text, block = F.coalesce("text", F.lit("")), 256
+
+    def cleaned(parts: Column) -> Column:
+        """The text up to the end of the last of ``parts``, cut out of the text once for many of them."""
+        origin = F.get(parts, F.lit(0))["at"]
+        return let(F.substring(text, origin + 1, F.array_max(F.transform(parts, lambda m: m["start"])) - origin), lambda near: F.array_join(F.transform(
+            parts, lambda m: F.when(m["start"] < m["at"], "").otherwise(F.concat(
+                F.substring(near, m["at"] - origin + 1, m["start"] - m["at"]), F.lit("<"), m["kind"], F.lit(">")))), ""))
+
+    # Each span with the place up to which the spans before it reach.
+    placed = F.zip_with("spans", before(F.col("spans.end"), lambda a, b: F.greatest(a, b)), lambda m, at: F.struct(
+        at.alias("at"), m["start"].alias("start"), m["end"].alias("end"), m["kind"].alias("kind")))
+    clean = F.concat(
+        let(placed, lambda all_: F.array_join(F.transform(
+            F.sequence(F.lit(0), F.ceil(F.size(all_) / block).cast("int") - 1),
+            lambda k: cleaned(F.slice(all_, k * block + 1, block))), "")),
+        F.substring(text, F.array_max("spans.end") + 1, F.length(text)))
     out = find(documents.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")))
     changed = F.size("spans") > 0
     clean = F.when(changed, clean).otherwise(F.col("text"))

@@ -6,6 +6,7 @@ import base64
 import collections
 import os
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -232,6 +233,39 @@ def test_personal_data(spark):
                      4: "email:4:10", 5: "", 6: "", 7: ""}
 
 
+def plain_spans(text: str) -> str:
+    """Places of personal data, found one pattern at a time with Python's matcher."""
+    digits = lambda v: [int(d) for d in v if d.isdigit()]
+    luhn = lambda d: sum(n if k % 2 == 0 else (2 * n - 9 if n > 4 else 2 * n) for k, n in enumerate(reversed(d))) % 10 == 0
+    rules = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(n) <= 255 for n in v.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)]
+    spans = [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, pattern, sound) in enumerate(rules)
+             for m in re.finditer(pattern, text) if sound(m.group())]
+    return ",".join(name for *_, name in sorted(spans))
+
+
+def test_values_are_found_as_by_plain_patterns(spark):
+    """Random texts of invented values, among them one with thousands of values."""
+    rng = random.Random(5)
+    parts = ["a@b.cc", "@", ".", "-", " ", "+1", "4111111111111111", "4111 1111 1111 1111", "10.0.0.1", "256", "é", "😀", "(555)", "x", "0", "\n", "_"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(2_000)]
+    texts.append("".join(rng.choices(parts, k=60_000)))
+    found = disclosure.report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        base = ",".join(s for s in r["spans"].split(",") if not s.startswith("term"))
+        assert base == plain_spans(texts[r["doc_id"]])
+
+
+def test_many_values_are_replaced(spark):
+    # An invented list of addresses, longer than a block of spans, two of them side by side.
+    text = "".join(f"é{k}: a{k}@b.cc, " for k in range(1_000)) + "c@d.ee_f@g.hh end"
+    clean = disclosure.sanitised(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["text"]
+    assert clean == "".join(f"é{k}: <email>, " for k in range(1_000)) + "<email><email> end"
+
+
 def test_terms_that_reveal_a_value(spark):
     # An invented name that always stands near one invented address.
     near = [(k, f"word{k} Quillon x{k}@none wrote ann@mail.example.com thing{k}") for k in range(5)]
@@ -250,7 +284,7 @@ def test_parts_of_an_address_reveal_nothing(spark):
 
 
 def test_a_directory_does_not_pair_terms_with_values(spark, monkeypatch):
-    """Editions of an invented directory: 60 addresses and 300 names, all in the same texts."""
+    """Editions of an invented directory: 60 addresses and 3,000 names, all in the same texts."""
     sizes = {}
     store = disclosure.materialize
 
@@ -261,10 +295,10 @@ def test_a_directory_does_not_pair_terms_with_values(spark, monkeypatch):
 
     monkeypatch.setattr(disclosure, "materialize", counted)
     letters = lambda k: "".join(chr(97 + int(d)) for d in str(k))
-    entries = " ".join(f"q{letters(k)} x{k % 60}@mail.example.com" for k in range(300))
+    entries = " ".join(f"q{letters(k)} x{k % 60}@mail.example.com" for k in range(3_000))
     rows = [(k, f"edition {k} {entries}") for k in range(4)] + [(k, f"plain text {k}") for k in range(4, 60)]
     assert disclosure.report(spark.createDataFrame(rows, "doc_id long, text string")).count() == 60
-    assert sizes["pairs"] <= 301
+    assert sizes["pairs"] <= 3_001
 
 
 def test_columns_of_any_name_pass_the_pipeline(spark):
