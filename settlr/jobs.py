@@ -21,6 +21,7 @@ from settlr.plans import (
     controls,
     cutoff,
     cutoff_audit,
+    payouts,
     performance,
     profiling,
     record_profiles,
@@ -103,6 +104,11 @@ class Inputs:
         return self._get("plant_performance", lambda: performance.plant_performance(
             self.plant_month, self.lean("client_month"), self.client_billing, self.as_of))
 
+    def materialised_billing(self) -> DataFrame:
+        """Client billing written once and read back; all that is built from now on reads it."""
+        self._cache["client_billing"] = materialize(self.client_billing, "client-billing")
+        return self._cache["client_billing"]
+
     def materialised_performance(self) -> DataFrame:
         """Performance written once and read back, for plans that read it twice."""
         return self._get("performance_checkpoint", lambda: materialize(self.plant_performance, "plant-performance"))
@@ -213,6 +219,15 @@ def report_publication(spark: SparkSession, root: str) -> DataFrame:
     return catalog.described_columns(spark, {"tabela": table, "view": view})
 
 
+def payout_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Every published payout broken down to installations and grid fees."""
+    inp = Inputs(spark, root)
+    billed = inp.materialised_billing()
+    published = report.publish_monthly_report(
+        spark, build_report_rows(inp), f"{work_dir(spark, 'monthly_report')}/monthly_report")
+    return payouts.payout_statement(published, billed, inp.get("plant_month", payouts.PLANT_COLUMNS))
+
+
 def finance_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Billings, charges, slips and pix that a later load changed, with the fields that differ."""
     tables = ("finance_billings", "finance_charges", "finance_boletos", "finance_pixs")
@@ -225,6 +240,11 @@ def monthly_close_run(spark: SparkSession, root: str) -> DataFrame:
     return close.run_monthly_close(spark, read_raw(spark, root), work_dir(spark, "close"), AS_OF, PROCESSED_AT)
 
 
+def successive_close_run(spark: SparkSession, root: str) -> DataFrame:
+    """One whole close after every load; each published row with the load that published it."""
+    return close.run_successive_closes(spark, read_raw(spark, root), work_dir(spark, "closes"))
+
+
 def close_validation_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole close, then every control over the tables it stored."""
     base = work_dir(spark, "close")

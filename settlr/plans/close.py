@@ -63,6 +63,28 @@ def run_monthly_close(
     return published
 
 
+def run_successive_closes(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
+    """Run the whole close once per load, oldest first, each on the rows known by then.
+
+    A load is one ingestion time over all raw tables; its UTC date is the close date and its
+    time the processing time, so each published row tells by ``carga`` which load published it.
+    A published row never changes.  After a stop or a failed close, all loads can be run
+    again: those that published add nothing.
+    """
+    times = None
+    for table in raw.values():
+        seen = table.select(F.unix_micros("_ingested_at").alias("at")).distinct()
+        times = seen if times is None else times.unionByName(seen)
+    published = None
+    for at in sorted(r["at"] for r in times.distinct().collect()):
+        time = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=at)
+        known = {name: table.where(F.col("_ingested_at") <= F.lit(time)) for name, table in raw.items()}
+        published = run_monthly_close(spark, known, root, time.date(), time)
+    if published is None:
+        raise ValueError("the raw tables hold no load")
+    return published.withColumn("carga", F.col("processado_em"))
+
+
 def validate_close(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """One verdict per control over the tables that a close stored under ``root``."""
     def stored(name: str, spec) -> DataFrame:

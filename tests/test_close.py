@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from settlr.plans import close, report
+from settlr.plans.performance import PLANT_KEY
 from settlr.sources.raw import read_raw
 
 AS_OF = dt.date(2025, 11, 30)
@@ -50,3 +52,22 @@ def test_stop_midway_then_resume(spark, raw, scratch_dir, monkeypatch):
     assert not os.path.exists(os.path.join(stopped_dir, "monthly_report"))
     resumed = close.run_monthly_close(spark, raw, stopped_dir, AS_OF, T1)
     assert _rows(resumed) == expected
+
+
+def test_successive_closes_keep_what_earlier_ones_published(spark, raw, scratch_dir):
+    first, last = (dt.datetime(2025, m, 20, 23, tzinfo=dt.timezone.utc) for m in (6, 11))
+    at = F.col("_ingested_at")
+    # Everything arrives in June; in November the billings come again, with nothing paid.
+    loaded = {name: table.withColumn("_ingested_at", F.lit(first)) for name, table in raw.items()}
+    unpaid = loaded["finance_billings"].withColumns({
+        "_ingested_at": F.lit(last), "billing_paid_total": F.lit(0).cast("bigint")})
+    loaded["finance_billings"] = loaded["finance_billings"].unionByName(unpaid)
+    june = close.run_monthly_close(
+        spark, {n: t.where(at <= F.lit(first)) for n, t in loaded.items()}, f"{scratch_dir}/june", first.date(), first)
+    expected = _rows(june)
+    both = close.run_successive_closes(spark, loaded, f"{scratch_dir}/both")
+    assert expected == _rows(both.where(F.col("carga") == F.lit(first)).drop("carga"))
+    assert both.where(F.col("carga") == F.lit(last)).count() > 0
+    assert both.count() == both.select(*PLANT_KEY).distinct().count()
+    again = close.run_successive_closes(spark, loaded, f"{scratch_dir}/both")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, both.collect()))
