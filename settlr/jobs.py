@@ -335,6 +335,18 @@ def report_symmetric_diff(spark: SparkSession, root: str) -> DataFrame:
 
 # Profiling ----------------------------------------------------------------
 
+# Columns that several jobs read, apart from keys and required columns, which are always there.
+PLANT = ["gerador", "usina", "cod_distribuidora"]
+PAID = ["vlr_total_pago_brl", "vlr_juros_pago_brl", "vlr_multa_paga_brl"]
+BALANCES = ["saldo_bop_kwh", "saldo_eop_kwh", "qtd_churn_kwh", "qtd_creditos_recebidos_mes_kwh",
+            "qtd_creditos_recebidos_meses_anteriores_kwh", "qtd_creditos_faturados_kwh", "qtd_creditos_compensados_mes_kwh",
+            "qtd_creditos_compensados_meses_anteriores_kwh"]
+PRICES = ["vlr_tarifa_saida_brl_por_kwh", "vlr_pis_cofins_nao_compensado_plataforma_brl_por_kwh",
+          "vlr_icms_nao_compensado_plataforma_brl_por_kwh", "vlr_desconto_gerador_brl_por_kwh", "perc_desconto_gerador",
+          "perc_desconto_cliente", "qtd_creditos_faturados_kwh", "vlr_gmv_real_oficial_brl", "vlr_gmv_gerador_brl",
+          "vlr_ajuste_custo_disponibilidade_gerador_brl", "vlr_take_rate_plataforma_brl"]
+
+
 def _raw(spark, root, name):
     return read_table(spark, root, name)
 
@@ -407,64 +419,69 @@ def balance_continuity(spark: SparkSession, root: str) -> DataFrame:
 
 def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Client-months whose balances or billed credits do not reconcile."""
-    return profiling.balance_reconciliation(Inputs(spark, root).client_month)
+    return profiling.balance_reconciliation(Inputs(spark, root).get("client_month", BALANCES))
 
 
 def pricing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Client-months whose discount, GMVs or margin do not recompute."""
-    return profiling.pricing_reconciliation(Inputs(spark, root).client_month)
+    return profiling.pricing_reconciliation(Inputs(spark, root).get("client_month", PRICES))
 
 
 def generation_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Actual, injected and contracted generation per plant."""
-    return profiling.generation_comparison(Inputs(spark, root).plant_month)
+    return profiling.generation_comparison(Inputs(spark, root).get("plant_month", [
+        "qtd_geracao_realizada_gerador_kwh", "qtd_creditos_injetados_kwh", "qtd_geracao_prevista_contrato_kwh"]))
 
 
 def fee_ratio_profile(spark: SparkSession, root: str) -> DataFrame:
     """Grid fee per kWh and deducted share per plant."""
-    return profiling.fee_ratio_profile(Inputs(spark, root).plant_month)
+    return profiling.fee_ratio_profile(Inputs(spark, root).get("plant_month", [
+        "vlr_tusd_brl", "vlr_tusd_descontada_gerador_brl", "qtd_creditos_injetados_kwh"]))
 
 
 def fee_month_profile(spark: SparkSession, root: str) -> DataFrame:
     """Grid fees by accrual month against deduction month."""
-    return profiling.fee_month_profile(Inputs(spark, root).plant_month)
+    return profiling.fee_month_profile(Inputs(spark, root).get("plant_month", FEE_COLUMNS))
 
 
 def allocation_profile(spark: SparkSession, root: str) -> DataFrame:
     """Installations and credit shares per plant-month."""
     inp = Inputs(spark, root)
-    return profiling.allocation_profile(inp.plant_month, inp.client_month)
+    return profiling.allocation_profile(inp.get("plant_month", ["qtd_creditos_injetados_kwh"]), inp.get(
+        "client_month", [*PLANT, "qtd_creditos_recebidos_mes_kwh", "qtd_creditos_faturados_kwh"]))
 
 
 def validity_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Plant-months by number of valid rate schedules."""
     inp = Inputs(spark, root)
-    return profiling.validity_coverage(inp.plant_month, inp.rate_tier)
+    return profiling.validity_coverage(inp.get("plant_month", []), inp.get("rate_tier", []))
 
 
 def tier_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Inversions, gaps, overlaps and bad dates per rate schedule."""
-    return profiling.tier_integrity(Inputs(spark, root).rate_tier)
+    return profiling.tier_integrity(Inputs(spark, root).get("rate_tier", []))
 
 
 def validity_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Rate schedules valid at the same time for one generator and utility."""
-    return profiling.validity_overlaps(Inputs(spark, root).rate_tier)
+    return profiling.validity_overlaps(Inputs(spark, root).get("rate_tier", ["status_take_rate"]))
 
 
 def tier_monotonicity(spark: SparkSession, root: str) -> DataFrame:
     """Tiers whose rate falls as performance rises."""
-    return profiling.tier_monotonicity(Inputs(spark, root).rate_tier)
+    return profiling.tier_monotonicity(Inputs(spark, root).get("rate_tier", []))
 
 
 def tier_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Rate schedules with owner, validity, tiers and rate range."""
-    return profiling.tier_catalog(Inputs(spark, root).rate_tier)
+    return profiling.tier_catalog(Inputs(spark, root).get("rate_tier", ["status_take_rate"]))
 
 
 def amount_profile(spark: SparkSession, root: str) -> DataFrame:
     """Billings breaking an amount identity, with amount statistics."""
-    return profiling.amount_profile(Inputs(spark, root).billing)
+    return profiling.amount_profile(Inputs(spark, root).get("billing", [
+        *PAID, "status_faturamento", "vlr_faturamento_brl", "vlr_sem_descontos_brl", "vlr_desconto_temporario_brl",
+        "vlr_total_esperado_brl", "vlr_juros_esperado_brl", "vlr_multa_esperada_brl"]))
 
 
 def payment_punctuality(spark: SparkSession, root: str) -> DataFrame:
@@ -475,25 +492,30 @@ def payment_punctuality(spark: SparkSession, root: str) -> DataFrame:
 def instrument_state_profile(spark: SparkSession, root: str) -> DataFrame:
     """Billings by paid, waiting and cancelled instrument counts."""
     inp = Inputs(spark, root)
-    return profiling.instrument_state_profile(inp.billing, inp.payment_instrument)
+    return profiling.instrument_state_profile(inp.get("billing", ["status_faturamento"]),
+                                              inp.get("payment_instrument", ["status_instrumento"]))
 
 
 def attribute_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Matching attributes between charges, instruments and billings."""
     inp = Inputs(spark, root)
-    return profiling.attribute_agreement(inp.charge, inp.billing, inp.payment_instrument)
+    return profiling.attribute_agreement(
+        inp.get("charge", ["vlr_cobranca_brl", "status_cobranca"]),
+        inp.get("billing", ["vlr_faturamento_brl", "status_faturamento", *PAID]),
+        inp.get("payment_instrument", ["status_instrumento", *PAID]))
 
 
 def charge_gmv_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Charge amounts against the official GMV."""
     inp = Inputs(spark, root)
-    return profiling.charge_gmv_reconciliation(inp.charge, inp.client_month)
+    return profiling.charge_gmv_reconciliation(
+        inp.get("charge", ["vlr_cobranca_brl"]), inp.get("client_month", ["vlr_gmv_real_oficial_brl"]))
 
 
 def payment_date_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Charge payment dates against billing payment dates."""
     inp = Inputs(spark, root)
-    return profiling.payment_date_agreement(inp.charge, inp.billing)
+    return profiling.payment_date_agreement(inp.get("charge", ["dt_pagamento"]), inp.get("billing", ["ts_pagamento"]))
 
 
 def dependency_check(spark: SparkSession, root: str) -> DataFrame:
@@ -509,19 +531,20 @@ def association_stability(spark: SparkSession, root: str) -> DataFrame:
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Partner coverage of the three joins the close depends on."""
     inp = Inputs(spark, root)
-    return profiling.join_coverage(inp.client_month, inp.plant_month, inp.charge, inp.rate_tier)
+    return profiling.join_coverage(
+        inp.get("client_month", PLANT), inp.get("plant_month", []), inp.get("charge", []), inp.get("rate_tier", []))
 
 
 def child_count_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Plant-months by number of client-months served."""
     inp = Inputs(spark, root)
-    return profiling.child_count_histogram(inp.plant_month, inp.client_month)
+    return profiling.child_count_histogram(inp.get("plant_month", []), inp.get("client_month", PLANT))
 
 
 def join_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Rows added by joining client-months to charges."""
     inp = Inputs(spark, root)
-    return profiling.join_fanout(inp.client_month, inp.charge)
+    return profiling.join_fanout(inp.get("client_month", []), inp.get("charge", []))
 
 
 def edge_type_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -537,19 +560,19 @@ def degree_histogram(spark: SparkSession, root: str) -> DataFrame:
 def orphan_edges(spark: SparkSession, root: str) -> DataFrame:
     """Edges with a malformed source or a missing endpoint."""
     inp = Inputs(spark, root)
-    return profiling.orphan_edges(inp.finance_edge, inp.billing, inp.charge, inp.bank_slip, inp.pix)
+    return profiling.orphan_edges(*(inp.get(t, []) for t in ("finance_edge", "billing", "charge", "bank_slip", "pix")))
 
 
 def unlinked_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Entities no graph edge touches."""
     inp = Inputs(spark, root)
-    return profiling.unlinked_nodes(inp.billing, inp.charge, inp.bank_slip, inp.pix, inp.finance_edge)
+    return profiling.unlinked_nodes(*(inp.get(t, []) for t in ("billing", "charge", "bank_slip", "pix", "finance_edge")))
 
 
 def edge_fk_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Edge billing against the child's own billing id and place."""
     inp = Inputs(spark, root)
-    return profiling.edge_fk_consistency(inp.finance_edge, inp.charge, inp.bank_slip, inp.pix, inp.billing)
+    return profiling.edge_fk_consistency(*(inp.get(t, []) for t in ("finance_edge", "charge", "bank_slip", "pix", "billing")))
 
 
 def fanout_estimate(spark: SparkSession, root: str) -> DataFrame:
@@ -585,10 +608,7 @@ def client_status_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def balance_check_summary(spark: SparkSession, root: str) -> DataFrame:
     """Client-months that pass and fail the credit-balance checks."""
-    return record_profiles.balance_check_summary(Inputs(spark, root).get("client_month", [
-        "saldo_bop_kwh", "saldo_eop_kwh", "qtd_churn_kwh", "qtd_creditos_recebidos_mes_kwh",
-        "qtd_creditos_recebidos_meses_anteriores_kwh", "qtd_creditos_faturados_kwh", "qtd_creditos_compensados_mes_kwh",
-        "qtd_creditos_compensados_meses_anteriores_kwh"]))
+    return record_profiles.balance_check_summary(Inputs(spark, root).get("client_month", BALANCES))
 
 
 def client_schedule_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -600,16 +620,25 @@ def client_schedule_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # The older cut-off report family --------------------------------------------
 
+ATTEMPT = ["dt_pagamento", "ts_criado_em", *PAID]
+CHARGED = ["status_cobranca", "vlr_cobranca_brl", "dt_pagamento", "ts_criado_em"]
+BILLED = ["ts_criado_em", "dt_vencimento", "dt_vencimento_original", "vlr_faturamento_brl"]
+
+
 def best_instrument(spark: SparkSession, root: str) -> DataFrame:
     """One payment instrument per billing, with attempt and payment counts."""
     inp = Inputs(spark, root)
-    return cutoff.best_instrument(inp.finance_edge, inp.bank_slip, inp.pix)
+    return cutoff.best_instrument(
+        inp.get("finance_edge", []), inp.get("bank_slip", ["status_boleto", "vlr_boleto_brl", *ATTEMPT]),
+        inp.get("pix", ["status_pix", "vlr_pix_brl", *ATTEMPT]))
 
 
 def instrument_events(spark: SparkSession, root: str) -> DataFrame:
     """Every payment attempt of every charged billing (the fan-out source)."""
     inp = Inputs(spark, root)
-    return cutoff.instrument_events(inp.charge, inp.billing, inp.finance_edge, inp.bank_slip, inp.pix)
+    return cutoff.instrument_events(
+        inp.get("charge", CHARGED), inp.get("billing", BILLED), inp.get("finance_edge", []),
+        inp.get("bank_slip", ["status_boleto", *PAID]), inp.get("pix", ["status_pix", *PAID]))
 
 
 def fanout_multiplicity(spark: SparkSession, root: str) -> DataFrame:
@@ -620,37 +649,38 @@ def fanout_multiplicity(spark: SparkSession, root: str) -> DataFrame:
 def fanout_impact(spark: SparkSession, root: str) -> DataFrame:
     """Generator GMV overstated by the fan-out join, per issued charge."""
     inp = Inputs(spark, root)
-    return cutoff.fanout_impact(inp.charge, inp.billing, inp.finance_edge, inp.client_month)
+    return cutoff.fanout_impact(
+        inp.get("charge", CHARGED), inp.get("billing", BILLED), inp.get("finance_edge", []),
+        inp.get("client_month", [*PLANT, "vlr_gmv_gerador_brl"]))
 
 
 def tier_pick_latest(spark: SparkSession, root: str) -> DataFrame:
     """One tier per plant-month, latest schedule winning overlaps."""
     inp = Inputs(spark, root)
-    return cutoff.tier_pick_latest(inp.plant_performance, inp.rate_tier)
+    return cutoff.tier_pick_latest(inp.plant_performance, inp.get("rate_tier", TIER_COLUMNS))
 
 
 def reporting_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Cut-off calendar of the older report."""
-    return cutoff.reporting_calendar(Inputs(spark, root).charge)
+    return cutoff.reporting_calendar(Inputs(spark, root).get("charge", ["status_cobranca"]))
 
 
 def tier_month_expand(spark: SparkSession, root: str) -> DataFrame:
     """Rate tiers repeated for each plant month inside their validity."""
     inp = Inputs(spark, root)
-    return cutoff.tier_month_expand(inp.rate_tier, inp.plant_month)
+    return cutoff.tier_month_expand(inp.get("rate_tier", []), inp.get("plant_month", []))
 
 
 def event_date_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Charges with their installation-month's due-date and payment bounds."""
     inp = Inputs(spark, root)
-    return cutoff.event_date_bounds(inp.charge, inp.billing)
+    return cutoff.event_date_bounds(inp.get("charge", ["dt_pagamento"]), inp.get("billing", ["dt_vencimento"]))
 
 
 def _cutoff_settlement(inp: Inputs) -> DataFrame:
-    paid = ["vlr_total_pago_brl", "vlr_juros_pago_brl", "vlr_multa_paga_brl"]
     return cutoff_audit.settlement_by_cutoff(
         inp.get("charge", ["status_cobranca", "dt_pagamento"]), inp.get("billing", ["ts_criado_em"]),
-        inp.get("finance_edge", []), inp.get("bank_slip", paid), inp.get("pix", paid), inp.get("client_month", DELIVERY_COLUMNS))
+        inp.get("finance_edge", []), inp.get("bank_slip", PAID), inp.get("pix", PAID), inp.get("client_month", DELIVERY_COLUMNS))
 
 
 DELIVERY_COLUMNS = ["gerador", "usina", "cod_distribuidora", "vlr_gmv_gerador_brl", "qtd_creditos_faturados_kwh",
@@ -681,7 +711,7 @@ FEE_MONTH = dt.date(2025, 1, 1)
 def legacy_report(spark: SparkSession, root: str) -> DataFrame:
     """The older cut-off report with its defects kept, over every calendar report month."""
     inp = Inputs(spark, root)
-    months = cutoff.calendar_report_months(inp.charge)
+    months = cutoff.calendar_report_months(inp.get("charge", ["status_cobranca"]))
     return cutoff.cutoff_report(_trusted(inp), cutoff.LEGACY, months, FEE_MONTH)
 
 
@@ -695,7 +725,7 @@ def candidate_report(spark: SparkSession, root: str) -> DataFrame:
 def corrected_report(spark: SparkSession, root: str) -> DataFrame:
     """The older report over every calendar month with the money fixes applied."""
     inp = Inputs(spark, root)
-    months = cutoff.calendar_report_months(inp.charge)
+    months = cutoff.calendar_report_months(inp.get("charge", ["status_cobranca"]))
     return cutoff.cutoff_report(_trusted(inp), cutoff.CORRECTED, months, FEE_MONTH)
 
 
@@ -735,8 +765,7 @@ def raw_type_coercion(spark: SparkSession, root: str) -> DataFrame:
     """Stored snapshot values that cannot be coerced to their raw type."""
     from settlr.sources import snapshots
 
-    files = _landed(spark, root)
-    return snapshots.raw_type_coercion(files, snapshots.catalog_audit(snapshots.snapshot_catalog(files)))
+    return snapshots.raw_type_coercion(_landed(spark, root))
 
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:

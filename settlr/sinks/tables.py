@@ -87,7 +87,7 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None) ->
     return _read_parts(spark, path, parts, spec)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet under the session's shared work folder and read it back.
 
     Cuts the lineage like a reliable checkpoint, but in a single job: a
@@ -98,7 +98,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     spark = df.sparkSession
     path = work_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
