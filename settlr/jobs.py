@@ -9,11 +9,12 @@ build their inputs lazily from the raw tables, so Catalyst sees one plan.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlr.operators.dedup import AFTER, BEFORE, dedup_both
 from settlr.plans import (
     billing,
     change_log,
@@ -43,20 +44,25 @@ class Inputs:
         self.spark, self.root, self.as_of = spark, root, as_of
         self.raw = raw if raw is not None else read_raw(spark, root)
         self._cache: dict[str, DataFrame] = {}
+        self.stored: dict[str, DataFrame] = {}
 
     @classmethod
-    def first_load(cls, spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> "Inputs":
-        """Inputs restricted to each raw table's earliest load.
+    def first_and_all_loads(cls, spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> tuple["Inputs", "Inputs"]:
+        """What the close reads, as each raw table's first load left it and as all loads leave it.
 
-        The earliest load time is one scalar per table; it becomes a literal
-        filter that Parquet can push down.
+        Each raw table is shuffled once for both states, and they are stored together.
         """
         raw = read_raw(spark, root)
-        first = {}
-        for name in RAW_TABLES:
-            t0 = raw[name].agg(F.min("_ingested_at")).first()[0]
-            first[name] = raw[name].filter(F.col("_ingested_at") == F.lit(t0))
-        return cls(spark, root, as_of, first)
+        first = reduce(DataFrame.unionByName, [
+            raw[t].agg(F.min("_ingested_at").alias("at")).select(F.lit(t).alias("table"), "at") for t in RAW_TABLES])
+        at = {r["table"]: r["at"] for r in first.collect()}
+        before, after = cls(spark, root, as_of, raw), cls(spark, root, as_of, raw)
+        for name, (build, source) in trusted.BUILDERS.items():
+            both = partial(dedup_both, before=F.col("ingerido_em") == F.lit(at[source]))
+            states = materialize(build(raw[source], trusted.CLOSE_COLUMNS.get(name), both), name.replace("_", "-"))
+            before.stored[name] = states.filter(BEFORE).drop(BEFORE, AFTER)
+            after.stored[name] = states.filter(AFTER).drop(BEFORE, AFTER)
+        return before, after
 
     def _get(self, name, make):
         if name not in self._cache:
@@ -64,7 +70,9 @@ class Inputs:
         return self._cache[name]
 
     def get(self, name: str, columns=None) -> DataFrame:
-        """A trusted table built from the raw one; with ``columns``, only those are built."""
+        """A trusted table, as stored or built from the raw one; with ``columns``, only those are built."""
+        if name in self.stored:
+            return self.stored[name]
         key = (name, None if columns is None else tuple(sorted(columns)))
         if name == "payment_instrument":
             def part(table):
@@ -315,9 +323,8 @@ def report_population_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _before_after(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    before = build_report_rows(Inputs.first_load(spark, root))
-    after = build_report_rows(Inputs(spark, root))
-    return before, after
+    before, after = Inputs.first_and_all_loads(spark, root)
+    return build_report_rows(before), build_report_rows(after)
 
 
 def report_load_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -45,7 +45,7 @@ def _ingested(df: DataFrame):
     return F.col("_ingested_at").cast(TS)
 
 
-def _build(df: DataFrame, mapping, spec: TableSpec, columns=None) -> DataFrame:
+def _build(df: DataFrame, mapping, spec: TableSpec, columns=None, dedup=dedup_latest) -> DataFrame:
     """Type, deduplicate and guard one table.
 
     With ``columns``, only those output columns (plus the key, the required
@@ -57,7 +57,7 @@ def _build(df: DataFrame, mapping, spec: TableSpec, columns=None) -> DataFrame:
     keep = None if columns is None else {*columns, *spec.not_null, "ingerido_em"}
     pairs = [(name, t, expr) for (name, t), expr in zip(spec.columns, mapping, strict=True) if keep is None or name in keep]
     typed = df.select(*[expr.cast(t).alias(name) for name, t, expr in pairs])
-    deduped = dedup_latest(typed, spec.keys, ["ingerido_em"])
+    deduped = dedup(typed, spec.keys, ["ingerido_em"])
     return require(deduped, spec.not_null, spec.name)
 
 
@@ -82,7 +82,7 @@ CLIENT_MONTH = TableSpec(
 )
 
 
-def trusted_client_month(raw: DataFrame, columns=None) -> DataFrame:
+def trusted_client_month(raw: DataFrame, columns=None, dedup=dedup_latest) -> DataFrame:
     """One row per installation and period from ``energy_clients``."""
     numbers = [
         "saldo_bop_k_wh", "saldo_eop_k_wh", "churn_k_wh", "creditos_recebidos_no_mes_k_wh",
@@ -98,7 +98,7 @@ def trusted_client_month(raw: DataFrame, columns=None) -> DataFrame:
         *[to_decimal(c) for c in numbers],
         _text("etapa"), _text("status"), clean_text("excecoes", null_tokens=("-",)), _ingested(raw),
     ]
-    return _build(raw, mapping, CLIENT_MONTH, columns)
+    return _build(raw, mapping, CLIENT_MONTH, columns, dedup)
 
 
 PLANT_MONTH = TableSpec(
@@ -116,7 +116,7 @@ PLANT_MONTH = TableSpec(
 )
 
 
-def trusted_plant_month(raw: DataFrame, columns=None) -> DataFrame:
+def trusted_plant_month(raw: DataFrame, columns=None, dedup=dedup_latest) -> DataFrame:
     """One row per plant and period from ``energy_farms``."""
     mapping = [
         _text("usina"), parse_date("mes_referencia"), _text("gerador"), _upper("disco"),
@@ -126,7 +126,7 @@ def trusted_plant_month(raw: DataFrame, columns=None) -> DataFrame:
         to_decimal("aluguel_equipamento_brl"), parse_decimal_text("operations_and_maintenance_cost_brl"),
         to_decimal("tusd_descontada_gerador"), _ingested(raw),
     ]
-    return _build(raw, mapping, PLANT_MONTH, columns)
+    return _build(raw, mapping, PLANT_MONTH, columns, dedup)
 
 
 RATE_TIER = TableSpec(
@@ -143,7 +143,7 @@ RATE_TIER = TableSpec(
 )
 
 
-def trusted_rate_tier(raw: DataFrame, columns=None) -> DataFrame:
+def trusted_rate_tier(raw: DataFrame, columns=None, dedup=dedup_latest) -> DataFrame:
     """One row per schedule and tier minimum from ``energy_generator_take_rates``."""
     mapping = [
         _text("id_tr"), to_decimal("desempenho_min"), to_decimal("desempenho_max"), to_decimal("tr_percentual"),
@@ -151,7 +151,7 @@ def trusted_rate_tier(raw: DataFrame, columns=None) -> DataFrame:
         parse_date("data_inicio"), parse_date("data_final"), _text("spreadsheet_id"),
         parse_timestamp("update_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, RATE_TIER, columns)
+    return _build(raw, mapping, RATE_TIER, columns, dedup)
 
 
 CHARGE = TableSpec(
@@ -171,7 +171,7 @@ CHARGE = TableSpec(
 )
 
 
-def trusted_charge(raw: DataFrame, columns=None) -> DataFrame:
+def trusted_charge(raw: DataFrame, columns=None, dedup=dedup_latest) -> DataFrame:
     """One row per charge id from ``finance_charges``."""
     mapping = [
         _text("charge_id"), _text("source"), _text("billing_id"), _text("billing_plan_id"), _text("place_id"),
@@ -183,7 +183,7 @@ def trusted_charge(raw: DataFrame, columns=None) -> DataFrame:
         parse_timestamp("cancelled_at"), _text("cancellation_reason"), _text("cancellation_type"),
         _text("cancelled_by"), _text("cancellation_description"), parse_timestamp("ingestion_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, CHARGE, columns)
+    return _build(raw, mapping, CHARGE, columns, dedup)
 
 
 BILLING = TableSpec(
@@ -206,7 +206,7 @@ BILLING = TableSpec(
 )
 
 
-def trusted_billing(raw: DataFrame, columns=None) -> DataFrame:
+def trusted_billing(raw: DataFrame, columns=None, dedup=dedup_latest) -> DataFrame:
     """One row per billing id from ``finance_billings``, payment kept as a timestamp."""
     mapping = [
         _text("billing_id"), _text("source"), _text("place_id"), _text("billing_energy_farm_id"), _text("status"),
@@ -221,7 +221,7 @@ def trusted_billing(raw: DataFrame, columns=None) -> DataFrame:
         _text("billing_receiver_id"), _text("billing_receiver_type"), parse_timestamp("ingestion_time"),
         _ingested(raw),
     ]
-    return _build(raw, mapping, BILLING, columns)
+    return _build(raw, mapping, BILLING, columns, dedup)
 
 
 BANK_SLIP = TableSpec(
@@ -238,7 +238,7 @@ BANK_SLIP = TableSpec(
 )
 
 
-def trusted_bank_slip(raw: DataFrame, columns=None) -> DataFrame:
+def trusted_bank_slip(raw: DataFrame, columns=None, dedup=dedup_latest) -> DataFrame:
     """One row per slip id from ``finance_boletos``; slips carry no billing id."""
     mapping = [
         F.col("bank_slip_id"), _text("source"), _text("place_id"), _text("status"), parse_timestamp("create_at"),
@@ -249,7 +249,7 @@ def trusted_bank_slip(raw: DataFrame, columns=None) -> DataFrame:
         cents_to_money("bank_slip_paid_interest"), cents_to_money("bank_slip_paid_fine"),
         parse_timestamp("ingestion_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, BANK_SLIP, columns)
+    return _build(raw, mapping, BANK_SLIP, columns, dedup)
 
 
 PIX = TableSpec(
@@ -266,7 +266,7 @@ PIX = TableSpec(
 )
 
 
-def trusted_pix(raw: DataFrame, columns=None) -> DataFrame:
+def trusted_pix(raw: DataFrame, columns=None, dedup=dedup_latest) -> DataFrame:
     """One row per pix id from ``finance_pixs``, with its billing id."""
     mapping = [
         _text("pix_id"), _text("source"), _text("billing_id"), _text("tx_id"), _text("place_id"), _text("status"),
@@ -276,7 +276,7 @@ def trusted_pix(raw: DataFrame, columns=None) -> DataFrame:
         cents_to_money("pix_paid_total"), cents_to_money("pix_paid_interest"), cents_to_money("pix_paid_fine"),
         _text("pix_code"), parse_timestamp("ingestion_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, PIX, columns)
+    return _build(raw, mapping, PIX, columns, dedup)
 
 
 FINANCE_EDGE = TableSpec(
@@ -291,7 +291,7 @@ FINANCE_EDGE = TableSpec(
 )
 
 
-def trusted_finance_edge(raw: DataFrame, columns=None) -> DataFrame:
+def trusted_finance_edge(raw: DataFrame, columns=None, dedup=dedup_latest) -> DataFrame:
     """One row per (source node, target node) of ``finance_relations``."""
     raw = raw.select("*", _text("source").alias("__src"), _text("target").alias("__dst"))
     src, dst = F.col("__src"), F.col("__dst")
@@ -299,7 +299,7 @@ def trusted_finance_edge(raw: DataFrame, columns=None) -> DataFrame:
         src, node_type(src), node_id(src), dst, node_type(dst), node_id(dst),
         parse_timestamp("create_at"), parse_timestamp("ingestion_time"), _ingested(raw),
     ]
-    return _build(raw, mapping, FINANCE_EDGE, columns)
+    return _build(raw, mapping, FINANCE_EDGE, columns, dedup)
 
 
 PAYMENT_INSTRUMENT = TableSpec(

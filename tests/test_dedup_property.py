@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from settlr.operators.dedup import dedup_latest
+from settlr.operators.dedup import AFTER, BEFORE, dedup_both, dedup_latest
 
 ROW = st.tuples(
     st.sampled_from(["hot", "hot", "hot", "a", "b", None]),
@@ -35,3 +36,18 @@ def test_dedup_matches_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "k string, t int, p string, q int").repartition(3)
     got = sorted((tuple(r) for r in dedup_latest(df, ["k"], ["t"]).collect()), key=lambda r: tuple(_order(x) for x in r))
     assert got == brute_force(rows)
+
+
+def test_two_states_from_one_shuffle(spark):
+    """Both states equal those of separate deduplications, NULLs, repeated rows and keys of one load included."""
+    rows = [("a", 1, "x"), ("a", 2, "y"), ("b", 1, None), ("b", 1, None), ("b", 1, "z"), ("c", 2, "w"), ("d", 1, "v"),
+            ("d", 2, "v"), (None, 1, "n"), (None, 2, None), ("e", 1, None)]
+    df = spark.createDataFrame(rows, "k string, load int, v string")
+    first = F.col("load") == 1
+    both = dedup_both(df, ["k"], ["load"], first)
+    assert both.columns == ["k", "load", "v", BEFORE, AFTER]
+    for flag, source in ((BEFORE, df.filter(first)), (AFTER, df)):
+        found = both.filter(flag).drop(BEFORE, AFTER).collect()
+        assert sorted(found, key=str) == sorted(dedup_latest(source, ["k"], ["load"]).collect(), key=str)
+    assert both.filter("k = 'b'").count() == 1, "a row that is in both states comes once"
+    assert both._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
