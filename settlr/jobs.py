@@ -283,10 +283,11 @@ def check_settled_decomposition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_ledger_vs_detail(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger against the re-aggregated detail, both directions."""
+    """Ledger, as stored, against the re-aggregated detail, both directions."""
     inp = Inputs(spark, root)
-    cb = materialize(inp.client_billing, "client-billing")
-    return controls.check_ledger_vs_detail(cb, billing.settlement_ledger(cb))
+    billed = inp.materialised_billing()
+    ledger = _store(spark, "settlement_ledger", inp.settlement_ledger, billing.SETTLEMENT_LEDGER)
+    return controls.check_ledger_vs_detail(billed, ledger)
 
 
 def check_unique_grain(spark: SparkSession, root: str) -> DataFrame:
