@@ -6,6 +6,10 @@ every pair at or above the threshold meets in one.  A document's n-grams are dea
 into more parts than such a pair can differ in n-grams, so some part is equal in both;
 documents with an equal part go to the same cluster, and clusters are cut into blocks
 of bounded weight.  A block yields links that connect it, not its pairs.
+
+A passage that very many documents share, such as a footer, can chain documents into one
+large cluster although none is similar to another.  Its blocks would number as the square of
+the documents, so a cluster heavier than a block is first split by how rare its n-grams are.
 """
 
 from __future__ import annotations
@@ -194,6 +198,52 @@ def similar(sets: list[np.ndarray], share: Fraction) -> np.ndarray:
     return (share.numerator + share.denominator) * overlaps(sets) >= least
 
 
+def rare_links(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Edges ``src, dst`` that join each two rows of ``sets(doc_id, grams)`` that can be linked, and few others.
+
+    Two linked sets have at least ``share`` of either's n-grams in common.  So a set with fewer that
+    occur elsewhere links with nothing; and if both are put in one order, the first common
+    n-gram comes before the last ``share`` of either.  With the rarest first, a passage that many
+    documents hold joins only those that hardly have anything else.
+    """
+    rows = sets.select("doc_id", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    often = rows.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1")
+    least = F.ceil(F.col("n") * share.numerator / F.lit(share.denominator)).cast("int")
+    first = rows.join(often, "gram").groupBy("doc_id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("shared")).where(F.size("shared") >= least).select(
+        "doc_id", F.explode(F.slice("shared", F.lit(1), F.size("shared") - least + 1)["gram"]).alias("gram"))
+    first = materialize(first, "rare")
+    return first.join(first.groupBy("gram").agg(F.min("doc_id").alias("dst")), "gram").select(
+        F.col("doc_id").alias("src"), "dst").where("src <> dst")
+
+
+def split_heavy(items: DataFrame, found: DataFrame, width: int, share: Fraction) -> DataFrame:
+    """``items(doc_id, digest, cluster, weight, total)`` with each cluster heavier than a block split by :func:`rare_links`.
+
+    ``found(doc_id, digest, total, text)`` has their texts.  Items that can link with nothing are left out.
+    """
+    heavy = items.where(F.col("total") > BLOCK)
+    if heavy.isEmpty():
+        return items
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = word_codes()
+        for batch in batches:
+            for part in slices(iter([batch])):
+                sets = [shingles(codes.of(t.lower().split()), width) for t in texts(part)]
+                same = pa.array([xxh3_128_digest(s.tobytes()) == d for s, d in zip(
+                    sets, part.column("digest").to_pylist(), strict=True)], pa.bool_())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("digest"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "digest", "grams"]).filter(same)
+
+    sets = found.where(F.col("total") > BLOCK).select("doc_id", "digest", "text").mapInArrow(
+        run, "doc_id long, digest binary, grams array<long>").dropDuplicates(["doc_id", "digest"])
+    finer = connected_components(rare_links(materialize(sets, "heavy"), share))
+    return items.where(F.col("total") <= BLOCK).unionByName(
+        heavy.join(finer, F.col("doc_id") == F.col("node")).withColumn("cluster", F.col("component")).select(*items.columns))
+
+
 def link(documents: DataFrame, width: int = 3, share: Fraction = Fraction(9, 10)) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``documents(doc_id, text)``.
 
@@ -212,6 +262,12 @@ def link(documents: DataFrame, width: int = 3, share: Fraction = Fraction(9, 10)
     items = same.join(clusters, F.col("head") == F.col("node")).select(
         F.col("head").alias("doc_id"), "digest", F.col("component").alias("cluster"),
         (F.col("n_shingles") + DOCUMENT).alias("weight"))
+    items = materialize(items.join(items.groupBy("cluster").agg(F.sum("weight").alias("total"), F.count("*").alias("n")).where(
+        "n > 1").drop("n"), "cluster"), "clustered")
+    # Dealt by document at any size, so that the list of documents is never held in one place.
+    found = materialize(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        items.select("doc_id", "digest", "total").hint("merge"), "doc_id"), "texts")
+    items = split_heavy(items, found, width, share)
     dealt = materialize(pair_blocks(items, "cluster", "digest", "weight", BLOCK, TASK), "blocks")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -228,9 +284,7 @@ def link(documents: DataFrame, width: int = 3, share: Fraction = Fraction(9, 10)
         links = pd.concat(found)
         return links[links["src"] != links["dst"]]
 
-    # Dealt by document at any size, so that the list of documents is never held in one place.
-    texts_of = documents.select(F.col("doc_id").cast("long").alias("__id"), "text")
-    links = texts_of.join(dealt.hint("merge"), F.col("__id") == F.col("doc_id")).select(
+    links = found.join(dealt.drop("total").hint("merge"), ["doc_id", "digest"]).select(
         "task", "cluster", "lo", "hi", "doc_id", "digest", "text").groupBy("task").applyInPandas(
         compare, "src long, dst long")
     reached = materialize(connected_components(links), "components")

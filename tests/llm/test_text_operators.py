@@ -140,6 +140,27 @@ def test_pipeline_drops_copies_with_a_passage_replaced(spark):
     assert ngram_join.without_copies(documents).count() == 3
 
 
+def test_a_common_footer_does_not_deal_documents_to_many_blocks(spark, monkeypatch):
+    """Documents that share a fifth of their words are told apart before they are dealt to blocks; near copies stay linked."""
+    pick = random.Random(5)
+    footer = [f"f{k}" for k in range(60)]
+    texts = [[f"w{pick.randrange(10**9)}" for _ in range(240)] + footer for _ in range(400)]
+    texts += [t[:100] + ["changed"] + t[101:] for t in texts[:40]]
+    documents = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    dealt, pair_blocks = [], ngram_join.pair_blocks
+
+    def counted(*args):
+        blocks = pair_blocks(*args)
+        dealt.append(blocks.count())
+        return blocks
+
+    monkeypatch.setattr(ngram_join, "pair_blocks", counted)
+    monkeypatch.setattr(ngram_join, "BLOCK", 10_000)
+    found = {r[0]: r[2] for r in ngram_join.link(documents, 5, Fraction(4, 5)).collect()}
+    assert found == {k: k if k < 400 else k - 400 for k in range(440)}
+    assert sum(dealt) <= len(texts)
+
+
 @pytest.mark.parametrize("share", [Fraction(9, 10), Fraction(4, 5), Fraction(1, 2)])
 def test_linked_sets_share_a_part(share):
     """Sets that differ as much as the threshold allows still have an equal part."""
