@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +17,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+#: So many keys are sent to every task rather than shuffling the rows that they select.
+KEYS_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def rows_of(df: DataFrame, chosen: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``keys`` occur in ``chosen``; with ``left_anti``, the others."""
+    keyed = bounded_broadcast(chosen.select(*keys).distinct(), KEYS_BROADCAST_MAX_ROWS)
+    return df.join(keyed, [*keys], how).select(*df.columns)

@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from settlr.plans import close, report
+from settlr.plans import billing, close, performance, report, trusted
 from settlr.plans.performance import PLANT_KEY
+from settlr.sinks.tables import read_table
 from settlr.sources.raw import read_raw
 
 AS_OF = dt.date(2025, 11, 30)
@@ -71,3 +72,29 @@ def test_successive_closes_keep_what_earlier_ones_published(spark, raw, scratch_
     assert both.count() == both.select(*PLANT_KEY).distinct().count()
     again = close.run_successive_closes(spark, loaded, f"{scratch_dir}/both")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, both.collect()))
+
+
+def test_later_loads_rewrite_only_what_they_change(spark, raw, scratch_dir):
+    first, last = (dt.datetime(2026, m, 2, 3, tzinfo=dt.timezone.utc) for m in (1, 2))
+    raw = {name: table.withColumn("_ingested_at", F.lit(first)) for name, table in raw.items()}
+    charges, edges, pix = raw["finance_charges"], raw["finance_relations"], raw["finance_pixs"]
+    slips = edges.where("source like '%billing%' and target like '%boleto%'")
+    greatest = slips.agg(F.max("source")).first()[0]
+    # Made up for the test: charges move to another month, slips to another billing, and pix are cancelled.
+    changed = {
+        "finance_charges": charges.orderBy("charge_id").limit(5).withColumn("reference_month", F.lit("2025-03-01")),
+        "finance_relations": slips.orderBy("target").limit(5).withColumn("source", F.lit(greatest)),
+        "finance_pixs": pix.orderBy("pix_id").limit(5).withColumn("status", F.lit("cancelled")),
+    }
+    loads = raw | {n: raw[n].unionByName(df.withColumn("_ingested_at", F.lit(last))) for n, df in changed.items()}
+    close.run_successive_closes(spark, loads, f"{scratch_dir}/steps")
+    close.run_monthly_close(spark, loads, f"{scratch_dir}/whole", last.date(), last)
+    specs = trusted.SPECS | {
+        "payment_instrument": trusted.PAYMENT_INSTRUMENT, "client_billing": billing.CLIENT_BILLING,
+        "settlement_ledger": billing.SETTLEMENT_LEDGER, "plant_performance": performance.PLANT_PERFORMANCE}
+    for name, spec in specs.items():
+        steps, whole = (read_table(spark, f"{scratch_dir}/{run}/{name}", spec) for run in ("steps", "whole"))
+        assert steps.exceptAll(whole).isEmpty() and whole.exceptAll(steps).isEmpty(), name
+    for name in ("pix", "finance_edge", "client_billing"):
+        written = spark.read.parquet(f"{scratch_dir}/steps/{name}/parts").count()
+        assert written < 1.5 * read_table(spark, f"{scratch_dir}/steps/{name}", specs[name]).count(), name
