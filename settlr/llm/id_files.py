@@ -33,19 +33,19 @@ BLOCK, ROW = 512, 1 << 18
 def _taken(values: np.ndarray) -> np.ndarray:
     """The selector of a word that starts at each place: the one that holds most values."""
     n = len(values)
-    places, best = np.arange(n), np.zeros(n, dtype=np.int8)
-    highest = int(values.max()) if n else 0
+    best = np.zeros(n, dtype=np.int8)
     for selector in range(len(BITS) - 1, 0, -1):
         bits, count = int(BITS[selector]), int(PER_WORD[selector])
-        if highest < 1 << bits:
-            fits = n - places >= count
-        else:
-            stop = np.where(values >> np.uint64(bits) != 0, places, n)
-            stop = np.minimum.accumulate(stop[::-1])[::-1]
-            fits = stop - places >= count
-            if not fits.any():
-                break
-        best[fits] = selector
+        if count > n:
+            break
+        fits, width = values < np.uint64(1 << bits), 1
+        while width < count:  # whether this many values from each place on are small enough
+            step = min(width, count - width)
+            fits = fits[:-step] & fits[step:]
+            width += step
+        if not fits.any():
+            break
+        best[:n - count + 1][fits] = selector
     return best
 
 
@@ -81,9 +81,10 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if s == 0:
             words[place[which] + 1] = values[start[which]]
             continue
-        word = np.full(int(which.sum()), s, np.uint64)
+        first = start[which]
+        word = np.full(len(first), s, np.uint64)
         for k in range(PER_WORD[s]):
-            word |= padded[start[which] + k] << np.uint64(4 + k * BITS[s])
+            word |= padded[first + k] << np.uint64(4 + k * BITS[s])
         words[place[which]] = word
     return words, np.concatenate([place[np.searchsorted(lane, np.arange(blocks))], [len(words)]]).astype(np.int64)
 
@@ -109,9 +110,9 @@ def unpack(words: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
             if s == 0:
                 out[place[which]] = words[start[which] + 1]
                 continue
-            mask = np.uint64((1 << int(BITS[s])) - 1)
+            mask, first, word = np.uint64((1 << int(BITS[s])) - 1), place[which], words[start[which]]
             for k in range(PER_WORD[s]):
-                out[place[which] + k] = words[start[which]] >> np.uint64(4 + k * BITS[s]) & mask
+                out[first + k] = word >> np.uint64(4 + k * BITS[s]) & mask
     return out[:count]
 
 
