@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlr.llm.tree_bpe import encoder
-from settlr.llm.words import texts
+from settlr.llm.words import slices, texts
 
 #: Values in a word and the bits of each, by selector; 0 is the escape.
 PER_WORD = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -141,9 +141,9 @@ def write_ids(documents: DataFrame, tokenizer: str, path: str, end_id: int = 0)
                 ["part", "seq", "doc_ids", "n_tokens", "words", "offsets"])
 
         size = 0
-        for batch in batches:
-            for doc_id, data in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):
-                held.append((doc_id, bpe.encode(data) + end))
+        for batch in slices(batches):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), bpe.encode(texts(batch)), strict=True):
+                held.append((doc_id, ids + end))
                 size += len(held[-1][1]) // 4
                 if size >= ROW:
                     yield row()

@@ -1,7 +1,8 @@
 """Byte-pair encoding of whole texts, exact and fast, and decoding.
 
 White space separates a text into pieces that are encoded independently, and most
-pieces recur, so their ids are remembered.  A long piece that nothing splits is cut
+pieces recur, so their ids are remembered.  For byte-level vocabularies, marks after
+letters separate pieces too.  A long piece that nothing splits is cut
 into halves, and these again, until they are short.  The leaves are encoded in
 parallel.  Each join is then repaired: a window around it is encoded anew and grows
 until it agrees with both sides on a token; what lies between the two tokens comes
@@ -12,7 +13,6 @@ an encoding of real text, which makes the result the encoding of the whole.
 from __future__ import annotations
 
 import hashlib
-import re
 import unicodedata
 from collections.abc import Iterator
 
@@ -25,12 +25,31 @@ from settlr.llm.words import kept, slices, texts
 
 LEAF, WINDOW, REMEMBERED = 512, 16, 300_000
 
-#: White space outside ASCII beside ASCII white space: such a run can be one token, so the text stays whole.
-_MIXED_SPACE = re.compile(
-    rb"(?:\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)\s")
-_SPACED_PIECE = re.compile(rb"\s*\S+|\s+")
-_WIDE_SPACE = re.compile(rb"\s[\s\0]|\0")
 _STOPS = (b".", b",")
+#: Marks that never share a token with a letter before them; special tokens hold none of these.
+_MARKS = b"!\"#$%&'()*,./:;?"
+#: Kinds of bytes.  The last two are the ends of white space outside ASCII and what stands before them.
+_SPACE, _BREAK, _LETTER, _MARK, _WIDE_END, _WIDE = 1, 2, 4, 8, 16, 32
+_KINDS = bytes(
+    _SPACE * (b in b" \t\n\v\f\r") | _BREAK * (b in b"\t\n\v\f\r") | _LETTER * bytes([b]).isalpha() | _MARK * (b in _MARKS)
+    | _WIDE_END * (0x80 <= b <= 0x8A or b in b"\x9f\xa0\xa8\xa9\xaf") | _WIDE * (b in b"\xc2\x9a\x80\x81") for b in range(256))
+
+
+def piece_starts(text: bytes) -> np.ndarray:
+    """Whether a piece that a byte-level tokenizer encodes independently starts at each byte of a UTF-8 text.
+
+    Pieces start at white space after something else, at a mark after a letter, and at
+    a letter after a single line break or tab.
+    """
+    data, kinds = np.frombuffer(text, np.uint8), np.frombuffer(text.translate(_KINDS), np.uint8)
+    starts, space, letter = np.ones(len(data), bool), kinds & _SPACE != 0, kinds & _LETTER != 0
+    wide, lead = np.zeros(len(data), bool), data == 0xC3
+    if not text.isascii():
+        wide[1:] = (kinds[1:] & _WIDE_END != 0) & (kinds[:-1] & _WIDE != 0)
+        letter[1:] |= lead[:-1] & (data[1:] != 0x97) & (data[1:] != 0xB7)  # ends of the letters from \u00c0 to \u00ff
+    starts[1:] = space[1:] & ~(space | wide)[:-1] | (kinds[1:] & _MARK != 0) & letter[:-1]
+    starts[1:] |= (kinds[1:] & _LETTER != 0 | lead[1:]) & (kinds[:-1] & _BREAK != 0) & starts[:-1]
+    return starts
 
 
 def _tokens(tokenizer: Tokenizer, parts: list[str], starts: list[int]) -> list[list[tuple[int, int, int]]]:
@@ -114,8 +133,6 @@ class Encoder(dict):
             ids = b"".join([self.packed[t.id] for t in found])
         elif piece[-1:] in _STOPS and piece[-2:-1].isalpha():  # a letter and a full stop or comma never share a token
             ids = self[piece[:-1]] + self[piece[-1:]]
-        elif self.spaced and piece[:1] == b"\n" and piece[1:2].isascii() and not piece[1:2].isspace() and len(piece) > 1:
-            ids = self[b"\n"] + self[piece[1:]]  # only a space joins the word that follows
         else:
             text = piece.decode()
             if len(text) > LEAF:
@@ -138,15 +155,23 @@ class Encoder(dict):
         text = text.lower()
         return text if text.isalpha() else ""
 
-    def encode(self, data: bytes) -> bytes:
-        """Ids of a UTF-8 text, as little-endian unsigned 32-bit integers."""
+    def encode(self, data: list[bytes]) -> list[bytes]:
+        """Ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
         if not self.spaced:
-            return b"".join(map(self.__getitem__, data.split()))
-        if not data.isascii() and _MIXED_SPACE.search(data):
-            return np.array(encode_unsplit(self.tokenizer, data.decode()), dtype="<u4").tobytes()
-        if _WIDE_SPACE.search(data):
-            return b"".join(map(self.__getitem__, _SPACED_PIECE.findall(data)))
-        return b"".join(map(self.__getitem__, data.replace(b" ", b"\0 ").replace(b"\n", b"\0\n").split(b"\0")))
+            return [b"".join(map(self.__getitem__, text.split())) for text in data]
+        whole = b"".join(data)
+        ends = np.cumsum([0, *map(len, data)])
+        starts = np.append(piece_starts(whole), True)
+        starts[ends] = True
+        offsets = np.flatnonzero(starts)
+        pieces = pa.Array.from_buffers(
+            pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(whole)]).dictionary_encode()
+        # Each distinct piece is looked up once; its ids are then copied to all its places.
+        ids = pa.array(map(self.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary()).take(pieces.indices)
+        _, places, found = ids.buffers()
+        cuts = np.frombuffer(places, np.int64)[np.searchsorted(offsets, ends)].tolist()
+        found = memoryview(found) if found else b""
+        return [bytes(found[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def decode(self, ids: bytes) -> bytes:
         """The text of the ids, special tokens included."""
@@ -175,8 +200,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, digests: bool = False
         bpe = encoder(tokenizer)
         for batch in slices(batches):
             counts, ids, decoded = [], [], []
-            for data in texts(batch):
-                found = bpe.encode(data)
+            for found in bpe.encode(texts(batch)):
                 text = bpe.decode(found)
                 counts.append(len(found) // 4)
                 ids.append(hashlib.sha256(found).hexdigest() if digests else found)

@@ -421,7 +421,28 @@ def test_every_kind_of_white_space_is_encoded_alike(name):
              "\xa0", "\u1680", "\u2003", "\u200b", "\u2028", "\u202f", "\u205f", "\u3000", "\0"]
     for _ in range(8000):
         text = "".join(pick.choices(parts, k=pick.randint(1, 14)))
-        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_are_encoded_together_as_each_alone():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encoder, pick = Tokenizer.from_file(path), tree_bpe.Encoder(path), random.Random(5)
+    parts = ["a", "Word", "É", "é", "÷", "×", "e\u0301", "ж", "7", *"!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~", "'s", "'ll", "...", "<|endoftext|>",
+             " ", " ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\0"]
+    texts = ["", "", *("".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(20_000)), "\n", "É" * 2000, ""]
+    found = encoder.encode([t.encode() for t in texts])
+    for text, ids, whole in zip(texts, found, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.ids, text
+    assert encoder.encode([]) == [] and encoder.encode([b"", b""]) == [b"", b""]
+
+
+def test_word_is_encoded_once_whatever_marks_follow(monkeypatch):
+    encoder, looked_up = tree_bpe.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    missing = tree_bpe.Encoder.__missing__
+    monkeypatch.setattr(tree_bpe, "REMEMBERED", 0)
+    monkeypatch.setattr(tree_bpe.Encoder, "__missing__", lambda self, piece: looked_up.append(piece) or missing(self, piece))
+    encoder.encode([b" word word, word. word!! word", b" word*** word"])
+    assert sorted(looked_up) == [b" word", b"!!", b"***", b",", b"."]
 
 
 def test_short_text_is_one_shingle():
